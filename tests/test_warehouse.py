@@ -1,0 +1,27 @@
+import pytest
+
+from chargelens.plans import warehouse as jobs
+from chargelens.plans.reference_sql import reference_sql
+from tests.helpers import compare_with_sql
+
+WAREHOUSE_JOBS = [
+    "dim_stations",
+    "dim_charger_type",
+    "dim_date",
+    "dim_time",
+    "fact_sessions",
+    "stats_by_district",
+    "stats_by_hour",
+    "stats_by_hour_type",
+    "stats_by_charger_type",
+    "stats_by_district_type",
+    "station_map",
+]
+
+
+@pytest.mark.parametrize("name", WAREHOUSE_JOBS)
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_job_matches_reference_sql(spark, request, name, which):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, data_dir)
+    compare_with_sql(df, data_dir, reference_sql(name), ordered=name.startswith("stats_by"))
