@@ -47,23 +47,23 @@ def as_bag(rows) -> list[tuple]:
     return sorted((tuple(norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_bag(spark_rows, ref_rows, rel=1e-9):
+def assert_same_bag(spark_rows, ref_rows, rel=1e-9, abs_tol=1e-6):
     a, b = as_bag(spark_rows), as_bag(ref_rows)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
         assert len(x) == len(y)
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
+                assert math.isclose(u, v, rel_tol=rel, abs_tol=abs_tol), (x, y)
             else:
                 assert u == v, (x, y)
 
 
-def compare_with_sql(df, data_dir: str, sql: str, ordered: bool = False):
+def compare_with_sql(df, data_dir: str, sql: str, ordered: bool = False, abs_tol: float = 1e-6):
     con = duck(data_dir)
     ref = con.execute(sql).fetchall()
     got = df.collect()
-    assert_same_bag([tuple(r) for r in got], ref)
+    assert_same_bag([tuple(r) for r in got], ref, abs_tol=abs_tol)
     if ordered:
         assert_same_order(got, ref)
     return got, ref
