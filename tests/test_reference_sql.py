@@ -2,11 +2,11 @@
 
 import pytest
 
-from chargelens.plans import analytics, quality, warehouse
+from chargelens.plans import analytics, quality, usage, warehouse
 from chargelens.plans.reference_sql import available, reference_sql
 from tests.helpers import compare_with_sql
 
-MODULES = [warehouse, analytics, quality]
+MODULES = [warehouse, analytics, quality, usage]
 
 ORDERED = {
     "stats_by_district",
