@@ -75,13 +75,17 @@ def parse_daily_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Charge-log extract lines to typed rows; timestamps with or without a fraction."""
+def parse_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Charge-log extract lines to typed rows; timestamps with or without a fraction.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     p = _non_empty(lines).withColumn("__f", split_outside_parens("value"))
     f = F.col("__f")
     return p.select(
         "source_file",
         "line_no",
+        *keep,
         null_marker(field(f, 0)).alias("station_name"),
         parse_timestamp(field(f, 1)).alias("start_time"),
         parse_timestamp(field(f, 2)).alias("end_time"),
