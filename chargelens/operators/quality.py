@@ -207,3 +207,50 @@ def flag_log_rows(logs: DataFrame, stations: DataFrame, daily: DataFrame) -> Dat
         F.array(*[F.when(c, F.lit(r)) for c, r in zip(checks, QUARANTINE_REASONS)]), lambda x: x.isNotNull()
     )
     return flagged.select("station_name", "start_time", "end_time", "energy_kwh", reasons.alias("reasons"))
+
+
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def describe_numeric(spark, columns: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """count, mean, sample deviation, extremes and interpolated quartiles per numeric column.
+
+    Moments come from one aggregation per table; the quartiles come from
+    ``quantiles.exact_ranks`` (distributed selection), so no column is ever
+    held whole in one task.  Columns without values get NULL statistics.
+    """
+    from chargelens.operators import quantiles
+
+    moments = None
+    longs = None
+    for table, (df, cols) in columns.items():
+        aggs = []
+        for c in cols:
+            x = F.col(c).cast("double")
+            aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
+                     F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+        row = df.agg(*aggs)
+        stacked = row.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(f"{c}__n").alias("count"), F.col(f"{c}__mean").alias("mean"),
+                     F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
+            for c in cols])).alias("s")).select("s.*")
+        moments = stacked if moments is None else moments.unionByName(stacked)
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+            for c in cols])).alias("s")).select("s.*").where(F.col("value").isNotNull() & ~F.isnan("value"))
+        longs = long if longs is None else longs.unionByName(long)
+    stats = moments.collect()
+    counts = {(r.table_name, r.column_name): r["count"] for r in stats}
+    targets = {k: quantiles.quantile_ranks(n, QUARTILES) for k, n in counts.items() if n}
+    at_rank = quantiles.exact_ranks(spark, longs, ["table_name", "column_name"], targets)
+    rows = []
+    for r in stats:
+        k = (r.table_name, r.column_name)
+        qv = [quantiles.interpolated_quantile(r["count"], q, lambda i, k=k: at_rank[(k, i)]) if r["count"] else None
+              for q in QUARTILES]
+        rows.append((r.table_name, r.column_name, r["count"], r.mean, r.std, r.min, *qv, r.max))
+    schema = ("table_name string, column_name string, count bigint, mean double, std double, min double, "
+              "p25 double, p50 double, p75 double, max double")
+    # One row per numeric column: a handful of rows built from the aggregates above.
+    return spark.createDataFrame(rows, schema)

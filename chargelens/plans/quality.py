@@ -152,3 +152,9 @@ def usage_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     path = session.table_path(spark, "audit", "summary")
     replace_table(summary.coalesce(1), path)
     return read_published(spark, path)
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of every numeric input column."""
+    t = _tables(spark, data_dir)
+    return quality.describe_numeric(spark, {name: (t[name], cols) for name, cols in NUMERIC_COLUMNS.items()})
