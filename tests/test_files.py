@@ -122,3 +122,11 @@ def test_workbook_decoding(spark, tmp_path):
         ("u/a.xlsx", datetime.date(2023, 12, 12), "가 (1,2)", "급속", 17.5),
         ("u/a.xlsx", datetime.date(2023, 12, 13), " 나 ", None, None),
     ]
+
+
+def test_import_jdbc_tables_continues_past_failures(spark, tmp_path):
+    # No database is started: an unknown JDBC scheme makes every copy fail,
+    # which must be reported per table without stopping the others.
+    out = files.import_jdbc_tables(spark, "jdbc:nosuchdriver://nowhere/db", ["ev_charging_stations", "missing"],
+                                   str(tmp_path / "raw"))
+    assert sorted(map(tuple, out.collect())) == [("ev_charging_stations", False), ("missing", False)]
