@@ -36,3 +36,32 @@ def round_half_up(value, places: int) -> Column:
 def round_half_even(value, places: int) -> Column:
     """Round half to even on the decimal value (Python's ``round``)."""
     return F.bround(_col(value).try_cast("decimal(38,10)"), places).cast("double")
+
+
+# Energy as whole ten-thousandths of a kWh: exact for readings with up to four
+# decimals, summed with 64-bit integer arithmetic (fast, order-independent).
+UNITS_PER_KWH = 10000
+
+
+def kwh_units(value) -> Column:
+    """A reading in ten-thousandths of a kWh (bigint); NULL stays NULL."""
+    return F.round(_col(value) * F.lit(float(UNITS_PER_KWH))).try_cast("bigint")
+
+
+def sum_kwh(value) -> Column:
+    """Sum of the readings in ten-thousandths; NULL when all are NULL."""
+    return F.sum(kwh_units(value))
+
+
+def zero_units() -> Column:
+    return F.lit(0).cast("bigint")
+
+
+def units_to_kwh(units) -> Column:
+    """Ten-thousandths back to kWh as the double nearest the exact value."""
+    return _col(units).cast("double") / F.lit(float(UNITS_PER_KWH))
+
+
+def units_to_decimal(units) -> Column:
+    """Ten-thousandths as an exact decimal, for rounding rules on the exact value."""
+    return _col(units).cast("decimal(38,0)") / F.lit(UNITS_PER_KWH).cast("decimal(10,0)")

@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens.functions.districts import district_by_token
-from chargelens.functions.numeric import EXACT
+from chargelens.functions.numeric import sum_kwh, units_to_kwh, zero_units
 from chargelens.operators.registry import keep_registered
 
 
 def _zero():
-    return F.lit(0).cast(EXACT)
+    return zero_units()
 
 
 
 def _sum_exact(c: str):
-    return F.sum(F.col(c).try_cast(EXACT))
+    return sum_kwh(c)
 
 
 def registry_districts(stations: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def district_energy(stations: DataFrame, daily: DataFrame) -> DataFrame:
     paired = per_station.join(registry_districts(stations), "station_name").where(F.col("gu").isNotNull())
     return (
         paired.groupBy("gu")
-        .agg(F.coalesce(F.sum("kwh"), _zero()).cast("double").alias("energy_kwh"))
+        .agg(units_to_kwh(F.coalesce(F.sum("kwh"), _zero())).alias("energy_kwh"))
         .orderBy(F.desc("energy_kwh"), F.asc("gu"))
     )
 
@@ -86,7 +86,7 @@ def hourly_energy(logs: DataFrame, stations: DataFrame) -> DataFrame:
     started = keep_registered(logs, stations).where(F.col("start_time").isNotNull())
     return (
         started.groupBy(F.hour("start_time").alias("hour"))
-        .agg(F.coalesce(_sum_exact("energy_kwh"), _zero()).cast("double").alias("energy_kwh"))
+        .agg(units_to_kwh(F.coalesce(_sum_exact("energy_kwh"), _zero())).alias("energy_kwh"))
         .orderBy("hour")
     )
 
@@ -136,7 +136,7 @@ def type_energy_share(daily: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(F.coalesce(_sum_exact("energy_kwh"), _zero()).alias("kwh"))
     )
     out = _share(per_type, "kwh").select(
-        "charger_type", F.col("kwh").cast("double").alias("energy_kwh"), "ratio"
+        "charger_type", units_to_kwh("kwh").alias("energy_kwh"), "ratio"
     )
     return out.orderBy(F.desc("energy_kwh"), F.asc("charger_type"))
 
@@ -170,15 +170,15 @@ def district_type_energy(daily: DataFrame, stations: DataFrame) -> DataFrame:
     return with_total.select(
         "gu",
         "charger_type",
-        F.col("kwh").cast("double").alias("energy_kwh"),
-        F.col("gu_kwh").cast("double").alias("gu_total_kwh"),
+        units_to_kwh("kwh").alias("energy_kwh"),
+        units_to_kwh("gu_kwh").alias("gu_total_kwh"),
     ).orderBy(F.desc("gu_total_kwh"), F.asc("gu"), F.desc("energy_kwh"), F.asc("charger_type"))
 
 
 def station_energy(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Registered daily energy per station, 0 when every reading is NULL."""
     return _station_totals(daily, stations).select(
-        "station_name", F.coalesce(F.col("kwh"), _zero()).cast("double").alias("total_energy_kwh")
+        "station_name", units_to_kwh(F.coalesce(F.col("kwh"), _zero())).alias("total_energy_kwh")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.numeric import EXACT
+from chargelens.functions.numeric import sum_kwh, units_to_kwh, zero_units
 from chargelens.operators.registry import keep_registered
 
 HISTORY_DAYS = 28
@@ -17,13 +17,13 @@ def district_daily_energy(daily: DataFrame, dim_stations: DataFrame) -> DataFram
     per_station_day = (
         keep_registered(daily.where(F.col("charge_date").isNotNull()), dim_stations)
         .groupBy("station_name", "charge_date")
-        .agg(F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("kwh"))
+        .agg(sum_kwh("energy_kwh").alias("kwh"))
     )
     gu = dim_stations.where(F.col("gu").isNotNull()).select("station_name", "gu")
     return (
         per_station_day.join(gu, "station_name")
         .groupBy("gu", "charge_date")
-        .agg(F.coalesce(F.sum("kwh"), F.lit(0).cast(EXACT)).cast("double").alias("energy_kwh"))
+        .agg(units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("energy_kwh"))
     )
 
 

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.numeric import EXACT
+from chargelens.functions.numeric import EXACT, sum_kwh, units_to_decimal, units_to_kwh, zero_units
 from chargelens.operators.registry import keep_registered, registered_names
 
 
-def _zero():
-    return F.lit(0).cast(EXACT)
-
-
 PREVIEW_ORDER = ["station_name", "start_time", "end_time", "energy_kwh"]
 
 
@@ -95,7 +91,7 @@ def repeated_session_grain(daily: DataFrame) -> DataFrame:
         keyed.groupBy("charge_date", "station_name", "charger_type")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum(F.col("energy_kwh").try_cast(EXACT)), _zero()).cast("double").alias("energy_kwh"),
+            units_to_kwh(F.coalesce(sum_kwh("energy_kwh"), zero_units())).alias("energy_kwh"),
         )
         .where(F.col("row_count") >= 2)
     )
@@ -109,7 +105,7 @@ def _daily_by_station_day(daily: DataFrame) -> DataFrame:
     return (
         daily.where(F.col("station_name").isNotNull() & F.col("charge_date").isNotNull())
         .groupBy("station_name", "charge_date")
-        .agg(F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("s_kwh"))
+        .agg(sum_kwh("energy_kwh").alias("s_kwh"))
     )
 
 
@@ -117,7 +113,7 @@ def _logs_by_station_day(logs: DataFrame, with_power: bool) -> DataFrame:
     started = logs.where(F.col("station_name").isNotNull() & F.col("start_time").isNotNull()).withColumn(
         "charge_date", F.to_date("start_time")
     )
-    aggs = [F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("t_kwh")]
+    aggs = [sum_kwh("energy_kwh").alias("t_kwh")]
     if with_power:
         # micro-seconds times kWh, exact; divided by 3.6e9 after summing.
         aggs.append(F.sum(duration_micros().cast("decimal(20,0)") * F.col("energy_kwh").try_cast(EXACT)).alias("p_us"))
@@ -133,14 +129,15 @@ def reconcile_daily_energy(daily: DataFrame, logs: DataFrame) -> DataFrame:
     joined = _daily_by_station_day(daily).join(
         _logs_by_station_day(logs, with_power=False), ["station_name", "charge_date"], "full"
     )
-    s = F.coalesce(F.col("s_kwh"), _zero())
-    t = F.coalesce(F.col("t_kwh"), _zero())
+    # Sums are exact in ten-thousandths, so rounding to four places changes nothing.
+    s = F.coalesce(F.col("s_kwh"), zero_units())
+    t = F.coalesce(F.col("t_kwh"), zero_units())
     return joined.select(
         "station_name",
         "charge_date",
-        F.bround(s, 4).cast("double").alias("sessions_kwh"),
-        F.bround(t, 4).cast("double").alias("times_kwh"),
-        F.bround(s - t, 4).cast("double").alias("diff"),
+        units_to_kwh(s).alias("sessions_kwh"),
+        units_to_kwh(t).alias("times_kwh"),
+        units_to_kwh(s - t).alias("diff"),
     )
 
 
@@ -152,8 +149,8 @@ def energy_unit_check(daily: DataFrame, logs: DataFrame) -> DataFrame:
     joined = _daily_by_station_day(daily).join(
         _logs_by_station_day(logs, with_power=True), ["station_name", "charge_date"], "full"
     )
-    s = F.coalesce(F.col("s_kwh"), _zero())
-    e = F.coalesce(F.col("t_kwh"), _zero())
+    s = units_to_decimal(F.coalesce(F.col("s_kwh"), zero_units()))
+    e = units_to_decimal(F.coalesce(F.col("t_kwh"), zero_units()))
     p = F.coalesce(F.col("p_us"), F.lit(0).cast("decimal(38,4)")) / F.lit(3600000000).cast("decimal(10,0)")
     return joined.select(
         "station_name",

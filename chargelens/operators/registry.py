@@ -21,14 +21,20 @@ def registered_names(stations: DataFrame) -> DataFrame:
     return stations.select("station_name").where(F.col("station_name").isNotNull()).distinct()
 
 
+def _name_column(stations: DataFrame) -> DataFrame:
+    # Semi and anti joins never multiply rows, so repeated names need no
+    # de-duplicating shuffle; the planner sizes this side as it is.
+    return stations.select("station_name").where(F.col("station_name").isNotNull())
+
+
 def keep_registered(usage: DataFrame, stations: DataFrame) -> DataFrame:
     """Usage rows whose name is registered, each kept once however often the name is registered."""
-    return usage.join(registered_names(stations), "station_name", "left_semi")
+    return usage.join(_name_column(stations), "station_name", "left_semi")
 
 
 def drop_registered(usage: DataFrame, stations: DataFrame) -> DataFrame:
     """Usage rows whose name is NULL or not registered."""
-    return usage.join(registered_names(stations), "station_name", "left_anti")
+    return usage.join(_name_column(stations), "station_name", "left_anti")
 
 
 def with_registry_rows(usage: DataFrame, stations: DataFrame, *registry_cols: str) -> DataFrame:

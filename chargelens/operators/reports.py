@@ -10,12 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.numeric import EXACT
+from chargelens.functions.numeric import kwh_units, units_to_kwh, zero_units
 from chargelens.operators.warehouse import Warehouse
 
 
 def _exact(c: str):
-    return F.col(c).try_cast(EXACT)
+    return kwh_units(c)
+
+
+def _half_up_cents(units: str, n: str):
+    """units / n (ten-thousandths per station) in kWh, rounded half away from zero to
+    two places with integer arithmetic, so no intermediate rounding can flip it."""
+    cents = F.expr(f"(2 * abs({units}) + 100 * {n}) div (200 * {n})")
+    return F.signum(units) * cents.cast("double") / F.lit(100.0)
 
 
 def stats_by_district(wh: Warehouse) -> DataFrame:
@@ -30,13 +37,13 @@ def stats_by_district(wh: Warehouse) -> DataFrame:
     joined = per_station.join(stations, "station_id")
     out = joined.groupBy("gu").agg(
         F.count_distinct("station_id").alias("station_count"),
-        F.coalesce(F.sum("kwh"), F.lit(0).cast(EXACT)).alias("total"),
+        F.coalesce(F.sum("kwh"), zero_units()).alias("total"),
     )
     return out.select(
         "gu",
         "station_count",
-        F.col("total").cast("double").alias("total_kwh"),
-        F.round(F.col("total") / F.col("station_count"), 2).cast("double").alias("avg_kwh_per_station"),
+        units_to_kwh("total").alias("total_kwh"),
+        _half_up_cents("total", "station_count").alias("avg_kwh_per_station"),
     ).orderBy(F.desc("total_kwh"), F.asc("gu"))
 
 
@@ -47,7 +54,7 @@ def stats_by_hour(wh: Warehouse) -> DataFrame:
     joined = per_hour.join(F.broadcast(wh.dim_time), "hour_id")
     return (
         joined.groupBy("hour")
-        .agg(F.coalesce(F.sum("kwh"), F.lit(0).cast(EXACT)).cast("double").alias("total_kwh"))
+        .agg(units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("total_kwh"))
         .orderBy("hour")
     )
 
@@ -83,7 +90,7 @@ def stats_by_charger_type(wh: Warehouse) -> DataFrame:
     return (
         joined.groupBy("charger_type")
         .agg(
-            F.coalesce(F.sum("kwh"), F.lit(0).cast(EXACT)).cast("double").alias("total_energy"),
+            units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("total_energy"),
             F.sum("sessions").cast("bigint").alias("total_sessions"),
         )
         .orderBy(F.desc("total_energy"), F.asc("charger_type"))
@@ -99,7 +106,7 @@ def stats_by_district_type(wh: Warehouse) -> DataFrame:
     joined = per_key.join(stations, "station_id").join(wh.dim_charger_type, "charger_type_id")
     return (
         joined.groupBy("gu", "charger_type")
-        .agg(F.coalesce(F.sum("kwh"), F.lit(0).cast(EXACT)).cast("double").alias("total_kwh"))
+        .agg(units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("total_kwh"))
         .orderBy(F.desc("total_kwh"), F.asc("gu"), F.asc("charger_type"))
     )
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargelens import schemas
-from chargelens.functions.numeric import EXACT
+from chargelens.functions.numeric import kwh_units, sum_kwh, units_to_kwh, zero_units
 from chargelens.operators.registry import keep_registered, registered_names
 
 
 def _zero():
-    return F.lit(0).cast(EXACT)
+    return zero_units()
 
 
 def _micros():
@@ -101,9 +101,7 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
 
 def fact_energy_by_district_day(fact_sessions: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Fact energy per (gu, charge_date), NULL counted as 0; facts with NULL gu are dropped."""
-    per_station_day = fact_sessions.groupBy("station_id", "charge_date").agg(
-        F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("kwh")
-    )
+    per_station_day = fact_sessions.groupBy("station_id", "charge_date").agg(sum_kwh("energy_kwh").alias("kwh"))
     gu = dim_stations.where(F.col("gu").isNotNull()).select("station_id", "gu")
     return (
         per_station_day.join(gu, "station_id")
@@ -121,15 +119,15 @@ def district_daily_energy_trend(fact_sessions: DataFrame, dim_stations: DataFram
     return daily.select(
         "gu",
         "charge_date",
-        F.col("kwh").cast("double").alias("energy_kwh"),
-        (F.sum("kwh").over(w).cast("double") / 7.0).alias("avg_7d_kwh"),
+        units_to_kwh("kwh").alias("energy_kwh"),
+        (units_to_kwh(F.sum("kwh").over(w)) / 7.0).alias("avg_7d_kwh"),
     )
 
 
 def station_energy_rank_in_district(fact_sessions: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Rank stations by fact energy within their district; ties share a rank."""
     per_station = fact_sessions.groupBy("station_id").agg(
-        F.coalesce(F.sum(F.col("energy_kwh").try_cast(EXACT)), _zero()).alias("kwh")
+        F.coalesce(sum_kwh("energy_kwh"), _zero()).alias("kwh")
     )
     dim = dim_stations.where(F.col("gu").isNotNull()).select("station_id", "station_name", "gu")
     joined = per_station.join(dim, "station_id")
@@ -137,7 +135,7 @@ def station_energy_rank_in_district(fact_sessions: DataFrame, dim_stations: Data
     return joined.select(
         "gu",
         "station_name",
-        F.col("kwh").cast("double").alias("total_kwh"),
+        units_to_kwh("kwh").alias("total_kwh"),
         F.rank().over(w).cast("int").alias("district_rank"),
     )
 
@@ -149,7 +147,7 @@ def weekday_hour_profile(logs: DataFrame, stations: DataFrame) -> DataFrame:
         (F.weekday("start_time") + 1).cast("int").alias("weekday"), F.hour("start_time").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("charges"),
-        F.coalesce(F.sum(F.col("energy_kwh").try_cast(EXACT)), _zero()).cast("double").alias("energy_kwh"),
+        units_to_kwh(F.coalesce(sum_kwh("energy_kwh"), _zero())).alias("energy_kwh"),
     )
 
 
@@ -159,11 +157,11 @@ def station_type_energy_pivot(fact_sessions: DataFrame) -> DataFrame:
     Conditional sums in one aggregation; types are compared exactly, so a
     type with surrounding spaces counts as other.
     """
-    e = F.col("energy_kwh").try_cast(EXACT)
+    e = kwh_units("energy_kwh")
     t = F.col("charger_type")
 
     def part(cond):
-        return F.coalesce(F.sum(F.when(cond, e)), _zero()).cast("double")
+        return units_to_kwh(F.coalesce(F.sum(F.when(cond, e)), _zero()))
 
     return fact_sessions.groupBy("station_name").agg(
         part(t == schemas.FAST).alias("fast_kwh"),
@@ -181,7 +179,7 @@ def district_type_rollup(fact_sessions: DataFrame, dim_stations: DataFrame) -> D
     """
     gu = dim_stations.where(F.col("gu").isNotNull()).select("station_id", "gu")
     per_station = fact_sessions.groupBy("station_id", "charger_type").agg(
-        F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("kwh"), F.sum("session_count").alias("n")
+        sum_kwh("energy_kwh").alias("kwh"), F.sum("session_count").alias("n")
     )
     lvl2 = per_station.join(gu, "station_id").groupBy("gu", "charger_type").agg(
         F.coalesce(F.sum("kwh"), _zero()).alias("kwh"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")
@@ -194,7 +192,7 @@ def district_type_rollup(fact_sessions: DataFrame, dim_stations: DataFrame) -> D
             F.lit(level).cast("int").alias("rollup_level"),
             gu_col.cast("string").alias("gu"),
             type_col.cast("string").alias("charger_type"),
-            F.col("kwh").cast("double").alias("total_kwh"),
+            units_to_kwh("kwh").alias("total_kwh"),
             F.col("n").cast("bigint").alias("sessions"),
         )
 
@@ -211,14 +209,14 @@ def daily_coverage(daily: DataFrame, logs: DataFrame) -> DataFrame:
     lg = (
         logs.where(F.col("start_time").isNotNull())
         .groupBy(F.to_date("start_time").alias("charge_date"))
-        .agg(F.count(F.lit(1)).alias("log_rows"), F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("kwh"))
+        .agg(F.count(F.lit(1)).alias("log_rows"), sum_kwh("energy_kwh").alias("kwh"))
     )
     j = d.join(lg, "charge_date", "full")
     return j.select(
         "charge_date",
         F.coalesce("daily_rows", F.lit(0).cast("bigint")).alias("daily_rows"),
         F.coalesce("log_rows", F.lit(0).cast("bigint")).alias("log_rows"),
-        F.coalesce("kwh", _zero()).cast("double").alias("log_kwh"),
+        units_to_kwh(F.coalesce("kwh", _zero())).alias("log_kwh"),
         (F.coalesce("daily_rows", F.lit(0)) > 0).alias("in_daily"),
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chargelens import schemas
 from chargelens.functions.districts import district_by_pattern
 from chargelens.functions.keys import combined_id, date_key, stable_id
-from chargelens.functions.numeric import EXACT
+from chargelens.functions.numeric import sum_kwh, units_to_kwh
 from chargelens.operators.registry import keep_registered
 
 STATION_DIM_COLUMNS = schemas.STATION_COLUMNS + ["gu", "station_id"]
@@ -81,7 +81,7 @@ def fact_sessions(daily: DataFrame, stations: DataFrame) -> DataFrame:
         & F.col("charge_date").isNotNull()
     )
     grouped = keep_registered(usable, stations).groupBy("station_name", "charger_type", "charge_date").agg(
-        F.sum(F.col("energy_kwh").try_cast(EXACT)).cast("double").alias("energy_kwh"),
+        units_to_kwh(sum_kwh("energy_kwh")).alias("energy_kwh"),
         F.count(F.lit(1)).alias("session_count"),
     )
     station_id = stable_id("station_name")

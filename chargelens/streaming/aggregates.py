@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargelens.functions.numeric import EXACT
+from chargelens.functions.numeric import sum_kwh, units_to_kwh, zero_units
 
 
 def hourly_station_energy(logs: DataFrame) -> DataFrame:
     """Charges and energy per station and clock hour of the start; no row is dropped for lateness."""
     started = logs.where(F.col("start_time").isNotNull() & F.col("station_name").isNotNull())
     return started.groupBy("station_name", F.window("start_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("charges"), F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("kwh")
+        F.count(F.lit(1)).alias("charges"), sum_kwh("energy_kwh").alias("kwh")
     ).select(
         "station_name",
         F.col("w.start").alias("window_start"),
         "charges",
-        F.coalesce(F.col("kwh"), F.lit(0).cast(EXACT)).cast("double").alias("energy_kwh"),
+        units_to_kwh(F.coalesce(F.col("kwh"), zero_units())).alias("energy_kwh"),
     )
 
 
@@ -59,13 +59,13 @@ def watermarked_hourly_energy(logs: DataFrame, lateness: str = "1 hour") -> Data
     return (
         started.withWatermark("event_time", lateness)
         .groupBy("station_name", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("charges"), F.sum(F.col("energy_kwh").try_cast(EXACT)).alias("kwh"))
+        .agg(F.count(F.lit(1)).alias("charges"), sum_kwh("energy_kwh").alias("kwh"))
         .select(
             "station_name",
             instant_wall_clock(F.col("w.start")).alias("window_start"),
             instant_wall_clock(F.col("w.end")).alias("window_end"),
             "charges",
-            F.coalesce(F.col("kwh"), F.lit(0).cast(EXACT)).cast("double").alias("energy_kwh"),
+            units_to_kwh(F.coalesce(F.col("kwh"), zero_units())).alias("energy_kwh"),
         )
     )
 
@@ -76,7 +76,7 @@ def daily_district_energy(daily: DataFrame, dim_stations: DataFrame) -> DataFram
     counted = daily.where(F.col("charge_date").isNotNull()).join(gu, "station_name")
     return counted.groupBy("gu", "charge_date").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.coalesce(F.sum(F.col("energy_kwh").try_cast(EXACT)), F.lit(0).cast(EXACT)).cast("double").alias("energy_kwh"),
+        units_to_kwh(F.coalesce(sum_kwh("energy_kwh"), zero_units())).alias("energy_kwh"),
     )
 
 
