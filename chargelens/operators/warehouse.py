@@ -9,8 +9,6 @@ members no fact uses.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,36 +133,50 @@ def fact_times(logs: DataFrame, stations: DataFrame, daily: DataFrame, row_id=No
     )
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The six star-schema tables."""
+    """The six star-schema tables, each planned only when first used.
+
+    Built from the three staged inputs (``build_warehouse``) or from given
+    tables (keyword arguments override individual tables).
+    """
 
-    dim_stations: DataFrame
-    dim_charger_type: DataFrame
-    dim_date: DataFrame
-    dim_time: DataFrame
-    fact_sessions: DataFrame
-    fact_times: DataFrame
+    NAMES = ("dim_stations", "dim_charger_type", "dim_date", "dim_time", "fact_sessions", "fact_times")
+
+    def __init__(self, stations=None, daily=None, logs=None, log_row_id=None, **tables: DataFrame):
+        self._inputs = (stations, daily, logs, log_row_id)
+        self._tables = dict(tables)
+
+    def _build(self, name: str) -> DataFrame:
+        stations, daily, logs, row_id = self._inputs
+        if name == "dim_stations":
+            return dim_stations(stations)
+        if name == "dim_charger_type":
+            return dim_charger_type(daily)
+        if name == "dim_date":
+            return dim_date(daily)
+        if name == "dim_time":
+            return dim_time(logs)
+        if name == "fact_sessions":
+            return fact_sessions(daily, stations)
+        return fact_times(logs, stations, daily, row_id=row_id)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    dim_stations = property(lambda self: self.table("dim_stations"))
+    dim_charger_type = property(lambda self: self.table("dim_charger_type"))
+    dim_date = property(lambda self: self.table("dim_date"))
+    dim_time = property(lambda self: self.table("dim_time"))
+    fact_sessions = property(lambda self: self.table("fact_sessions"))
+    fact_times = property(lambda self: self.table("fact_times"))
 
     def tables(self) -> dict[str, DataFrame]:
         """Tables in write order: dimensions first, then facts."""
-        return {
-            "dim_stations": self.dim_stations,
-            "dim_charger_type": self.dim_charger_type,
-            "dim_date": self.dim_date,
-            "dim_time": self.dim_time,
-            "fact_sessions": self.fact_sessions,
-            "fact_times": self.fact_times,
-        }
+        return {name: self.table(name) for name in self.NAMES}
 
 
 def build_warehouse(stations: DataFrame, daily: DataFrame, logs: DataFrame, log_row_id=None) -> Warehouse:
-    """All six tables from the three staged inputs (lazy; nothing runs yet)."""
-    return Warehouse(
-        dim_stations=dim_stations(stations),
-        dim_charger_type=dim_charger_type(daily),
-        dim_date=dim_date(daily),
-        dim_time=dim_time(logs),
-        fact_sessions=fact_sessions(daily, stations),
-        fact_times=fact_times(logs, stations, daily, row_id=log_row_id),
-    )
+    """All six tables from the three staged inputs (lazy; nothing is planned or run yet)."""
+    return Warehouse(stations, daily, logs, log_row_id)

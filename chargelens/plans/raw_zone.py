@@ -81,13 +81,8 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
         replace_table(df, f"{staging}/{name}")
     st, dl, lg = (read_published(spark, f"{staging}/{n}") for n in ("stations", "daily", "logs"))
 
-    wh = wh_ops.build_warehouse(st, dl, lg.drop("line_id"), log_row_id=None)
     wh = wh_ops.Warehouse(
-        dim_stations=wh.dim_stations,
-        dim_charger_type=wh.dim_charger_type,
-        dim_date=wh.dim_date,
-        dim_time=wh.dim_time,
-        fact_sessions=wh.fact_sessions,
+        st, dl, lg.drop("line_id"),
         fact_times=wh_ops.fact_times(lg, st, dl, row_id=F.col("line_id")).drop("line_id"),
     )
     base = session.table_path(spark, "warehouse_from_raw", _source_key(data_dir))

@@ -5,18 +5,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargelens import schemas
 
+DECLARED = {**schemas.TABLE_SCHEMAS, "raw_lines": schemas.RAW_LINES}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/name.parquet``; staged tables come back in canonical column order and types."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    schema = schemas.TABLE_SCHEMAS.get(name)
+    """Read ``data_dir/name.parquet``.
+
+    Tables with a declared schema are read with it, so planning needs no
+    footer reads on the driver and only the declared columns are scanned.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = DECLARED.get(name)
     if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -38,4 +43,4 @@ def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text zone as (source_file, line_no, value) rows."""
-    return read_table(spark, data_dir, "raw_lines").select("source_file", "line_no", "value")
+    return read_table(spark, data_dir, "raw_lines")
