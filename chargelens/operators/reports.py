@@ -34,9 +34,10 @@ def stats_by_district(wh: Warehouse) -> DataFrame:
     """
     per_station = wh.fact_sessions.groupBy("station_id").agg(F.sum(_exact("energy_kwh")).alias("kwh"))
     stations = wh.dim_stations.where(F.col("gu").isNotNull()).select("station_id", "gu")
+    # One row per station after the per-station sum, so counting rows counts stations.
     joined = per_station.join(stations, "station_id")
     out = joined.groupBy("gu").agg(
-        F.count_distinct("station_id").alias("station_count"),
+        F.count(F.lit(1)).alias("station_count"),
         F.coalesce(F.sum("kwh"), zero_units()).alias("total"),
     )
     return out.select(
