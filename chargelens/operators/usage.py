@@ -61,7 +61,8 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
     covers.  Piece starts (+1) and ends (-1) are counted per instant, and a
     running sum ordered by time, ends before starts at the same instant,
     gives the concurrency; its maximum per station-day is the peak.  Events
-    are pre-counted per instant, so repeated charges cost one row.
+    are pre-counted per instant, so repeated charges cost one row, and the
+    charges started that day ride along in the same aggregation.
     """
     valid = keep_registered(logs, stations).where(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time"))
@@ -84,19 +85,21 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
     )
     events = pieces.select(
         "station_name", "charge_date", F.explode(F.array(
-            F.struct(F.col("s").alias("t"), F.lit(1).alias("delta")),
-            F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta")),
+            F.struct(F.col("s").alias("t"), F.lit(1).alias("delta"), F.col("started")),
+            F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta"), F.lit(0).alias("started")),
         )).alias("ev")
-    ).groupBy("station_name", "charge_date", "ev.t", "ev.delta").agg(F.count(F.lit(1)).alias("n"))
+    ).groupBy("station_name", "charge_date", "ev.t", "ev.delta").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ev.started").alias("started")
+    )
     w = (
         Window.partitionBy("station_name", "charge_date")
         .orderBy("t", "delta")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = events.withColumn("level", F.sum(F.col("delta") * F.col("n")).over(w))
-    peaks = running.groupBy("station_name", "charge_date").agg(F.max("level").cast("bigint").alias("peak"))
-    started = pieces.groupBy("station_name", "charge_date").agg(F.sum("started").cast("bigint").alias("charges_started"))
-    return peaks.join(started, ["station_name", "charge_date"])
+    return running.groupBy("station_name", "charge_date").agg(
+        F.max("level").cast("bigint").alias("peak"), F.sum("started").cast("bigint").alias("charges_started")
+    )
 
 
 def fact_energy_by_district_day(fact_sessions: DataFrame, dim_stations: DataFrame) -> DataFrame:

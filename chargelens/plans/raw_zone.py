@@ -105,7 +105,7 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
 
 
 def _check_fact_ids(t: dict[str, DataFrame]) -> None:
-    """Every fact id has its dimension row (anti joins must be empty)."""
+    """Every fact id has its dimension row (six anti joins, run as one job)."""
     pairs = [
         ("fact_sessions", "station_id", "dim_stations"),
         ("fact_sessions", "charger_type_id", "dim_charger_type"),
@@ -114,10 +114,14 @@ def _check_fact_ids(t: dict[str, DataFrame]) -> None:
         ("fact_times", "hour_id", "dim_time"),
         ("fact_times", "date_id", "dim_date"),
     ]
+    orphans = None
     for fact, col, dim in pairs:
-        orphan = t[fact].select(col).join(t[dim].select(col), col, "left_anti").limit(1).count()
-        if orphan:
-            raise ValueError(f"{fact}.{col} has ids missing from {dim}")
+        part = t[fact].select(col).join(t[dim].select(col), col, "left_anti").select(
+            F.lit(f"{fact}.{col}").alias("fact_id"))
+        orphans = part if orphans is None else orphans.unionByName(part)
+    bad = [r.fact_id for r in orphans.distinct().collect()]
+    if bad:
+        raise ValueError(f"fact ids without a dimension row: {bad}")
 
 
 # ---------------------------------------------------------------- registry refresh

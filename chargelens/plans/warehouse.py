@@ -96,16 +96,20 @@ def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_map(warehouse_from_tables(spark, data_dir))
 
 
+DIMENSION_IDS = {
+    "dim_stations": "station_id",
+    "dim_charger_type": "charger_type_id",
+    "dim_date": "date_id",
+    "dim_time": "hour_id",
+}
+
+
 def check_unique_ids(tables: dict[str, DataFrame]) -> dict[str, bool]:
-    """For each dimension, whether its id column is unique (one small aggregation per table)."""
-    id_cols = {
-        "dim_stations": "station_id",
-        "dim_charger_type": "charger_type_id",
-        "dim_date": "date_id",
-        "dim_time": "hour_id",
-    }
-    result = {}
-    for name, col in id_cols.items():
-        dup = tables[name].groupBy(col).count().where(F.col("count") > 1).limit(1).count()
-        result[name] = dup == 0
-    return result
+    """For each dimension, whether its id column is unique (all four checked in one job)."""
+    ids = None
+    for name, col in DIMENSION_IDS.items():
+        part = tables[name].select(F.lit(name).alias("table_name"), F.col(col).alias("id"))
+        ids = part if ids is None else ids.unionByName(part)
+    repeated = {r.table_name for r in ids.groupBy("table_name", "id").count().where(F.col("count") > 1)
+                .select("table_name").distinct().collect()}
+    return {name: name not in repeated for name in DIMENSION_IDS}
