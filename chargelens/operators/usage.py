@@ -258,3 +258,20 @@ def resolve_unregistered_names(stations: DataFrame, daily: DataFrame, logs: Data
         F.when(count == 1, F.col("only_name")).alias("resolved_name"),
         count.alias("match_count"),
     )
+
+
+def station_capacity_pressure(peaks: DataFrame, dim_stations: DataFrame) -> DataFrame:
+    """Per station: days with charging, days whose peak concurrency exceeded the installed
+    chargers, that share, and the highest peak.  Counts are NULL where the charger count is."""
+    chargers = dim_stations.where(F.col("station_name").isNotNull()).select("station_name", "total_chargers")
+    j = peaks.join(chargers, "station_name")
+    over = F.when(F.col("total_chargers").isNotNull(), (F.col("peak") > F.col("total_chargers")).cast("int"))
+    out = j.groupBy("station_name", "total_chargers").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum(over).cast("bigint").alias("days_over_capacity"),
+        F.max("peak").alias("max_peak"),
+    )
+    return out.select(
+        "station_name", "total_chargers", "days", "days_over_capacity",
+        (F.col("days_over_capacity") / F.col("days")).alias("share_over_capacity"), "max_peak",
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chargelens import schemas, session
 from chargelens.operators import cleaning, extracts
 from chargelens.operators import warehouse as wh_ops
-from chargelens.plans.warehouse import check_unique_ids
+from chargelens.plans.warehouse import publish_warehouse
 from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import read_raw_lines
 
@@ -86,15 +86,7 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
         fact_times=wh_ops.fact_times(lg, st, dl, row_id=F.col("line_id")).drop("line_id"),
     )
     base = session.table_path(spark, "warehouse_from_raw", _source_key(data_dir))
-    written = {}
-    for name, df in wh.tables().items():
-        path = f"{base}/{name}"
-        replace_table(df, path)
-        written[name] = read_published(spark, path)
-
-    unique = check_unique_ids(written)
-    if not all(unique.values()):
-        raise ValueError(f"dimension ids are not unique: {unique}")
+    written = publish_warehouse(spark, wh, base)
     _check_fact_ids(written)
 
     counts = None

@@ -82,3 +82,10 @@ def approx_energy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_stations_by_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations holding at least one percent of all logged charges."""
     return approximate.heavy_stations(read_table(spark, data_dir, "charge_logs"), 0.01)
+
+
+def station_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station's peak concurrent charges exceeded its installed chargers."""
+    inp = load_inputs(spark, data_dir)
+    peaks = usage.peak_concurrent_charges(inp.logs, inp.stations)
+    return usage.station_capacity_pressure(peaks, wh_ops.dim_stations(inp.stations))

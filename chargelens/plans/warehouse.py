@@ -26,6 +26,24 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, partition_by=None) -
     return read_published(spark, path)
 
 
+def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str) -> dict[str, DataFrame]:
+    """Fully replace the six tables under ``target``, dimensions first, then check their ids.
+
+    Returns the written tables.  Dimension ids must be unique; a failure
+    raises after the writes, leaving the previous run's facts replaced, so
+    callers publish to a fresh ``target`` when they need all-or-nothing.
+    """
+    written = {}
+    for name, df in wh.tables().items():
+        path = f"{target.rstrip('/')}/{name}"
+        replace_table(df, path)
+        written[name] = read_published(spark, path)
+    unique = check_unique_ids(written)
+    if not all(unique.values()):
+        raise ValueError(f"dimension ids are not unique: {unique}")
+    return written
+
+
 def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the station dimension (one row per name, district, stable id)."""
     inp = load_inputs(spark, data_dir)

@@ -78,6 +78,11 @@ def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*[c.lstrip(BOM) for c in df.columns])
 
 
+def drop_unnamed_columns(df: DataFrame) -> DataFrame:
+    """Drop columns whose header was blank (named ``Unnamed...`` by spreadsheet exports), whatever they hold."""
+    return df.drop(*[c for c in df.columns if c.startswith("Unnamed")])
+
+
 def empty_strings_to_null(df: DataFrame) -> DataFrame:
     return df.select(
         [

@@ -92,3 +92,27 @@ def test_approximate_aggregates_within_bounds(spark, request, which):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, "value must be present"
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_station_capacity_pressure_from_peaks(spark, data_dir):
+    from chargelens.operators import warehouse as wh_ops
+
+    inp = load_inputs(spark, data_dir)
+    peaks = usage.peak_concurrent_charges(spark, data_dir).collect()
+    chargers = {r.station_name: r.total_chargers for r in wh_ops.dim_stations(inp.stations).collect()}
+    expected = {}
+    for r in peaks:
+        days, over, top = expected.get(r.station_name, (0, 0, 0))
+        cap = chargers[r.station_name]
+        over = None if cap is None else over + (r.peak > cap)
+        expected[r.station_name] = (days + 1, over, max(top, r.peak))
+    got = {r.station_name: (r.days, r.days_over_capacity, r.max_peak)
+           for r in usage.station_capacity_pressure(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_drop_unnamed_columns(spark):
+    from chargelens.sources.files import drop_unnamed_columns
+
+    df = spark.createDataFrame([(1, "x", None)], "a int, `Unnamed: 1` string, `Unnamed: 2` string")
+    assert drop_unnamed_columns(df).columns == ["a"]
