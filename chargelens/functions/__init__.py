@@ -1,8 +1,8 @@
-"""Column expressions shared by the operators; all run inside the JVM except ``name_form``."""
+"""Column expressions shared by the operators, all built from Spark's own functions."""
 
 from chargelens.functions.districts import district_by_pattern, district_by_token
 from chargelens.functions.keys import date_key, stable_id
-from chargelens.functions.numeric import exact_sum, round_half_even, round_half_up, to_exact
+from chargelens.functions.numeric import kwh_units, sum_kwh, units_to_kwh
 from chargelens.functions.text import (
     null_marker,
     parse_count,
@@ -17,10 +17,9 @@ __all__ = [
     "district_by_token",
     "date_key",
     "stable_id",
-    "exact_sum",
-    "round_half_even",
-    "round_half_up",
-    "to_exact",
+    "kwh_units",
+    "sum_kwh",
+    "units_to_kwh",
     "null_marker",
     "parse_count",
     "parse_date",

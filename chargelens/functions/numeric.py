@@ -1,12 +1,11 @@
-"""Exact sums and the two rounding rules used by the reports."""
+"""Exact energy sums."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Readings carry at most four decimals; sums are exact at that scale and do
-# not depend on the order in which partitions are combined.
+# Exact decimal type for readings, used where products of readings must stay exact.
 EXACT = "decimal(22,4)"
 
 
@@ -14,30 +13,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_exact(value) -> Column:
-    return _col(value).try_cast(EXACT)
-
-
-def exact_sum(value) -> Column:
-    """Sum of the non-NULL values at four decimals, as a double; NULL when all are NULL."""
-    return F.sum(to_exact(value)).cast("double")
-
-
-def exact_sum_or_zero(value) -> Column:
-    """Like ``exact_sum`` but 0 when nothing is summed."""
-    return F.coalesce(F.sum(to_exact(value)), F.lit(0).cast(EXACT)).cast("double")
-
-
-def round_half_up(value, places: int) -> Column:
-    """Round half away from zero on the decimal value (SQL ``round``)."""
-    return F.round(_col(value).try_cast("decimal(38,10)"), places).cast("double")
-
-
-def round_half_even(value, places: int) -> Column:
-    """Round half to even on the decimal value (Python's ``round``)."""
-    return F.bround(_col(value).try_cast("decimal(38,10)"), places).cast("double")
-
-
 # Energy as whole ten-thousandths of a kWh: exact for readings with up to four
 # decimals, summed with 64-bit integer arithmetic (fast, order-independent).
 UNITS_PER_KWH = 10000

@@ -16,6 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` (a shuffle join).
+
+    Counting first makes the bound a measured fact rather than an estimate;
+    use it for sides that are usually small but not bounded by construction.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def registered_names(stations: DataFrame) -> DataFrame:
     """Distinct non-NULL registered station names, one column ``station_name``."""
     return stations.select("station_name").where(F.col("station_name").isNotNull()).distinct()

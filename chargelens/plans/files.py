@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chargelens import schemas, session
 from chargelens.operators import cleaning, reports
@@ -18,10 +17,6 @@ from chargelens.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def _string_schema(names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a registry CSV with Korean headers back into the canonical typed table."""
     raw = (

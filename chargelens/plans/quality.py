@@ -115,6 +115,7 @@ def log_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(
         written.where(F.size("reasons") == 0).drop("reasons"), session.table_path(spark, "quality", "clean_logs")
     )
+    session.remove_run_path(spark, staged)
     return read_published(spark, session.table_path(spark, "quality", "log_quarantine"))
 
 

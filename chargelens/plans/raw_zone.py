@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chargelens import schemas, session
 from chargelens.operators import cleaning, extracts
 from chargelens.operators import warehouse as wh_ops
+from chargelens.operators.registry import broadcast_if_small
 from chargelens.plans.warehouse import publish_warehouse
 from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import read_raw_lines
@@ -50,14 +51,15 @@ def _line_ids(lines: DataFrame) -> DataFrame:
     """Adds ``line_id``: file ordinal (by path) times 2**40 plus the line number.
 
     The ordinal comes from the distinct file list, one row per extract file,
-    which is small next to the lines and is broadcast back.  The id is
-    unique per line and the same on every run over the same files.
+    which is broadcast back when its counted size allows and joined by
+    shuffle otherwise.  The id is unique per line and the same on every run
+    over the same files.
     """
     files = lines.select("source_file").distinct()
     ordinals = files.select(
         "source_file", (F.row_number().over(Window.orderBy("source_file")) - 1).cast("bigint").alias("__ord")
     )
-    return lines.join(F.broadcast(ordinals), "source_file").withColumn(
+    return lines.join(broadcast_if_small(ordinals), "source_file").withColumn(
         "line_id", F.col("__ord") * F.lit(1 << 40) + F.col("line_no")
     ).drop("__ord")
 
@@ -88,6 +90,7 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
     base = session.table_path(spark, "warehouse_from_raw", _source_key(data_dir))
     written = publish_warehouse(spark, wh, base)
     _check_fact_ids(written)
+    session.remove_run_path(spark, staging)
 
     counts = None
     for name, df in written.items():
@@ -214,6 +217,7 @@ def append_usage_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
         ).select(F.lit(target).alias("table_name"), "extract_date", "lines", "loaded", "rejected")
         summary.write.mode("append").parquet(progress)
+        session.remove_run_path(spark, staging)
     if not session.path_exists(spark, progress):
         return spark.createDataFrame(
             [], "table_name string, extract_date date, lines bigint, loaded bigint, rejected bigint"

@@ -60,19 +60,6 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a folder; reuse the configured one."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        ckpt = shared_dir(spark) + "/checkpoints"
-    sc.setCheckpointDir(ckpt)
-    return ckpt
-
-
 def table_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named output under the shared folder."""
     return "/".join([shared_dir(spark), *parts])
@@ -99,3 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def remove_run_path(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder made by ``run_path`` in the same job; other paths are refused."""
+    if "/runs/" not in path or not path.startswith(shared_dir(spark)):
+        raise ValueError(f"not a run folder of this session: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
