@@ -19,8 +19,8 @@ from chargelens.functions.geo import chord_for_km, haversine_km, unit_vector, va
 from chargelens.sources.parquet_tables import read_published, replace_table
 
 NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-FINEST_KM = 0.001
-GROWTH = 4.0
+FINEST_KM = 0.002
+GROWTH = 8.0
 
 
 def located_stations(dim_stations: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def nearest_station(spark: SparkSession, dim_stations: DataFrame) -> DataFrame:
     """Each located station's nearest other station (ties to the smaller name) and the distance.
 
     Stations at identical coordinates answer each other at distance 0.  The
-    rest search a grid whose cell size starts at about a metre and grows
-    fourfold per level; a point is settled at the first level where its best
+    rest search a grid whose cell size starts at about two metres and grows
+    eightfold per level; a point is settled at the first level where its best
     candidate lies within one cell size, since every point outside its 27
     cells is farther than that.  Dense areas settle at fine levels with few
     candidates each, so no level compares a crowd with itself.  Each level's

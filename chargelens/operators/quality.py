@@ -240,7 +240,8 @@ def describe_numeric(spark, columns: dict[str, tuple[DataFrame, list[str]]]) ->
     stats = moments.collect()
     counts = {(r.table_name, r.column_name): r["count"] for r in stats}
     targets = {k: quantiles.quantile_ranks(n, QUARTILES) for k, n in counts.items() if n}
-    at_rank = quantiles.exact_ranks(spark, longs, ["table_name", "column_name"], targets)
+    bounds = {(r.table_name, r.column_name): (r.min, r.max) for r in stats if r["count"]}
+    at_rank = quantiles.exact_ranks(spark, longs, ["table_name", "column_name"], targets, bounds)
     rows = []
     for r in stats:
         k = (r.table_name, r.column_name)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,53 +23,53 @@ COLLECT_AT_MOST = 50_000
 MAX_PASSES = 64
 
 
-def exact_ranks(spark: SparkSession, values: DataFrame, keys: list[str], targets: dict[tuple, list[int]]) -> dict:
+def exact_ranks(spark: SparkSession, values: DataFrame, keys: list[str], targets: dict[tuple, list[int]],
+                bounds: dict[tuple, tuple[float, float]] | None = None) -> dict:
     """Values at the given 0-based ranks.
 
     ``values`` has the key columns and a non-NULL double ``value``;
-    ``targets`` maps a key tuple to the ranks wanted in its ascending order.
-    Returns {(key tuple, rank): value}.
+    ``targets`` maps a key tuple to the ranks wanted in its ascending order;
+    ``bounds`` optionally gives each key's (min, max), saving one pass.
+    Returns {(key tuple, rank): value}.  Each pass re-reads ``values``
+    (a pruned columnar scan) rather than caching it.
     """
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    if bounds is None:
         bounds = {
             tuple(r[k] for k in keys): (r["lo"], r["hi"])
             for r in values.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
         }
-        state = {}
-        for key, ranks in targets.items():
-            lo, hi = bounds[key]
-            for rank in set(ranks):
-                state[(key, rank)] = (lo, hi, 0)
-        result = {}
-        to_fetch = {}
-        for _ in range(MAX_PASSES):
-            pending = {t: s for t, s in state.items() if t not in result and t not in to_fetch}
-            for t, (lo, hi, _below) in list(pending.items()):
-                if lo == hi:
-                    result[t] = lo
-                    del pending[t]
-            if not pending:
-                break
-            hist = _histogram(spark, values, keys, pending)
-            for t, (lo, hi, below) in pending.items():
-                need = t[1] - below
-                cum = 0
-                for b, n, bmin, bmax in sorted(hist.get(t, [])):
-                    if cum + n > need:
-                        if bmin == bmax:
-                            result[t] = bmin
-                        elif n <= COLLECT_AT_MOST:
-                            to_fetch[t] = (bmin, bmax, below + cum)
-                        else:
-                            state[t] = (bmin, bmax, below + cum)
-                        break
-                    cum += n
-        if to_fetch:
-            result.update(_fetch(spark, values, keys, to_fetch))
-        return result
-    finally:
-        values.unpersist()
+    state = {}
+    for key, ranks in targets.items():
+        lo, hi = bounds[key]
+        for rank in set(ranks):
+            state[(key, rank)] = (lo, hi, 0)
+    result = {}
+    to_fetch = {}
+    for _ in range(MAX_PASSES):
+        pending = {t: s for t, s in state.items() if t not in result and t not in to_fetch}
+        for t, (lo, hi, _below) in list(pending.items()):
+            if lo == hi:
+                result[t] = lo
+                del pending[t]
+        if not pending:
+            break
+        hist = _histogram(spark, values, keys, pending)
+        for t, (lo, hi, below) in pending.items():
+            need = t[1] - below
+            cum = 0
+            for b, n, bmin, bmax in sorted(hist.get(t, [])):
+                if cum + n > need:
+                    if bmin == bmax:
+                        result[t] = bmin
+                    elif n <= COLLECT_AT_MOST:
+                        to_fetch[t] = (bmin, bmax, below + cum)
+                    else:
+                        state[t] = (bmin, bmax, below + cum)
+                    break
+                cum += n
+    if to_fetch:
+        result.update(_fetch(spark, values, keys, to_fetch))
+    return result
 
 
 def _targets_frame(spark: SparkSession, keys: list[str], ranges: dict):

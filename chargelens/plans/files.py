@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chargelens import schemas, session
 from chargelens.operators import cleaning, reports
-from chargelens.plans.warehouse import warehouse_from_tables
+from chargelens.operators import warehouse as wh_ops
+from chargelens.plans.warehouse import publish_warehouse, warehouse_from_tables
 from chargelens.sources import files, workbooks
 from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import read_table
@@ -94,7 +95,9 @@ REPORT_BUILDERS = {
 
 def publish_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each service report as a JSON-lines folder with camelCase fields; return all records."""
-    wh = warehouse_from_tables(spark, data_dir)
+    # The six tables are built once into a run folder; every report reads them from there.
+    scratch = session.run_path(spark, "warehouse")
+    wh = wh_ops.Warehouse(**publish_warehouse(spark, warehouse_from_tables(spark, data_dir), scratch))
     base = session.table_path(spark, "reports_json")
     out = None
     for report, build in REPORT_BUILDERS.items():
@@ -105,6 +108,7 @@ def publish_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
         written = spark.read.schema(df.schema).json(path)
         rec = written.select(F.lit(report).alias("report"), files.json_records(written, [(j, j) for j, _ in fields]).alias("record"))
         out = rec if out is None else out.unionByName(rec)
+    session.remove_run_path(spark, scratch)
     return out
 
 
