@@ -138,3 +138,47 @@ def test_append_usage_extracts_loads_each_folder_once(spark, odd_dir):
             assert got[d][2] == n and got[d][3] + got[d][4] == n
         loaded = spark.read.parquet(raw_zone.state_path(spark, odd_dir, table)).count()
         assert loaded == sum(r[3] for r in got.values())
+
+
+def _raw_subset(src_dir, dest, keep):
+    raw = pd.read_parquet(f"{src_dir}/raw_lines.parquet")
+    raw[raw.source_file.map(keep)].to_parquet(dest / "raw_lines.parquet")
+
+
+def test_registry_snapshots_one_by_one_equal_all_at_once(spark, odd_dir, tmp_path):
+    first_only = tmp_path / "stepwise"
+    first_only.mkdir()
+    _raw_subset(odd_dir, first_only, lambda f: "extract_date=2024-07-01" in f)
+    step1 = raw_zone.refresh_station_registry(spark, str(first_only)).collect()
+    assert step1 and all(r.last_extract == datetime.date(2024, 7, 1) for r in step1)
+    # The second snapshot arrives later at the same location.
+    _raw_subset(odd_dir, first_only, lambda f: True)
+    stepwise = sorted(map(tuple, raw_zone.refresh_station_registry(spark, str(first_only)).collect()), key=repr)
+    at_once_dir = tmp_path / "at_once"
+    at_once_dir.mkdir()
+    _raw_subset(odd_dir, at_once_dir, lambda f: True)
+    at_once = sorted(map(tuple, raw_zone.refresh_station_registry(spark, str(at_once_dir)).collect()), key=repr)
+    assert stepwise == at_once
+
+
+def test_unrecorded_folder_is_redone_without_duplicates(spark, odd_dir, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    _raw_subset(odd_dir, src, lambda f: True)
+    from chargelens.operators import cleaning, extracts
+
+    # Simulate a stop after rows of one folder were written but before it was recorded.
+    raw = raw_zone.read_raw_lines(spark, str(src))
+    lines = cleaning.raw_folder_lines(raw, "daily_charges")
+    first = sorted({r.extract_date for r in lines.select("extract_date").distinct().collect()})[0]
+    partial = extracts.validate_usage_lines(lines.where(F.col("extract_date") == F.lit(first)), "daily_charges")
+    good = partial.where("reason IS NULL").select("charge_date", "station_name", "charger_type", "energy_kwh",
+                                                  "source_file", "line_no", "extract_date")
+    target = raw_zone.state_path(spark, str(src), "daily_charges_raw")
+    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_date").parquet(target)
+
+    summary = raw_zone.append_usage_extracts(spark, str(src)).collect()
+    loaded = spark.read.parquet(target)
+    expected = sum(r.loaded for r in summary if r.table_name == "daily_charges_raw")
+    assert loaded.count() == expected
+    assert loaded.select("source_file", "line_no").distinct().count() == expected
