@@ -72,21 +72,26 @@ def district_avg_energy(stations: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def observed_hours(logs: DataFrame, stations: DataFrame) -> DataFrame:
-    """Distinct start hours of registered charges; a NULL start yields a NULL hour."""
+    """Distinct start hours of registered charges; a NULL start yields a NULL hour.
+
+    At most 25 rows, so the final sort runs in one partition.
+    """
     return (
         keep_registered(logs, stations)
         .select(F.hour("start_time").alias("hour"))
         .distinct()
+        .coalesce(1)
         .orderBy(F.asc_nulls_first("hour"))
     )
 
 
 def hourly_energy(logs: DataFrame, stations: DataFrame) -> DataFrame:
-    """Registered logged energy per start hour over all dates."""
+    """Registered logged energy per start hour over all dates (at most 24 rows, sorted in one partition)."""
     started = keep_registered(logs, stations).where(F.col("start_time").isNotNull())
     return (
         started.groupBy(F.hour("start_time").alias("hour"))
         .agg(units_to_kwh(F.coalesce(_sum_exact("energy_kwh"), _zero())).alias("energy_kwh"))
+        .coalesce(1)
         .orderBy("hour")
     )
 

@@ -53,9 +53,11 @@ def stats_by_hour(wh: Warehouse) -> DataFrame:
     per_hour = wh.fact_times.groupBy("hour_id").agg(F.sum(_exact("energy_kwh")).alias("kwh"))
     # dim_time has at most 24 rows.
     joined = per_hour.join(F.broadcast(wh.dim_time), "hour_id")
+    # At most 24 rows: sorted in one partition, without a range-partitioning pass.
     return (
         joined.groupBy("hour")
         .agg(units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("total_kwh"))
+        .coalesce(1)
         .orderBy("hour")
     )
 
