@@ -61,13 +61,17 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_daily_lines(lines: DataFrame) -> DataFrame:
-    """Daily-summary extract lines to typed rows (``yyyy-MM-dd`` dates only)."""
+def parse_daily_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Daily-summary extract lines to typed rows (``yyyy-MM-dd`` dates only).
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     p = _non_empty(lines).withColumn("__f", split_outside_parens("value"))
     f = F.col("__f")
     return p.select(
         "source_file",
         "line_no",
+        *keep,
         parse_date(field(f, 0)).alias("charge_date"),
         null_marker(field(f, 1)).alias("station_name"),
         null_marker(field(f, 2)).alias("charger_type"),

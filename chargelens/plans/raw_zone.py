@@ -229,3 +229,10 @@ def _recorded_folders(spark: SparkSession, path: str) -> set[tuple[str, str]]:
     if not session.path_exists(spark, path):
         return set()
     return {(r.table_name, str(r.extract_date)) for r in spark.read.parquet(path).select("table_name", "extract_date").collect()}
+
+
+def extract_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between usage records' own dates and the extracts that delivered them, per folder."""
+    from chargelens.operators import arrivals
+
+    return arrivals.extract_lateness_profile(read_raw_lines(spark, data_dir))

@@ -182,3 +182,34 @@ def test_unrecorded_folder_is_redone_without_duplicates(spark, odd_dir, tmp_path
     expected = sum(r.loaded for r in summary if r.table_name == "daily_charges_raw")
     assert loaded.count() == expected
     assert loaded.select("source_file", "line_no").distinct().count() == expected
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_extract_lateness_profile_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    raw = pd.read_parquet(f"{d}/raw_lines.parquet")
+    counts = {}
+    for r in raw.itertuples():
+        m = re.search(r"^raw/(ev_charging_sessions|ev_charging_times)/extract_date=(\d{4}-\d{2}-\d{2})/", r.source_file)
+        if not m or r.value == "":
+            continue
+        extract = datetime.date.fromisoformat(m.group(2))
+        f = scan_split(r.value) + [None] * 4
+        if m.group(1) == "ev_charging_sessions":
+            table, text = "daily_charges", f[0]
+            ok = text is not None and re.fullmatch(r"\d{4}-\d{2}-\d{2}", text)
+        else:
+            table, text = "charge_logs", f[1]
+            ok = text is not None and re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?", text)
+        if not ok:
+            continue
+        try:
+            day = datetime.date.fromisoformat(text[:10])
+        except ValueError:
+            continue
+        key = (table, (extract - day).days)
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r.table_name, r.lag_days): r.lines for r in raw_zone.extract_lateness_profile(spark, d).collect()}
+    assert got == counts
+    for r in raw_zone.extract_lateness_profile(spark, d).collect():
+        assert 0 < r.share <= r.cumulative_share <= 1.0 + 1e-12
