@@ -44,6 +44,11 @@ def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str) ->
     return written
 
 
+def load_warehouse(spark: SparkSession, target: str) -> wh_ops.Warehouse:
+    """The six tables as published under ``target`` (by ``publish_warehouse``), for the reports."""
+    return wh_ops.Warehouse(**{name: read_published(spark, f"{target.rstrip('/')}/{name}") for name in wh_ops.Warehouse.NAMES})
+
+
 def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the station dimension (one row per name, district, stable id)."""
     inp = load_inputs(spark, data_dir)

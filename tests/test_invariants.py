@@ -55,3 +55,16 @@ def test_publishing_twice_changes_nothing(spark, odd_dir):
     a = sorted(map(tuple, warehouse.fact_sessions(spark, odd_dir).collect()), key=repr)
     b = sorted(map(tuple, warehouse.fact_sessions(spark, odd_dir).collect()), key=repr)
     assert a == b
+
+
+def test_reports_from_published_warehouse(spark, odd_dir, tmp_path):
+    from chargelens.operators import reports
+
+    planned = warehouse.warehouse_from_tables(spark, odd_dir)
+    warehouse.publish_warehouse(spark, planned, str(tmp_path / "wh"))
+    published = warehouse.load_warehouse(spark, str(tmp_path / "wh"))
+    for report in [reports.stats_by_district, reports.stats_by_hour, reports.stats_by_hour_type,
+                   reports.stats_by_charger_type, reports.stats_by_district_type]:
+        assert [tuple(r) for r in report(published).collect()] == [tuple(r) for r in report(planned).collect()]
+    assert sorted(map(tuple, reports.station_map(published).collect()), key=repr) == sorted(
+        map(tuple, reports.station_map(planned).collect()), key=repr)
