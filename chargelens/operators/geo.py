@@ -132,47 +132,86 @@ def nearest_station(spark: SparkSession, dim_stations: DataFrame) -> DataFrame:
     return far.unionByName(_same_point_neighbours(stations))
 
 
-def colocated_station_groups(spark: SparkSession, dim_stations: DataFrame, within_km: float = 0.05,
-                             max_rounds: int = 64) -> DataFrame:
+def _box_distances(prefix_a: str, prefix_b: str):
+    """Smallest and largest chord between two axis-aligned boxes of unit-sphere coordinates."""
+    gaps, spans = [], []
+    for axis in ("x", "y", "z"):
+        lo_a, hi_a = F.col(f"{prefix_a}lo{axis}"), F.col(f"{prefix_a}hi{axis}")
+        lo_b, hi_b = F.col(f"{prefix_b}lo{axis}"), F.col(f"{prefix_b}hi{axis}")
+        gaps.append(F.pow(F.greatest(F.lit(0.0), lo_a - hi_b, lo_b - hi_a), 2))
+        spans.append(F.pow(F.greatest(hi_a - lo_b, hi_b - lo_a), 2))
+    return F.sqrt(gaps[0] + gaps[1] + gaps[2]), F.sqrt(spans[0] + spans[1] + spans[2])
+
+
+# Relative margin around the link distance inside which box tests defer to exact point distances.
+BOX_MARGIN = 1e-9
+
+
+def colocated_station_groups(spark: SparkSession, dim_stations: DataFrame, within_km: float = 0.05) -> DataFrame:
     """Stations linked, directly or through a chain, by distances of at most ``within_km``.
 
     Stations at identical coordinates form one point.  Points in a grid cell
     whose diagonal is under ``within_km`` are all linked, so a cell is one
-    node; links are then only looked for between points of neighbouring
-    cells.  Components come from minimum-label propagation over the node
-    links, with each round written out to keep the lineage short.
+    node.  Two nearby cells are linked outright when the farthest points of
+    their bounding boxes are within the distance, left apart when the
+    nearest are beyond it, and only the remaining uncertain cell pairs
+    compare their points; a tight crowd of distinct coordinates therefore
+    costs no point pairs.  Components come from minimum-label propagation
+    over the cell links until no label changes, each round written out to
+    keep the lineage short.
     """
     stations = located_stations(dim_stations)
     points = _points(stations)
-    node_size = chord_for_km(within_km) / math.sqrt(3.0) * 0.999
-    cell_size = node_size
+    limit = chord_for_km(within_km)
+    cell_size = limit / math.sqrt(3.0) * 0.999
     base = session.run_path(spark, "colocated")
     nodes = _cells(points, cell_size).withColumn("node", F.concat_ws(":", "cx", "cy", "cz"))
     replace_table(nodes, f"{base}/nodes")
     nodes = read_published(spark, f"{base}/nodes")
 
-    reach = int(math.ceil(chord_for_km(within_km) / cell_size))
+    boxes = nodes.groupBy("node", "cx", "cy", "cz").agg(
+        *[F.min(f"u{a}").alias(f"lo{a}") for a in ("x", "y", "z")],
+        *[F.max(f"u{a}").alias(f"hi{a}") for a in ("x", "y", "z")],
+    )
+    reach = int(math.ceil(limit / cell_size))
     offsets = [(a, b, c) for a in range(-reach, reach + 1) for b in range(-reach, reach + 1) for c in range(-reach, reach + 1)
                if (a, b, c) > (0, 0, 0)]
     off = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in offsets])).alias("off")
-    left = nodes.select("node", "latitude", "longitude", "cx", "cy", "cz", off).select(
-        F.col("node").alias("a"), F.col("latitude").alias("alat"), F.col("longitude").alias("alon"),
-        (F.col("cx") + F.col("off")[0]).alias("cx"), (F.col("cy") + F.col("off")[1]).alias("cy"),
-        (F.col("cz") + F.col("off")[2]).alias("cz"),
+    near = boxes.select(
+        F.col("node").alias("a"), *[F.col(f"{k}{a}").alias(f"a_{k}{a}") for k in ("lo", "hi") for a in ("x", "y", "z")],
+        off, "cx", "cy", "cz",
+    ).select(
+        "*", (F.col("cx") + F.col("off")[0]).alias("tx"), (F.col("cy") + F.col("off")[1]).alias("ty"),
+        (F.col("cz") + F.col("off")[2]).alias("tz"),
+    ).drop("off", "cx", "cy", "cz")
+    other = boxes.select(
+        F.col("node").alias("b"), *[F.col(f"{k}{a}").alias(f"b_{k}{a}") for k in ("lo", "hi") for a in ("x", "y", "z")],
+        F.col("cx").alias("tx"), F.col("cy").alias("ty"), F.col("cz").alias("tz"),
+    )
+    lo_d, hi_d = _box_distances("a_", "b_")
+    cell_pairs = near.join(other, ["tx", "ty", "tz"]).select("a", "b", lo_d.alias("lo_d"), hi_d.alias("hi_d")).where(
+        F.col("lo_d") <= F.lit(limit * (1 + BOX_MARGIN))
     )
-    right = nodes.select(F.col("node").alias("b"), "latitude", "longitude", "cx", "cy", "cz")
-    links = (
-        left.join(right, ["cx", "cy", "cz"])
+    replace_table(cell_pairs, f"{base}/cell_pairs")
+    cell_pairs = read_published(spark, f"{base}/cell_pairs")
+    certain = cell_pairs.where(F.col("hi_d") <= F.lit(limit * (1 - BOX_MARGIN))).select("a", "b")
+    uncertain = cell_pairs.where(F.col("hi_d") > F.lit(limit * (1 - BOX_MARGIN))).select("a", "b")
+    pa = nodes.select(F.col("node").alias("a"), F.col("latitude").alias("alat"), F.col("longitude").alias("alon"))
+    pb = nodes.select(F.col("node").alias("b"), "latitude", "longitude")
+    checked = (
+        uncertain.join(pa, "a").join(pb, "b")
         .where(haversine_km("alat", "alon", "latitude", "longitude") <= F.lit(within_km))
         .select("a", "b")
         .distinct()
     )
+    links = certain.unionByName(checked)
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     replace_table(edges, f"{base}/edges")
     edges = read_published(spark, f"{base}/edges")
 
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    for rnd in range(max_rounds):
+    rnd = 0
+    while True:
         proposed = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("label").alias("cand")
         )
@@ -184,6 +223,8 @@ def colocated_station_groups(spark: SparkSession, dim_stations: DataFrame, withi
         replace_table(updated, path)
         written = read_published(spark, path)
         labels = written.select("node", "label")
+        rnd += 1
+        # Labels only decrease, so this ends after at most the longest chain's length.
         if written.where(F.col("changed")).limit(1).count() == 0:
             break
 

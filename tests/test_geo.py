@@ -73,3 +73,42 @@ def test_location_clusters_cover_located_stations(spark, data_dir):
     for r in out:
         # each station is at least as close to its own centre as to any other centre
         assert r.distance_to_centre_km >= 0
+
+
+def test_colocated_groups_crowd_chain_and_edge_cases(spark):
+    import random
+
+    from chargelens.operators import geo as geo_ops
+
+    rng = random.Random(3)
+    rows = []
+    # Made-up stations: a crowd jittered within a few metres, straddling grid cells.
+    for i in range(60):
+        rows.append((f"crowd-{i:02d}", 37.5 + rng.uniform(-3e-5, 3e-5), 127.0 + rng.uniform(-3e-5, 3e-5)))
+    # A chain of stations 40 m apart: linked only through each other.
+    for i in range(6):
+        rows.append((f"chain-{i}", 37.6 + i * 0.00036, 127.1))
+    rows += [("twin-a", 37.7, 127.2), ("twin-b", 37.7, 127.2), ("alone", 36.0, 128.0),
+             ("no-lat", None, 127.0), ("zero", 0.0, 0.0), ("bad-lat", 95.0, 127.0)]
+    dim = spark.createDataFrame(rows, "station_name string, latitude double, longitude double")
+    pts = [(n, (la, lo)) for n, la, lo in rows
+           if la is not None and lo is not None and -90 <= la <= 90 and not (la == 0 and lo == 0)]
+    parent = {n: n for n, _ in pts}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, (a, p) in enumerate(pts):
+        for b, q in pts[i + 1:]:
+            if hav(p, q) <= 0.05:
+                parent[find(a)] = find(b)
+    comps = {}
+    for n, _ in pts:
+        comps.setdefault(find(n), []).append(n)
+    expected = {n: (min(c), len(c)) for c in comps.values() if len(c) >= 2 for n in c}
+    got = {r.station_name: (r.group_name, r.group_size)
+           for r in geo_ops.colocated_station_groups(spark, dim, 0.05).collect()}
+    assert got == expected
+    assert got["chain-5"] == ("chain-0", 6) and got["twin-b"] == ("twin-a", 2) and "alone" not in got
