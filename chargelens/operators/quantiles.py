@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1024
 COLLECT_AT_MOST = 50_000
-MAX_PASSES = 64
 
 
 def exact_ranks(spark: SparkSession, values: DataFrame, keys: list[str], targets: dict[tuple, list[int]],
@@ -45,7 +44,9 @@ def exact_ranks(spark: SparkSession, values: DataFrame, keys: list[str], targets
             state[(key, rank)] = (lo, hi, 0)
     result = {}
     to_fetch = {}
-    for _ in range(MAX_PASSES):
+    # Each pass shrinks every unresolved range to one bucket; its two ends always fall in
+    # different buckets, so a range loses at least one distinct value per pass and the loop ends.
+    while True:
         pending = {t: s for t, s in state.items() if t not in result and t not in to_fetch}
         for t, (lo, hi, _below) in list(pending.items()):
             if lo == hi:
