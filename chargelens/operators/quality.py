@@ -224,6 +224,7 @@ def describe_numeric(spark, columns: dict[str, tuple[DataFrame, list[str]]]) ->
         aggs = []
         for c in cols:
             x = F.col(c).cast("double")
+            x = F.when(~F.isnan(x), x)
             aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
                      F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
         row = df.agg(*aggs)

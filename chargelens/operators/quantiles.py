@@ -68,6 +68,8 @@ def exact_ranks(spark: SparkSession, values: DataFrame, keys: list[str], targets
                         state[t] = (bmin, bmax, below + cum)
                     break
                 cum += n
+            else:
+                raise ValueError(f"rank {t[1]} is beyond the {below + cum} values of {t[0]}")
     if to_fetch:
         result.update(_fetch(spark, values, keys, to_fetch))
     return result
