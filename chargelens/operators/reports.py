@@ -1,8 +1,11 @@
 """The six service reports, computed from the warehouse tables.
 
-Each report first aggregates its fact on the dimension ids it needs (map-side
-partial aggregation, so a hot station costs no more than any other), then
-joins the few resulting rows to the dimensions.
+Each report first aggregates its fact on the keys it needs (map-side partial
+aggregation, so a hot station costs no more than any other), then joins the
+few resulting rows to the dimensions it really needs: the station dimension
+for districts, the date and hour dimensions where membership is the rule.
+Facts carry the type and hour values their ids derive from, so dimensions
+are not joined merely to translate ids.
 """
 
 from __future__ import annotations
@@ -49,14 +52,17 @@ def stats_by_district(wh: Warehouse) -> DataFrame:
 
 
 def stats_by_hour(wh: Warehouse) -> DataFrame:
-    """Charge-fact energy per start hour over all its dates, in hour order."""
-    per_hour = wh.fact_times.groupBy("hour_id").agg(F.sum(_exact("energy_kwh")).alias("kwh"))
-    # dim_time has at most 24 rows.
-    joined = per_hour.join(F.broadcast(wh.dim_time), "hour_id")
+    """Charge-fact energy per start hour over all its dates, in hour order.
+
+    Every fact hour is a member of ``dim_time`` (both come from the log, and
+    publishing checks it), and the fact carries the hour itself, so the
+    dimension join would only translate ids back to the same hours while
+    costing a full scan of the log; the report groups on the fact's hour.
+    """
     # At most 24 rows: sorted in one partition, without a range-partitioning pass.
     return (
-        joined.groupBy("hour")
-        .agg(units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("total_kwh"))
+        wh.fact_times.groupBy("hour")
+        .agg(units_to_kwh(F.coalesce(F.sum(_exact("energy_kwh")), zero_units())).alias("total_kwh"))
         .coalesce(1)
         .orderBy("hour")
     )
@@ -69,32 +75,30 @@ def stats_by_hour_type(wh: Warehouse) -> DataFrame:
     0; the report therefore has rows only at hour 0, and none at all when no
     charge started in hour 0.  ``hourly_type_counts`` gives real hours.
     """
-    per_day_type = wh.fact_sessions.groupBy("charger_type_id", "date_id").agg(
+    per_day_type = wh.fact_sessions.groupBy("charger_type", "charge_date").agg(
         F.sum("session_count").alias("sessions")
     )
-    dated = per_day_type.join(wh.dim_date, "date_id").withColumn(
-        "hour", F.hour(F.col("date").cast("timestamp_ntz"))
-    )
+    dated = per_day_type.withColumn("hour", F.hour(F.col("charge_date").cast("timestamp_ntz")))
+    # dim_time has at most 24 rows; joining it keeps only hours some charge started in.
     timed = dated.join(F.broadcast(wh.dim_time.select("hour")), "hour")
-    typed = timed.join(wh.dim_charger_type, "charger_type_id")
     return (
-        typed.groupBy("hour", "charger_type")
+        timed.groupBy("hour", "charger_type")
         .agg(F.sum("sessions").alias("total_sessions"))
         .orderBy("hour", "charger_type")
     )
 
 
 def stats_by_charger_type(wh: Warehouse) -> DataFrame:
-    """Total energy and summary rows per charger type, most energy first."""
-    per_type = wh.fact_sessions.groupBy("charger_type_id").agg(
-        F.sum(_exact("energy_kwh")).alias("kwh"), F.sum("session_count").alias("sessions")
-    )
-    joined = per_type.join(wh.dim_charger_type, "charger_type_id")
+    """Total energy and summary rows per charger type, most energy first.
+
+    The fact carries the type value its id is derived from, so no dimension
+    join (and no scan of the daily table to build the dimension) is needed.
+    """
     return (
-        joined.groupBy("charger_type")
+        wh.fact_sessions.groupBy("charger_type")
         .agg(
-            units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("total_energy"),
-            F.sum("sessions").cast("bigint").alias("total_sessions"),
+            units_to_kwh(F.coalesce(F.sum(_exact("energy_kwh")), zero_units())).alias("total_energy"),
+            F.sum("session_count").cast("bigint").alias("total_sessions"),
         )
         .orderBy(F.desc("total_energy"), F.asc("charger_type"))
     )
@@ -102,11 +106,9 @@ def stats_by_charger_type(wh: Warehouse) -> DataFrame:
 
 def stats_by_district_type(wh: Warehouse) -> DataFrame:
     """Energy per non-NULL district and charger type, largest row first."""
-    per_key = wh.fact_sessions.groupBy("station_id", "charger_type_id").agg(
-        F.sum(_exact("energy_kwh")).alias("kwh")
-    )
+    per_key = wh.fact_sessions.groupBy("station_id", "charger_type").agg(F.sum(_exact("energy_kwh")).alias("kwh"))
     stations = wh.dim_stations.where(F.col("gu").isNotNull()).select("station_id", "gu")
-    joined = per_key.join(stations, "station_id").join(wh.dim_charger_type, "charger_type_id")
+    joined = per_key.join(stations, "station_id")
     return (
         joined.groupBy("gu", "charger_type")
         .agg(units_to_kwh(F.coalesce(F.sum("kwh"), zero_units())).alias("total_kwh"))
