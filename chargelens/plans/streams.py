@@ -7,7 +7,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargelens import schemas, session
 from chargelens.operators import warehouse as wh_ops
@@ -51,12 +50,11 @@ def stream_watermarked_hourly_energy(spark: SparkSession, data_dir: str, latenes
     agg = aggregates.watermarked_hourly_energy(read_stream(spark, data_dir, "charge_logs"), lateness)
     aggregates.run_upserts(agg, f"{base}/changes", f"{base}/checkpoint", output_mode="append")
     cols = ["station_name", "window_start", "window_end", "charges", "energy_kwh"]
-    try:
-        return aggregates.all_versions(spark, f"{base}/changes", cols)
-    except Exception:
+    if not session.path_exists(spark, f"{base}/changes"):
         return spark.createDataFrame(
             [], "station_name string, window_start timestamp_ntz, window_end timestamp_ntz, charges bigint, energy_kwh double"
         )
+    return aggregates.all_versions(spark, f"{base}/changes", cols)
 
 
 DISTRICT_COLUMNS = ["gu", "charge_date", "row_count", "energy_kwh"]
@@ -79,11 +77,9 @@ def stream_late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     base = state_path(spark, data_dir, "streams", "late_log_lines")
     lines = read_stream(spark, data_dir, "raw_lines")
     extracts.route_late_lines(lines, f"{base}/late", f"{base}/on_time", f"{base}/checkpoint")
-    try:
-        late = spark.read.parquet(f"{base}/late").select(*LATE_COLUMNS)
-    except Exception:
+    if not session.path_exists(spark, f"{base}/late"):
         return spark.createDataFrame(
             [], "source_file string, line_no bigint, extract_date date, station_name string, "
                 "start_time timestamp_ntz, lag_days int"
         )
-    return late.select(*[F.col(c) for c in LATE_COLUMNS])
+    return spark.read.parquet(f"{base}/late").select(*LATE_COLUMNS)
