@@ -1,7 +1,8 @@
-"""The two district rules found in the source project.
+"""Two rules for the district (구) of an address.
 
-The warehouse takes the first Hangul word ending in 구 anywhere in the address;
-the exploration notebook takes the address's second whitespace-separated word.
+The pattern rule, used by the warehouse, takes the first Hangul word ending
+in 구 anywhere in the address; the address-word rule, used by the
+exploratory analyses, takes the address's second whitespace-separated word.
 They agree on clean Seoul addresses and differ elsewhere, so both are kept.
 """
 

@@ -1,6 +1,7 @@
-"""Usage analytics in the exploration notebook's semantics.
+"""Exploratory usage analytics.
 
-They read usage of registered stations only, join to the registry without
+They follow the exploratory convention: usage of registered stations only,
+joined to the registry without
 deduplicating it (a name registered twice counts twice), take the district
 as the address's second word, drop NULL group keys and report an all-NULL
 sum as 0.  Wherever a sum is joined to the registry, usage is first summed
@@ -28,7 +29,7 @@ def _sum_exact(c: str):
 
 
 def registry_districts(stations: DataFrame) -> DataFrame:
-    """Every registry row's name and notebook district (repeats kept)."""
+    """Every registry row's name and address-word district (repeats kept)."""
     return stations.where(F.col("station_name").isNotNull()).select(
         "station_name", district_by_token("address").alias("gu")
     )

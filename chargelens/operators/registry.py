@@ -54,7 +54,7 @@ def with_registry_rows(usage: DataFrame, stations: DataFrame, *registry_cols: st
     """Pair each registered usage row with every registry row of its name.
 
     A name registered twice doubles its usage rows, as the exploration
-    notebook's merge does.  Only the requested registry columns are carried.
+    exploratory analyses expect.  Only the requested registry columns are carried.
     """
     reg = stations.where(F.col("station_name").isNotNull()).select("station_name", *registry_cols)
     return usage.join(reg, "station_name", "inner")

@@ -1,4 +1,4 @@
-"""The six service reports, computed from the warehouse tables.
+"""The six standard reports, computed from the warehouse tables.
 
 Each report first aggregates its fact on the keys it needs (map-side partial
 aggregation, so a hot station costs no more than any other), then joins the
@@ -69,7 +69,7 @@ def stats_by_hour(wh: Warehouse) -> DataFrame:
 
 
 def stats_by_hour_type(wh: Warehouse) -> DataFrame:
-    """The service's provisional hour-by-type counts.
+    """Provisional hour-by-type counts.
 
     A daily fact has a date but no time, so the hour taken from it is always
     0; the report therefore has rows only at hour 0, and none at all when no

@@ -1,4 +1,4 @@
-"""Station- and district-level usage measures beyond the service reports."""
+"""Station- and district-level usage measures beyond the standard reports."""
 
 from __future__ import annotations
 

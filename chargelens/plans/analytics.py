@@ -65,7 +65,7 @@ def type_count_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_with_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered daily rows with the notebook district of each registry row."""
+    """Registered daily rows with the address-word district of each registry row."""
     inp = load_inputs(spark, data_dir)
     return analytics.sessions_with_district(inp.daily, inp.stations)
 
@@ -95,12 +95,12 @@ def top_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def district_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry row with the warehouse's district rule."""
+    """Each registry row with the pattern district rule."""
     return cleaning.with_district_by_pattern(read_table(spark, data_dir, "charge_stations"))
 
 
 def district_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry row with the notebook's district rule."""
+    """Each registry row with the address-word district rule."""
     return cleaning.with_district_by_token(read_table(spark, data_dir, "charge_stations"))
 
 

@@ -94,7 +94,7 @@ REPORT_BUILDERS = {
 
 
 def publish_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each service report as a JSON-lines folder with camelCase fields; return all records."""
+    """Write each standard report as a JSON-lines folder with camelCase fields; return all records."""
     # The six tables are built once into a run folder; every report reads them from there.
     scratch = session.run_path(spark, "warehouse")
     wh = wh_ops.Warehouse(**publish_warehouse(spark, warehouse_from_tables(spark, data_dir), scratch))

@@ -1,4 +1,4 @@
-"""Warehouse jobs: build and publish the star schema, and the six service reports."""
+"""Warehouse jobs: build and publish the star schema, and the six standard reports."""
 
 from __future__ import annotations
 

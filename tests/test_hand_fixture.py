@@ -68,7 +68,7 @@ def test_warehouse_sizes(spark, fixture_dir):
     assert [f(spark, fixture_dir).count() for f in sizes] == [5, 2, 3, 5, 5, 6]
 
 
-def test_service_reports(spark, fixture_dir):
+def test_standard_reports(spark, fixture_dir):
     assert rows(warehouse.stats_by_district(spark, fixture_dir)) == [
         ("강남구", 2, 50.0, 25.0), ("", 1, 8.0, 8.0), ("중구", 1, 0.0, 0.0)]
     assert rows(warehouse.stats_by_hour(spark, fixture_dir)) == [(0, 8.0), (9, 12.0), (17, 34.5), (23, 5.0)]
@@ -93,7 +93,7 @@ def test_validation_checks(spark, fixture_dir):
     assert (a.sessions_kwh, a.as_power_kwh, a.diff_power, a.as_energy_kwh, a.diff_energy) == (35.0, 25.0, 10.0, 35.0, 0.0)
 
 
-def test_notebook_analytics(spark, fixture_dir):
+def test_exploratory_analytics(spark, fixture_dir):
     assert rows(analytics.district_station_counts(spark, fixture_dir)) == [("강남구", 3), ("중구", 1), ("한누리대로", 1)]
     avg = {r.gu: r.avg_energy_per_station for r in analytics.district_avg_energy(spark, fixture_dir).collect()}
     assert avg["강남구"] == pytest.approx(50 / 3)

@@ -14,7 +14,7 @@ from chargelens.plans import raw_zone
 
 
 def scan_split(line: str) -> list[str]:
-    """Reference rule: split at commas, except a comma after a '(' that has a later ')'
+    """Plain scanner for the split rule: split at commas, except a comma after a '(' that has a later ')'
     and before the first such ')'."""
     fields, cur, i, n = [], [], 0, len(line)
     while i < n:
