@@ -39,7 +39,7 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def export_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the registry as BOM-prefixed CSV with Korean headers, then read it back."""
-    path = session.table_path(spark, "exports", "registry_csv")
+    path = session.output_path(spark, data_dir, "exports", "registry_csv")
     files.export_csv(read_table(spark, data_dir, "charge_stations"), path, schemas.STATION_HEADERS)
     return read_registry_csv(spark, path)
 
@@ -60,7 +60,7 @@ def export_raw_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is written on its own; a failure is logged and recorded in the
     status table without stopping the others.
     """
-    base = session.table_path(spark, "raw_export")
+    base = session.output_path(spark, data_dir, "raw_export")
     status = []
     out = None
     for table, folder in schemas.RAW_FOLDERS.items():
@@ -98,7 +98,7 @@ def publish_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     # The six tables are built once into a run folder; every report reads them from there.
     scratch = session.run_path(spark, "warehouse")
     wh = wh_ops.Warehouse(**publish_warehouse(spark, warehouse_from_tables(spark, data_dir), scratch))
-    base = session.table_path(spark, "reports_json")
+    base = session.output_path(spark, data_dir, "reports_json")
     out = None
     for report, build in REPORT_BUILDERS.items():
         fields = schemas.REPORT_FIELDS[report]
@@ -116,8 +116,8 @@ def ingest_usage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode uploaded workbooks into daily summaries and export them as BOM-prefixed CSV."""
     uploads = read_table(spark, data_dir, "workbooks")
     rows = workbooks.daily_rows_from_cells(workbooks.workbook_cells(uploads))
-    staged = session.table_path(spark, "uploads", "daily_from_workbooks")
+    staged = session.output_path(spark, data_dir, "uploads", "daily_from_workbooks")
     replace_table(rows, staged)
     typed = read_published(spark, staged)
-    files.export_csv(typed.drop("source_path"), session.table_path(spark, "uploads", "daily_from_workbooks_csv"))
+    files.export_csv(typed.drop("source_path"), session.output_path(spark, data_dir, "uploads", "daily_from_workbooks_csv"))
     return typed

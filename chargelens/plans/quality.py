@@ -111,12 +111,12 @@ def log_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(flagged, staged)
     written = read_published(spark, staged)
     bad = written.where(F.size("reasons") > 0)
-    replace_table(bad, session.table_path(spark, "quality", "log_quarantine"))
+    replace_table(bad, session.output_path(spark, data_dir, "quality", "log_quarantine"))
     replace_table(
-        written.where(F.size("reasons") == 0).drop("reasons"), session.table_path(spark, "quality", "clean_logs")
+        written.where(F.size("reasons") == 0).drop("reasons"), session.output_path(spark, data_dir, "quality", "clean_logs")
     )
     session.remove_run_path(spark, staged)
-    return read_published(spark, session.table_path(spark, "quality", "log_quarantine"))
+    return read_published(spark, session.output_path(spark, data_dir, "quality", "log_quarantine"))
 
 
 AUDIT_CHECKS = [
@@ -140,7 +140,7 @@ def usage_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = None
     for name, df in findings.items():
-        path = session.table_path(spark, "audit", name)
+        path = session.output_path(spark, data_dir, "audit", name)
         replace_table(df, path)
         row = read_published(spark, path).agg(F.count(F.lit(1)).alias("finding_count")).select(
             F.lit(name).alias("check_name"), "finding_count"
@@ -150,7 +150,7 @@ def usage_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         {"registered_log_rows": inp.logs, "registered_daily_rows": inp.daily}, inp.stations
     ).select(F.col("table_name").alias("check_name"), F.col("row_count").alias("finding_count"))
     summary = counts.unionByName(registered)
-    path = session.table_path(spark, "audit", "summary")
+    path = session.output_path(spark, data_dir, "audit", "summary")
     replace_table(summary.coalesce(1), path)
     return read_published(spark, path)
 

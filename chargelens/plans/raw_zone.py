@@ -7,8 +7,6 @@ from the input location, so different sources never share progress.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +19,8 @@ from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import read_raw_lines
 
 
-def _source_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
 def state_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    return session.table_path(spark, "state", _source_key(data_dir), *parts)
+    return session.output_path(spark, data_dir, "state", *parts)
 
 
 def parse_station_lines(spark: SparkSession, data_dir: str, extract_date: str | None = None) -> DataFrame:
@@ -87,7 +81,7 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
         st, dl, lg.drop("line_id"),
         fact_times=wh_ops.fact_times(lg, st, dl, row_id=F.col("line_id")).drop("line_id"),
     )
-    base = session.table_path(spark, "warehouse_from_raw", _source_key(data_dir))
+    base = session.output_path(spark, data_dir, "warehouse_from_raw")
     written = publish_warehouse(spark, wh, base)
     _check_fact_ids(written)
     session.remove_run_path(spark, staging)

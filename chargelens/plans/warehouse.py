@@ -20,8 +20,8 @@ def warehouse_from_tables(spark: SparkSession, data_dir: str) -> wh_ops.Warehous
     return wh_ops.build_warehouse(inp.stations, inp.daily, inp.logs)
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame, partition_by=None) -> DataFrame:
-    path = session.table_path(spark, "warehouse", name)
+def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
+    path = session.output_path(spark, data_dir, "warehouse", name)
     replace_table(df, path, partition_by)
     return read_published(spark, path)
 
@@ -52,13 +52,13 @@ def load_warehouse(spark: SparkSession, target: str) -> wh_ops.Warehouse:
 def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the station dimension (one row per name, district, stable id)."""
     inp = load_inputs(spark, data_dir)
-    return _publish(spark, "dim_stations", wh_ops.dim_stations(inp.stations)).select(*wh_ops.STATION_DIM_COLUMNS)
+    return _publish(spark, data_dir, "dim_stations", wh_ops.dim_stations(inp.stations)).select(*wh_ops.STATION_DIM_COLUMNS)
 
 
 def dim_charger_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the charger-type dimension."""
     inp = load_inputs(spark, data_dir)
-    return _publish(spark, "dim_charger_type", wh_ops.dim_charger_type(inp.daily)).select(
+    return _publish(spark, data_dir, "dim_charger_type", wh_ops.dim_charger_type(inp.daily)).select(
         "charger_type", "charger_type_id"
     )
 
@@ -66,27 +66,27 @@ def dim_charger_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the date dimension (dates of the daily summaries only)."""
     inp = load_inputs(spark, data_dir)
-    return _publish(spark, "dim_date", wh_ops.dim_date(inp.daily)).select("date", "date_id")
+    return _publish(spark, data_dir, "dim_date", wh_ops.dim_date(inp.daily)).select("date", "date_id")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hour dimension (observed start hours)."""
     inp = load_inputs(spark, data_dir)
-    return _publish(spark, "dim_time", wh_ops.dim_time(inp.logs)).select("hour", "hour_id")
+    return _publish(spark, data_dir, "dim_time", wh_ops.dim_time(inp.logs)).select("hour", "hour_id")
 
 
 def fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily fact with its dimension ids; return its natural-key view."""
     inp = load_inputs(spark, data_dir)
     fact = wh_ops.fact_sessions(inp.daily, inp.stations)
-    return _publish(spark, "fact_sessions", fact).select(*FACT_SESSION_COLUMNS)
+    return _publish(spark, data_dir, "fact_sessions", fact).select(*FACT_SESSION_COLUMNS)
 
 
 def fact_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the charge fact with its dimension ids; return its natural-key view."""
     inp = load_inputs(spark, data_dir)
     fact = wh_ops.fact_times(inp.logs, inp.stations, inp.daily)
-    return _publish(spark, "fact_times", fact).select(*FACT_TIME_COLUMNS)
+    return _publish(spark, data_dir, "fact_times", fact).select(*FACT_TIME_COLUMNS)
 
 
 def stats_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,18 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def source_key(data_dir: str) -> str:
+    """A short stable key for an input location, so outputs of different inputs never collide."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def output_path(spark: SparkSession, data_dir: str, area: str, *parts: str) -> str:
+    """Path of a table published from the input at ``data_dir``: ``<shared>/<area>/<key>/<parts>``."""
+    return table_path(spark, area, source_key(data_dir), *parts)
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the shared folder for one run's scratch output."""
     return "/".join([shared_dir(spark), "runs", uuid.uuid4().hex, *parts])

@@ -31,7 +31,7 @@ def test_export_registry_csv_round_trip(spark, odd_dir):
     src = read_table(spark, odd_dir, "charge_stations")
     assert got.columns == schemas.STATION_COLUMNS
     assert _bag(got) == _blank_to_null(src.collect())
-    path = file_jobs.session.table_path(spark, "exports", "registry_csv")
+    path = file_jobs.session.output_path(spark, odd_dir, "exports", "registry_csv")
     parts = sorted(glob.glob(os.path.join(path, "part-*.csv")))
     assert parts
     for part in parts:

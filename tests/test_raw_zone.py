@@ -91,7 +91,7 @@ def test_parse_log_lines_timestamps(spark, data_dir):
 
 def test_build_warehouse_from_raw_is_repeatable(spark, odd_dir):
     first = {r.table_name: r.row_count for r in raw_zone.build_warehouse_from_raw(spark, odd_dir).collect()}
-    base = raw_zone.session.table_path(spark, "warehouse_from_raw", raw_zone._source_key(odd_dir))
+    base = raw_zone.session.output_path(spark, odd_dir, "warehouse_from_raw")
     snap1 = {t: sorted(map(tuple, spark.read.parquet(f"{base}/{t}").collect()), key=repr) for t in first}
     second = {r.table_name: r.row_count for r in raw_zone.build_warehouse_from_raw(spark, odd_dir).collect()}
     snap2 = {t: sorted(map(tuple, spark.read.parquet(f"{base}/{t}").collect()), key=repr) for t in first}
