@@ -51,3 +51,26 @@ def test_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     df = job(name)(spark, data_dir)
     compare_with_sql(df, data_dir, reference_sql(name), ordered=name in ORDERED, abs_tol=TOLERANCE.get(name, 1e-6))
+
+
+SHUFFLE_JOIN_JOBS = ["fact_sessions", "stats_by_district", "stats_by_district_type", "district_energy",
+                     "district_type_energy", "hourly_type_counts", "registered_row_counts", "unregistered_in_logs",
+                     "reconcile_daily_energy", "station_energy_map", "sessions_with_district"]
+
+
+@pytest.mark.parametrize("name", SHUFFLE_JOIN_JOBS)
+def test_matches_reference_sql_without_broadcast(spark, odd_dir, name):
+    """The same results when no join side is broadcast automatically, as with large registries."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = job(name)(spark, odd_dir)
+        compare_with_sql(df, odd_dir, reference_sql(name), ordered=name in ORDERED)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
