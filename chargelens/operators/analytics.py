@@ -44,8 +44,11 @@ def district_station_counts(stations: DataFrame) -> DataFrame:
 
 
 def _station_totals(daily: DataFrame, stations: DataFrame, *keys: str) -> DataFrame:
-    """Exact energy per registered station (and extra keys); NULL when all readings are NULL."""
-    return keep_registered(daily, stations).groupBy("station_name", *keys).agg(_sum_exact("energy_kwh").alias("kwh"))
+    """Exact energy per registered station (and extra keys); NULL when all readings are NULL.
+
+    Summed before the registry check, so the semi join sees one row per group.
+    """
+    return keep_registered(daily.groupBy("station_name", *keys).agg(_sum_exact("energy_kwh").alias("kwh")), stations)
 
 
 def district_energy(stations: DataFrame, daily: DataFrame) -> DataFrame:
@@ -77,9 +80,10 @@ def observed_hours(logs: DataFrame, stations: DataFrame) -> DataFrame:
 
     At most 25 rows, so the final sort runs in one partition.
     """
+    per_station = logs.select("station_name", F.hour("start_time").alias("hour")).distinct()
     return (
-        keep_registered(logs, stations)
-        .select(F.hour("start_time").alias("hour"))
+        keep_registered(per_station, stations)
+        .select("hour")
         .distinct()
         .coalesce(1)
         .orderBy(F.asc_nulls_first("hour"))
@@ -88,10 +92,13 @@ def observed_hours(logs: DataFrame, stations: DataFrame) -> DataFrame:
 
 def hourly_energy(logs: DataFrame, stations: DataFrame) -> DataFrame:
     """Registered logged energy per start hour over all dates (at most 24 rows, sorted in one partition)."""
-    started = keep_registered(logs, stations).where(F.col("start_time").isNotNull())
+    per_station_hour = logs.where(F.col("start_time").isNotNull()).groupBy(
+        "station_name", F.hour("start_time").alias("hour")
+    ).agg(_sum_exact("energy_kwh").alias("kwh"))
     return (
-        started.groupBy(F.hour("start_time").alias("hour"))
-        .agg(units_to_kwh(F.coalesce(_sum_exact("energy_kwh"), _zero())).alias("energy_kwh"))
+        keep_registered(per_station_hour, stations)
+        .groupBy("hour")
+        .agg(units_to_kwh(F.coalesce(F.sum("kwh"), _zero())).alias("energy_kwh"))
         .coalesce(1)
         .orderBy("hour")
     )
@@ -99,7 +106,7 @@ def hourly_energy(logs: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_charger_types(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct (station, charger type) pairs of registered daily rows; a NULL type is a pair."""
-    return keep_registered(daily, stations).select("station_name", "charger_type").distinct()
+    return keep_registered(daily.select("station_name", "charger_type").distinct(), stations)
 
 
 def hourly_type_counts(logs: DataFrame, daily: DataFrame, stations: DataFrame) -> DataFrame:
@@ -108,11 +115,11 @@ def hourly_type_counts(logs: DataFrame, daily: DataFrame, stations: DataFrame) -
     Charges are counted per (station, hour) before joining the station's
     types, so the many-to-many join carries at most 24 rows per station.
     """
-    per_station_hour = (
-        keep_registered(logs, stations)
-        .where(F.col("start_time").isNotNull())
+    per_station_hour = keep_registered(
+        logs.where(F.col("start_time").isNotNull())
         .groupBy("station_name", F.hour("start_time").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n")),
+        stations,
     )
     types = station_charger_types(daily, stations).where(F.col("charger_type").isNotNull())
     return (
@@ -136,10 +143,9 @@ def _share(df: DataFrame, measure: str) -> DataFrame:
 def type_energy_share(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Energy per charger type and its percentage of the total, largest first."""
     per_type = (
-        keep_registered(daily, stations)
-        .where(F.col("charger_type").isNotNull())
+        _station_totals(daily.where(F.col("charger_type").isNotNull()), stations, "charger_type")
         .groupBy("charger_type")
-        .agg(F.coalesce(_sum_exact("energy_kwh"), _zero()).alias("kwh"))
+        .agg(F.coalesce(F.sum("kwh"), _zero()).alias("kwh"))
     )
     out = _share(per_type, "kwh").select(
         "charger_type", units_to_kwh("kwh").alias("energy_kwh"), "ratio"
@@ -149,11 +155,13 @@ def type_energy_share(daily: DataFrame, stations: DataFrame) -> DataFrame:
 
 def type_count_share(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Non-NULL readings per charger type and their percentage, largest first."""
+    per_station_type = daily.where(F.col("charger_type").isNotNull()).groupBy("station_name", "charger_type").agg(
+        F.count("energy_kwh").alias("n")
+    )
     per_type = (
-        keep_registered(daily, stations)
-        .where(F.col("charger_type").isNotNull())
+        keep_registered(per_station_type, stations)
         .groupBy("charger_type")
-        .agg(F.count("energy_kwh").alias("count"))
+        .agg(F.sum("n").cast("bigint").alias("count"))
     )
     return _share(per_type, "count").select("charger_type", "count", "ratio").orderBy(
         F.desc("count"), F.asc("charger_type")

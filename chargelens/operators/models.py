@@ -14,10 +14,11 @@ HORIZON_DAYS = 7
 
 def district_daily_energy(daily: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Registered daily energy per (gu, charge_date); NULL gu dropped, '' kept."""
-    per_station_day = (
-        keep_registered(daily.where(F.col("charge_date").isNotNull()), dim_stations)
-        .groupBy("station_name", "charge_date")
-        .agg(sum_kwh("energy_kwh").alias("kwh"))
+    per_station_day = keep_registered(
+        daily.where(F.col("charge_date").isNotNull()).groupBy("station_name", "charge_date").agg(
+            sum_kwh("energy_kwh").alias("kwh")
+        ),
+        dim_stations,
     )
     gu = dim_stations.where(F.col("gu").isNotNull()).select("station_name", "gu")
     return (

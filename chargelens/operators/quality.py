@@ -75,9 +75,10 @@ def registered_row_counts(tables: dict[str, DataFrame], stations: DataFrame) ->
     """Rows of each usage table whose name is registered (each row once)."""
     out = None
     for name, df in tables.items():
-        row = keep_registered(df, stations).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
+        per_station = df.groupBy("station_name").agg(F.count(F.lit(1)).alias("n"))
+        row = keep_registered(per_station, stations).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count")
+        ).select(F.lit(name).alias("table_name"), "row_count")
         out = row if out is None else out.unionByName(row)
     return out
 

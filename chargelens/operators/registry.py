@@ -3,11 +3,13 @@
 Station names are free text and the only link between the tables.  Matching
 is exact (case, spaces and Unicode form count) and a NULL name never matches.
 
-Joins against the registry are left to the planner: the distinct name list is
+Joins against the registry are left to the planner: the name list is
 broadcast only when Spark's size estimate, or adaptive execution's measured
 shuffle size, is under the broadcast threshold; otherwise the join shuffles
 and adaptive execution splits the partition of a hot station (one station
-holds a tenth of the log) into several tasks.
+holds a tenth of the log) into several tasks.  Jobs that aggregate apply the
+registry check to per-station aggregates rather than to raw rows, so a
+shuffled join carries one row per station and group, not every reading.
 """
 
 from __future__ import annotations

@@ -147,12 +147,12 @@ def station_energy_rank_in_district(fact_sessions: DataFrame, dim_stations: Data
 
 def weekday_hour_profile(logs: DataFrame, stations: DataFrame) -> DataFrame:
     """Registered charges and energy by weekday (1 Monday to 7 Sunday) and start hour."""
-    started = keep_registered(logs, stations).where(F.col("start_time").isNotNull())
-    return started.groupBy(
-        (F.weekday("start_time") + 1).cast("int").alias("weekday"), F.hour("start_time").alias("hour")
-    ).agg(
-        F.count(F.lit(1)).alias("charges"),
-        units_to_kwh(F.coalesce(sum_kwh("energy_kwh"), _zero())).alias("energy_kwh"),
+    per_station = logs.where(F.col("start_time").isNotNull()).groupBy(
+        "station_name", (F.weekday("start_time") + 1).cast("int").alias("weekday"), F.hour("start_time").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"), sum_kwh("energy_kwh").alias("kwh"))
+    return keep_registered(per_station, stations).groupBy("weekday", "hour").agg(
+        F.sum("n").cast("bigint").alias("charges"),
+        units_to_kwh(F.coalesce(F.sum("kwh"), _zero())).alias("energy_kwh"),
     )
 
 

@@ -78,9 +78,14 @@ def fact_sessions(daily: DataFrame, stations: DataFrame) -> DataFrame:
         & F.col("charger_type").isNotNull()
         & F.col("charge_date").isNotNull()
     )
-    grouped = keep_registered(usable, stations).groupBy("station_name", "charger_type", "charge_date").agg(
-        units_to_kwh(sum_kwh("energy_kwh")).alias("energy_kwh"),
-        F.count(F.lit(1)).alias("session_count"),
+    # Aggregate first, then keep registered groups: the join sees one row per
+    # (station, type, date) instead of every reading, whatever its strategy.
+    grouped = keep_registered(
+        usable.groupBy("station_name", "charger_type", "charge_date").agg(
+            units_to_kwh(sum_kwh("energy_kwh")).alias("energy_kwh"),
+            F.count(F.lit(1)).alias("session_count"),
+        ),
+        stations,
     )
     station_id = stable_id("station_name")
     type_id = stable_id("charger_type")
