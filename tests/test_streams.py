@@ -70,3 +70,30 @@ def test_watermark_drops_rows_after_their_window_closed(spark, tmp_path):
     got = {r.window_start: (r.charges, r.energy_kwh) for r in rows}
     assert len(rows) == len(got), "each window is emitted once"
     assert got == {t(2024, 1, 1, 10, 0): (1, 1.0), t(2024, 1, 1, 13, 0): (1, 2.0)}
+
+
+def test_hourly_stream_restart_with_new_files_neither_loses_nor_double_counts(spark, tmp_path):
+    folder = tmp_path / "charge_logs.parquet"
+    os.makedirs(folder)
+    t = datetime.datetime
+
+    def arrive(i, rows):
+        pdf = pd.DataFrame(rows, columns=["station_name", "start_time", "end_time", "energy_kwh"])
+        path = folder / f"part-{i:03d}.parquet"
+        pdf.to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    # Made-up charges; the second file holds a row days late for an earlier window and a repeat.
+    arrive(0, [("S", t(2024, 1, 1, 10, 5), t(2024, 1, 1, 10, 50), 1.0), ("S", t(2024, 1, 1, 11, 0), None, None)])
+    first = {(r.station_name, r.window_start): (r.charges, r.energy_kwh)
+             for r in streams.stream_hourly_station_energy(spark, str(tmp_path)).collect()}
+    assert first == {("S", t(2024, 1, 1, 10)): (1, 1.0), ("S", t(2024, 1, 1, 11)): (1, 0.0)}
+    arrive(1, [("S", t(2024, 1, 5, 9), t(2024, 1, 5, 9, 30), 2.0), ("S", t(2024, 1, 1, 10, 40), t(2024, 1, 1, 11), 4.0),
+               ("S", t(2024, 1, 1, 10, 5), t(2024, 1, 1, 10, 50), 1.0), (None, t(2024, 1, 1, 10), None, 9.0)])
+    got = {(r.station_name, r.window_start): (r.charges, r.energy_kwh)
+           for r in streams.stream_hourly_station_energy(spark, str(tmp_path)).collect()}
+    assert got == {("S", t(2024, 1, 1, 10)): (3, 6.0), ("S", t(2024, 1, 1, 11)): (1, 0.0),
+                   ("S", t(2024, 1, 5, 9)): (1, 2.0)}
+    again = {(r.station_name, r.window_start): (r.charges, r.energy_kwh)
+             for r in streams.stream_hourly_station_energy(spark, str(tmp_path)).collect()}
+    assert again == got
