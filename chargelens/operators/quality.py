@@ -210,13 +210,18 @@ def flag_log_rows(logs: DataFrame, stations: DataFrame, daily: DataFrame) -> Dat
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def describe_numeric(spark, columns: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+def describe_numeric(spark, columns: dict[str, tuple[DataFrame, list[str]]], exact: bool = True) -> DataFrame:
     """count, mean, sample deviation, extremes and interpolated quartiles per numeric column.
 
     Moments come from one aggregation per table; the quartiles come from
     ``quantiles.exact_ranks`` (distributed selection), so no column is ever
-    held whole in one task.  Columns without values get NULL statistics.
+    held whole in one task.  With ``exact=False`` the quartiles come from
+    bounded ``percentile_approx`` sketches in the same single pass instead
+    (values from the data, rank error at most 1/10000 of the count, no
+    interpolation).  Columns without values get NULL statistics.
     """
+    if not exact:
+        return _describe_numeric_sketch(columns)
     from chargelens.operators import quantiles
 
     moments = None
@@ -254,3 +259,23 @@ def describe_numeric(spark, columns: dict[str, tuple[DataFrame, list[str]]]) ->
               "p25 double, p50 double, p75 double, max double")
     # One row per numeric column: a handful of rows built from the aggregates above.
     return spark.createDataFrame(rows, schema)
+
+
+def _describe_numeric_sketch(columns: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    out = None
+    for table, (df, cols) in columns.items():
+        aggs = []
+        for c in cols:
+            x = F.col(c).cast("double")
+            x = F.when(~F.isnan(x), x)
+            aggs.append(F.struct(
+                F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
+                F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+                F.percentile_approx(x, list(QUARTILES), 10000).alias("q"), F.max(x).alias("max"),
+            ).alias(c))
+        stacked = df.agg(*aggs).select(F.explode(F.array(*[F.col(c) for c in cols])).alias("s")).select(
+            F.lit(table).alias("table_name"), "s.column_name", "s.count", "s.mean", "s.std", "s.min",
+            F.col("s.q")[0].alias("p25"), F.col("s.q")[1].alias("p50"), F.col("s.q")[2].alias("p75"), "s.max",
+        )
+        out = stacked if out is None else out.unionByName(stacked)
+    return out

@@ -26,9 +26,12 @@ def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, parti
     return read_published(spark, path)
 
 
-def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str) -> dict[str, DataFrame]:
+def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str,
+                      partition_facts_by_date: bool = False) -> dict[str, DataFrame]:
     """Fully replace the six tables under ``target``, dimensions first, then check their ids.
 
+    With ``partition_facts_by_date`` the two facts are laid out in
+    ``date_id=`` folders, so readers filtering on dates skip whole folders.
     Returns the written tables.  Dimension ids must be unique; a failure
     raises after the writes, leaving the previous run's facts replaced, so
     callers publish to a fresh ``target`` when they need all-or-nothing.
@@ -36,7 +39,8 @@ def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str) ->
     written = {}
     for name, df in wh.tables().items():
         path = f"{target.rstrip('/')}/{name}"
-        replace_table(df, path)
+        partitioned = partition_facts_by_date and name.startswith("fact_")
+        replace_table(df, path, ["date_id"] if partitioned else None)
         written[name] = read_published(spark, path)
     unique = check_unique_ids(written)
     if not all(unique.values()):
