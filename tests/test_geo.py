@@ -70,9 +70,14 @@ def test_location_clusters_cover_located_stations(spark, data_dir):
     names = {n for n, _ in located(spark, data_dir)}
     assert {r.station_name for r in out} == names
     assert {r.cluster for r in out} <= set(range(4))
+    centres = {}
+    for r in out:
+        centres[r.cluster] = (r.centre_latitude, r.centre_longitude)
     for r in out:
         # each station is at least as close to its own centre as to any other centre
-        assert r.distance_to_centre_km >= 0
+        own = hav((r.latitude, r.longitude), centres[r.cluster])
+        assert math.isclose(r.distance_to_centre_km, own, rel_tol=1e-9, abs_tol=1e-9)
+        assert all(own <= hav((r.latitude, r.longitude), c) + 1e-6 for c in centres.values())
 
 
 def test_colocated_groups_crowd_chain_and_edge_cases(spark):

@@ -74,3 +74,11 @@ def test_matches_reference_sql_without_broadcast(spark, odd_dir, name):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_fact_times_rows_and_unique_ids(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    df = warehouse.fact_times(spark, data_dir)
+    compare_with_sql(df.drop("time_log_id"), data_dir, reference_sql("fact_times_rows"))
+    assert df.select("time_log_id").distinct().count() == df.count()
