@@ -213,3 +213,53 @@ def test_extract_lateness_profile_brute_force(spark, request, which):
     assert got == counts
     for r in raw_zone.extract_lateness_profile(spark, d).collect():
         assert 0 < r.share <= r.cumulative_share <= 1.0 + 1e-12
+
+
+def _py_date(text):
+    if text is None or text == "\\N" or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+        return None
+    try:
+        return datetime.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def _py_timestamp(text):
+    if text is None or text == "\\N" or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?", text):
+        return None
+    try:
+        return datetime.datetime.strptime(text[:19], "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_build_warehouse_from_raw_sizes_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    raw = pd.read_parquet(f"{d}/raw_lines.parquet")
+    raw = raw[raw.value != ""]
+    folder = raw.source_file.str.extract(r"^raw/([^/]+)/extract_date=([\d-]+)/")
+    raw = raw.assign(folder=folder[0], extract=folder[1])
+    latest = raw[raw.folder == "ev_charging_stations"].extract.max()
+
+    def field(parts, i):
+        v = parts[i] if i < len(parts) else None
+        return None if v == "\\N" else v
+
+    names = {field(scan_split(v), 0) for v in raw[(raw.folder == "ev_charging_stations") & (raw.extract == latest)].value}
+    registered = {n for n in names if n is not None}
+    daily = [(_py_date(field(p, 0)), field(p, 1), field(p, 2))
+             for p in map(scan_split, raw[raw.folder == "ev_charging_sessions"].value)]
+    logs = [(field(p, 0), _py_timestamp(p[1] if len(p) > 1 else None))
+            for p in map(scan_split, raw[raw.folder == "ev_charging_times"].value)]
+    dates = {dt for dt, _, _ in daily if dt is not None}
+    expected = {
+        "dim_stations": len(names),
+        "dim_charger_type": len({t for _, _, t in daily}),
+        "dim_date": len({dt for dt, _, _ in daily}),
+        "dim_time": len({s.hour for _, s in logs if s is not None}),
+        "fact_sessions": len({(n, t, dt) for dt, n, t in daily if n in registered and t is not None and dt is not None}),
+        "fact_times": sum(1 for n, s in logs if n in registered and s is not None and s.date() in dates),
+    }
+    got = {r.table_name: r.row_count for r in raw_zone.build_warehouse_from_raw(spark, d).collect()}
+    assert got == expected
