@@ -191,18 +191,36 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | Non
     df.coalesce(writers).write.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
 
 
+def _column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None):
+    """(min, max) of a numeric column, computed by the database in a one-row query."""
+    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, query, properties=dict(properties or {})).first()
+    return row["lo"], row["hi"]
+
+
 def import_jdbc_tables(spark: SparkSession, url: str, tables: list[str], base: str,
-                       properties: dict | None = None) -> DataFrame:
+                       properties: dict | None = None, split_columns: dict[str, str] | None = None,
+                       num_partitions: int = 64) -> DataFrame:
     """Copy each whole table to ``base/NAME`` as raw extract text; report success per table.
 
-    A missing or failing table is reported with ``ok`` false and the
-    remaining tables still run.  The report is a handful of rows, one per
-    requested table.
+    Tables named in ``split_columns`` are read in ``num_partitions`` parallel
+    range queries over that numeric column (bounds from one MIN/MAX query;
+    rows outside them still land in the first or last range, so nothing is
+    lost).  Other tables are read in one query.  A missing or failing table
+    is reported with ``ok`` false and the remaining tables still run.  The
+    report is a handful of rows, one per requested table.
     """
     results = []
     for name in tables:
         try:
-            export_raw_text(read_jdbc_table(spark, url, name, properties), f"{base.rstrip('/')}/{name}")
+            column = (split_columns or {}).get(name)
+            if column:
+                lo, hi = _column_bounds(spark, url, name, column, properties)
+                df = (read_jdbc_table(spark, url, name, properties, column, int(lo), int(hi), num_partitions)
+                      if lo is not None else read_jdbc_table(spark, url, name, properties))
+            else:
+                df = read_jdbc_table(spark, url, name, properties)
+            export_raw_text(df, f"{base.rstrip('/')}/{name}")
             results.append((name, True))
         except Exception as exc:
             log.warning("copy of table %s failed: %s", name, exc)
