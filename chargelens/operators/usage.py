@@ -61,10 +61,11 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
     covers.  Piece starts (+1) and ends (-1) are counted per instant, and a
     running sum ordered by time, ends before starts at the same instant,
     gives the concurrency; its maximum per station-day is the peak.  Events
-    are pre-counted per instant, so repeated charges cost one row, and the
-    charges started that day ride along in the same aggregation.  Events
-    are shuffled once, by station and day; the counting, the running sum
-    and the maximum all reuse that partitioning.
+    are counted per instant first, combining map-side before any shuffle,
+    and the charges started that day ride along in that aggregation.  After
+    it a station-day holds at most two rows per distinct instant (with
+    whole-second times, at most 172,800), so the window's partitions stay
+    bounded however many charges one station or day receives.
     """
     valid = keep_registered(logs, stations).where(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time"))
@@ -90,7 +91,7 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
             F.struct(F.col("s").alias("t"), F.lit(1).alias("delta"), F.col("started")),
             F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta"), F.lit(0).alias("started")),
         )).alias("ev")
-    ).repartition("station_name", "charge_date").groupBy("station_name", "charge_date", "ev.t", "ev.delta").agg(
+    ).groupBy("station_name", "charge_date", "ev.t", "ev.delta").agg(
         F.count(F.lit(1)).alias("n"), F.sum("ev.started").alias("started")
     )
     w = (
