@@ -37,11 +37,12 @@ def _non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
-def parse_station_lines(lines: DataFrame) -> DataFrame:
+def parse_station_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Registry extract lines to typed station rows, keeping commas inside parentheses.
 
     Missing fields are NULL, extra ones ignored, ``\\N`` is NULL; numbers are
     decimal text (counts truncate toward zero) and anything else is NULL.
+    Columns named in ``keep`` are carried through unchanged.
     """
     parts = split_outside_parens("value")
     p = _non_empty(lines).withColumn("__f", parts)
@@ -49,6 +50,7 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
     return p.select(
         "source_file",
         "line_no",
+        *keep,
         null_marker(field(f, 0)).alias("station_name"),
         null_marker(field(f, 1)).alias("address"),
         parse_decimal(field(f, 2)).alias("latitude"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens import schemas
@@ -67,6 +67,15 @@ def dedupe_snapshot(parsed: DataFrame) -> DataFrame:
     return kept.select(*[F.col("row." + c).alias(c) for c in schemas.STATION_COLUMNS])
 
 
+def dedupe_snapshot_by_date(parsed: DataFrame) -> DataFrame:
+    """Like ``dedupe_snapshot`` for many snapshots at once: one row per (extract_date, name)."""
+    named = parsed.where(F.col("station_name").isNotNull())
+    kept = named.groupBy("extract_date", "station_name").agg(
+        F.min(F.struct(*[F.col(c) for c in schemas.STATION_COLUMNS])).alias("row")
+    )
+    return kept.select("extract_date", *[F.col("row." + c).alias(c) for c in schemas.STATION_COLUMNS])
+
+
 REGISTRY_STATE_COLUMNS = schemas.STATION_COLUMNS + ["first_extract", "last_extract", "active"]
 
 
@@ -95,3 +104,53 @@ def merge_snapshot(state: DataFrame | None, snapshot: DataFrame, extract_date) -
         F.when(in_snap, d).otherwise(F.col("last_extract")).alias("last_extract"),
         in_snap.alias("active"),
     )
+
+
+def registry_change_log(snapshots: DataFrame) -> DataFrame:
+    """Station changes between consecutive registry snapshots.
+
+    ``snapshots`` holds deduplicated station rows with their ``extract_date``.
+    For each snapshot after a station's appearance or disappearance one row
+    is produced: ``added`` (present now, absent from the previous snapshot),
+    ``removed`` (present in the previous snapshot, absent now) or
+    ``updated`` (present in both with different values, ``changed_columns``
+    listing them in column order).  The first snapshot reports every station
+    as added.  A window per station orders its appearances; the list of
+    snapshot dates with their neighbours is one row per snapshot and is
+    broadcast.
+    """
+    dates = snapshots.select("extract_date").distinct()
+    w_dates = Window.orderBy("extract_date")
+    neighbours = dates.select(
+        "extract_date",
+        F.lag("extract_date").over(w_dates).alias("prev_snapshot"),
+        F.lead("extract_date").over(w_dates).alias("next_snapshot"),
+    )
+    value_cols = [c for c in schemas.STATION_COLUMNS if c != "station_name"]
+    w = Window.partitionBy("station_name").orderBy("extract_date")
+    seen = snapshots.select(
+        "station_name", "extract_date", *value_cols,
+        F.lag("extract_date").over(w).alias("prev_seen"),
+        F.lead("extract_date").over(w).alias("next_seen"),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in value_cols],
+    ).join(F.broadcast(neighbours), "extract_date")
+    changed = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in value_cols]),
+        lambda x: x.isNotNull(),
+    )
+    consecutive = F.col("prev_seen").isNotNull() & (F.col("prev_seen") == F.col("prev_snapshot"))
+    added = seen.where(~consecutive).select(
+        "station_name", "extract_date", F.lit("added").alias("change"),
+        F.array().cast("array<string>").alias("changed_columns"),
+    )
+    updated = seen.where(consecutive).withColumn("changed_columns", changed).where(
+        F.size("changed_columns") > 0
+    ).select("station_name", "extract_date", F.lit("updated").alias("change"), "changed_columns")
+    removed = seen.where(
+        F.col("next_snapshot").isNotNull()
+        & (F.col("next_seen").isNull() | (F.col("next_seen") != F.col("next_snapshot")))
+    ).select(
+        "station_name", F.col("next_snapshot").alias("extract_date"), F.lit("removed").alias("change"),
+        F.array().cast("array<string>").alias("changed_columns"),
+    )
+    return added.unionByName(updated).unionByName(removed)

@@ -230,3 +230,10 @@ def extract_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from chargelens.operators import arrivals
 
     return arrivals.extract_lateness_profile(read_raw_lines(spark, data_dir))
+
+
+def registry_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations added, removed or updated (with the changed fields) between registry snapshots."""
+    lines = cleaning.raw_folder_lines(read_raw_lines(spark, data_dir), "charge_stations")
+    parsed = cleaning.parse_station_lines(lines, keep=("extract_date",))
+    return extracts.registry_change_log(extracts.dedupe_snapshot_by_date(parsed))

@@ -263,3 +263,35 @@ def test_build_warehouse_from_raw_sizes_brute_force(spark, request, which):
     }
     got = {r.table_name: r.row_count for r in raw_zone.build_warehouse_from_raw(spark, d).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_registry_change_log_against_snapshot_diff(spark, request, which):
+    from chargelens.operators import cleaning, extracts
+
+    d = request.getfixturevalue(which)
+    lines = cleaning.raw_folder_lines(raw_zone.read_raw_lines(spark, d), "charge_stations")
+    dates = sorted({r.extract_date for r in lines.select("extract_date").distinct().collect()})
+    snaps = []
+    for day in dates:
+        snap = extracts.dedupe_snapshot(cleaning.parse_station_lines(lines.where(F.col("extract_date") == F.lit(day))))
+        snaps.append((day, {r.station_name: tuple(r) for r in snap.collect()}))
+    cols = ["address", "latitude", "longitude", "capacity_kw", "total_chargers", "slow_chargers", "fast_chargers",
+            "outlet_chargers"]
+    expected = set()
+    prev = {}
+    for day, rows in snaps:
+        for name, vals in rows.items():
+            if name not in prev:
+                expected.add((name, day, "added", ()))
+            else:
+                diff = tuple(c for i, c in enumerate(cols) if vals[i + 1] != prev[name][i + 1])
+                if diff:
+                    expected.add((name, day, "updated", diff))
+        for name in prev:
+            if name not in rows:
+                expected.add((name, day, "removed", ()))
+        prev = rows
+    got = {(r.station_name, r.extract_date, r.change, tuple(r.changed_columns))
+           for r in raw_zone.registry_change_log(spark, d).collect()}
+    assert got == expected
