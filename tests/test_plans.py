@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from chargelens.plans import analytics, files, geo, models, quality, usage, warehouse
+from chargelens.plans import analytics, files, geo, models, quality, raw_zone, usage, warehouse
 
 JOBS = {
     **{n: getattr(warehouse, n) for n in [
@@ -29,6 +29,9 @@ JOBS = {
     "daily_energy_forecast": models.daily_energy_forecast,
     "reading_anomaly_flags": models.reading_anomaly_flags,
     "station_location_clusters": geo.station_location_clusters,
+    **{n: getattr(raw_zone, n) for n in [
+        "parse_station_lines", "parse_raw_daily_lines", "parse_raw_log_lines", "extract_lateness_profile",
+        "registry_change_log"]},
 }
 
 PYTHON_ALLOWED = {"resolve_unregistered_names"}
