@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelens.operators.registry import broadcast_if_small
 from chargelens.session import run_path
 from chargelens.sources.parquet_tables import read_published, replace_table
 
@@ -83,5 +84,5 @@ def judge_documents(docs: DataFrame, host: str = "source", max_host_rate: float
     spread = max((seen["spread"] or 0.0) - chance * (seen["noise"] or 0.0), 1e-6)
     strength = max(chance / spread - 1, 1.0)  # of the prior, in documents
     rates = hosts.select("host", ((F.col("failed") + mean * strength) / (F.col("n") + strength)).alias("host_failure_rate"))
-    judged = signals.join(rates, "host", "left").withColumn("host_failure_rate", F.coalesce("host_failure_rate", F.lit(mean)))
+    judged = signals.join(broadcast_if_small(rates), "host", "left").withColumn("host_failure_rate", F.coalesce("host_failure_rate", F.lit(mean)))
     return judged.withColumn("kept", ~F.col("base_failed") & (~F.col("rule_failed") | (F.col("host_failure_rate") <= max_host_rate)))
