@@ -22,7 +22,7 @@ from chargelens.session import run_path
 from chargelens.sources.parquet_tables import read_published, replace_table
 
 BITS = 14
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 4_000
 MIN_SCORE = 0.3
 EPOCHS = 60
 SEED = 11
@@ -155,10 +155,15 @@ def learn_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray
     good, _ = estimate_accuracies(np.stack([code // 3**k % 3 for k in range(len(HEURISTICS))], axis=1), patterns["count"].to_numpy().astype(float))
     limit = int(min(1, sample_rows / patterns["count"].sum()) * (1 << 30))
     texts = docs.select("text", spot).where((F.col("spot") < limit) & (F.char_length("text") <= 20_000)).orderBy("spot", "text").toPandas()["text"]
-    words = w.split(pa.array(texts.tolist(), pa.string()))
-    names = w.fingerprints(words)
-    cast = votes(words, names, len(texts)).astype(np.int64) @ 3 ** np.arange(len(HEURISTICS))
-    return fit_scorer(*features(words, names, len(texts)), good[np.searchsorted(code, cast)])
+    parts = []
+    for i in range(0, len(texts), 200):  # in small parts, to save memory
+        some = texts[i : i + 200].tolist()
+        words = w.split(pa.array(some, pa.string()))
+        names = w.fingerprints(words)
+        cast = votes(words, names, len(some)).astype(np.int64) @ 3 ** np.arange(len(HEURISTICS))
+        text, bucket, share = features(words, names, len(some))
+        parts.append((text + i, bucket, share, good[np.searchsorted(code, cast)]))
+    return fit_scorer(*map(np.concatenate, zip(*parts))) if parts else np.zeros((1 << BITS) + 1)
 
 
 def score_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:

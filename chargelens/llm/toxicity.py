@@ -26,7 +26,7 @@ BITS = 18
 DIMENSIONS = 8
 PASSAGE = 3
 SAMPLE_ROWS = 2_000
-MAX_SAMPLE_CHARS = 20_000
+MAX_SAMPLE_CHARS = 4_000
 EPOCHS = 12
 SEED = 7
 
@@ -45,6 +45,16 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([g.bucket for g in found]), passage, text[new]
 
 
+def _joined_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``passages`` of many texts, made in small parts and kept in 32-bit numbers to save memory."""
+    parts, done, rows = [], 0, 0
+    for i in range(0, len(texts), 200):
+        bucket, passage, text = passages(pa.array(texts[i : i + 200], pa.string()))
+        parts.append((bucket.astype(np.int32), (passage + done).astype(np.int32), (text + rows).astype(np.int32)))
+        done, rows = done + len(text), rows + 200
+    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, dtype=np.int32),) * 3
+
+
 def passage_scores(weight: np.ndarray, bucket: np.ndarray, passage: np.ndarray, total: int) -> np.ndarray:
     """Mean weight of each passage's n-grams; 0 for one without any."""
     return np.bincount(passage, weights=weight[bucket], minlength=total) / np.maximum(np.bincount(passage, minlength=total), 1)
@@ -61,7 +71,7 @@ def _worst(score: np.ndarray, text: np.ndarray, total: int) -> tuple[np.ndarray,
 def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS) -> tuple[np.ndarray, float]:
     """Fit vectors and softmax; returns the weight of each n-gram bucket and the bias of the toxic class."""
     rng = np.random.default_rng(SEED)
-    bucket, passage, text = passages(pa.array(texts, pa.string()))
+    bucket, passage, text = _joined_passages(texts)
     total, y = len(text), labels.astype(np.float64)
     if not total or y.min() == y.max():
         return np.zeros(1 << BITS, dtype=np.float32), float(6 if len(y) and y.min() == 1 else -6)
@@ -69,6 +79,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS) -> tuple[n
     seen = np.unique(text[passage].astype(np.int64) << BITS | bucket)
     toxic = y[seen >> BITS] == 1
     one, zero = (np.bincount(seen[m] & ((1 << BITS) - 1), minlength=1 << BITS) for m in (toxic, ~toxic))
+    del seen, toxic
     odds = np.log((one + 0.5) / (y.sum() + 1)) - np.log((zero + 0.5) / (len(y) - y.sum() + 1))
     vectors = rng.normal(0, 0.05, (1 << BITS, DIMENSIONS))
     vectors[:, 0] = np.where(one + zero >= 3, odds, 0)
