@@ -13,14 +13,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Energy as whole ten-thousandths of a kWh: exact for readings with up to four
-# decimals, summed with 64-bit integer arithmetic (fast, order-independent).
+# Energy in ten-thousandths of a kWh, as doubles.  Readings with up to four decimals
+# become whole numbers, whose sums are exact and independent of order below 2**53
+# (900 billion kWh).  Finer or larger readings keep their value and add up as doubles.
 UNITS_PER_KWH = 10000
 
 
 def kwh_units(value) -> Column:
-    """A reading in ten-thousandths of a kWh (bigint); NULL stays NULL."""
-    return F.round(_col(value) * F.lit(float(UNITS_PER_KWH))).try_cast("bigint")
+    """A reading in ten-thousandths of a kWh (double); NULL and NaN give NULL."""
+    units = _col(value).cast("double") * F.lit(float(UNITS_PER_KWH))
+    whole = F.rint(units)
+    near = F.abs(units - whole) <= F.greatest(F.lit(1e-6), F.abs(units) * F.lit(1e-12))
+    return F.when(near, whole).when(~F.isnan(units), units)
 
 
 def sum_kwh(value) -> Column:
@@ -29,7 +33,7 @@ def sum_kwh(value) -> Column:
 
 
 def zero_units() -> Column:
-    return F.lit(0).cast("bigint")
+    return F.lit(0.0)
 
 
 def units_to_kwh(units) -> Column:
@@ -39,4 +43,4 @@ def units_to_kwh(units) -> Column:
 
 def units_to_decimal(units) -> Column:
     """Ten-thousandths as an exact decimal, for rounding rules on the exact value."""
-    return _col(units).cast("decimal(38,0)") / F.lit(UNITS_PER_KWH).cast("decimal(10,0)")
+    return _col(units).cast("decimal(38,4)") / F.lit(UNITS_PER_KWH).cast("decimal(10,0)")

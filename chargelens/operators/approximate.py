@@ -5,37 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this estimate a day's distinct count is recounted exactly.
-EXACT_BELOW = 1000
+# 2**14 registers: about 0.8% standard error, and exact for small counts.
+SKETCH_BITS = 14
 
 
-def approx_daily_active_stations(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct stations per start date.
-
-    A HyperLogLog++ sketch (1% standard error) is built per day; days whose
-    estimate is small are recounted exactly from their distinct
-    (day, station) pairs, which are few by definition, so small counts are
-    exact and large ones stay within a few standard errors.
-    """
-    started = logs.where(F.col("start_time").isNotNull() & F.col("station_name").isNotNull()).select(
-        F.to_date("start_time").alias("charge_date"), "station_name"
-    )
-    sketch = started.groupBy("charge_date").agg(F.approx_count_distinct("station_name", rsd).alias("est"))
-    small_days = sketch.where(F.col("est") < EXACT_BELOW).select("charge_date")
-    # One row per small day: bounded by the number of distinct dates.
-    exact = (
-        started.join(F.broadcast(small_days), "charge_date", "left_semi")
-        .distinct()
-        .groupBy("charge_date")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    all_days = (
-        logs.where(F.col("start_time").isNotNull()).select(F.to_date("start_time").alias("charge_date")).distinct()
-    )
-    j = all_days.join(sketch, "charge_date", "left").join(exact, "charge_date", "left")
-    return j.select(
-        "charge_date",
-        F.coalesce(F.col("exact"), F.col("est"), F.lit(0)).cast("bigint").alias("active_stations"),
+def approx_daily_active_stations(logs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct stations per start date, from one sketch per day and one pass over the log."""
+    sketch = F.hll_sketch_agg("station_name", F.lit(sketch_bits))
+    return logs.where(F.col("start_time").isNotNull()).groupBy(F.to_date("start_time").alias("charge_date")).agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("active_stations")
     )
 
 

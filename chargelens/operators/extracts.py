@@ -58,17 +58,8 @@ def validate_usage_lines(lines: DataFrame, table: str) -> DataFrame:
     return df.select("source_file", "line_no", "extract_date", "value", reason.alias("reason"), *typed)
 
 
-def dedupe_snapshot(parsed: DataFrame) -> DataFrame:
-    """One row per non-NULL name in a snapshot: its smallest parsed row (columns left to right, NULL lowest)."""
-    named = parsed.where(F.col("station_name").isNotNull())
-    kept = named.groupBy("station_name").agg(
-        F.min(F.struct(*[F.col(c) for c in schemas.STATION_COLUMNS])).alias("row")
-    )
-    return kept.select(*[F.col("row." + c).alias(c) for c in schemas.STATION_COLUMNS])
-
-
 def dedupe_snapshot_by_date(parsed: DataFrame) -> DataFrame:
-    """Like ``dedupe_snapshot`` for many snapshots at once: one row per (extract_date, name)."""
+    """One row per snapshot date and non-NULL name: its smallest parsed row (columns left to right, NULL lowest)."""
     named = parsed.where(F.col("station_name").isNotNull())
     kept = named.groupBy("extract_date", "station_name").agg(
         F.min(F.struct(*[F.col(c) for c in schemas.STATION_COLUMNS])).alias("row")
@@ -79,31 +70,21 @@ def dedupe_snapshot_by_date(parsed: DataFrame) -> DataFrame:
 REGISTRY_STATE_COLUMNS = schemas.STATION_COLUMNS + ["first_extract", "last_extract", "active"]
 
 
-def merge_snapshot(state: DataFrame | None, snapshot: DataFrame, extract_date) -> DataFrame:
-    """Upsert one deduplicated snapshot into the maintained registry.
+def merge_snapshots(state: DataFrame | None, snapshots: DataFrame, latest) -> DataFrame:
+    """Merge deduplicated snapshots (with ``extract_date``) into the maintained registry, in any order.
 
-    Names in the snapshot take its values and become active; names missing
-    from it keep their last values and become inactive.  A full outer join
-    on the name does all three cases in one pass.
+    Each name keeps the values of the newest snapshot that holds it, so an old
+    snapshot arriving late changes only how far back a name is known.  A name
+    is active if the ``latest`` of all merged snapshots holds it.
     """
-    d = F.lit(str(extract_date)).cast("date")
-    snap = snapshot.select(*[F.col(c).alias("s_" + c) for c in schemas.STATION_COLUMNS])
-    if state is None:
-        return snap.select(
-            *[F.col("s_" + c).alias(c) for c in schemas.STATION_COLUMNS],
-            d.alias("first_extract"),
-            d.alias("last_extract"),
-            F.lit(True).alias("active"),
-        )
-    joined = state.join(snap, state["station_name"] == snap["s_station_name"], "full")
-    in_snap = F.col("s_station_name").isNotNull()
-    cols = [F.when(in_snap, F.col("s_" + c)).otherwise(F.col(c)).alias(c) for c in schemas.STATION_COLUMNS]
-    return joined.select(
-        *cols,
-        F.coalesce(F.col("first_extract"), d).alias("first_extract"),
-        F.when(in_snap, d).otherwise(F.col("last_extract")).alias("last_extract"),
-        in_snap.alias("active"),
+    row = F.struct(*schemas.STATION_COLUMNS).alias("row")
+    seen = snapshots.select("station_name", row, F.col("extract_date").alias("first_extract"), F.col("extract_date").alias("last_extract"))
+    if state is not None:
+        seen = seen.unionByName(state.select("station_name", row, "first_extract", "last_extract"))
+    merged = seen.groupBy("station_name").agg(
+        F.max_by("row", "last_extract").alias("row"), F.min("first_extract").alias("first_extract"), F.max("last_extract").alias("last_extract")
     )
+    return merged.select("row.*", "first_extract", "last_extract", (F.col("last_extract") == F.lit(str(latest)).cast("date")).alias("active"))
 
 
 def registry_change_log(snapshots: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chargelens import session
 from chargelens.functions.geo import chord_for_km, haversine_km, unit_vector, valid_location
+from chargelens.operators.components import connected_components
 from chargelens.sources.parquet_tables import read_published, replace_table
 
 NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
@@ -60,14 +61,15 @@ def _same_point_neighbours(stations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("station_name").alias("m1")
     ).where(F.col("n") >= 2)
     joined = stations.join(per_point, ["latitude", "longitude"])
+    # A station without a name can share the point; it is a neighbour too, and sorts after the named ones.
     second = (
-        joined.where(F.col("station_name") != F.col("m1"))
+        joined.where(~F.col("station_name").eqNullSafe(F.col("m1")))
         .groupBy("latitude", "longitude")
         .agg(F.min("station_name").alias("m2"))
     )
     return joined.join(second, ["latitude", "longitude"]).select(
         "station_name",
-        F.when(F.col("station_name") == F.col("m1"), F.col("m2")).otherwise(F.col("m1")).alias("nearest_name"),
+        F.when(F.col("station_name").eqNullSafe(F.col("m1")), F.col("m2")).otherwise(F.col("m1")).alias("nearest_name"),
         F.lit(0.0).alias("distance_km"),
     )
 
@@ -205,28 +207,8 @@ def colocated_station_groups(spark: SparkSession, dim_stations: DataFrame, withi
         .distinct()
     )
     links = certain.unionByName(checked)
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    replace_table(edges, f"{base}/edges")
-    edges = read_published(spark, f"{base}/edges")
-
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    rnd = 0
-    while True:
-        proposed = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("cand")
-        )
-        updated = labels.join(proposed.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("changed"),
-        )
-        path = f"{base}/labels={rnd}"
-        replace_table(updated, path)
-        written = read_published(spark, path)
-        labels = written.select("node", "label")
-        rnd += 1
-        # Labels only decrease, so this ends after at most the longest chain's length.
-        if written.where(F.col("changed")).limit(1).count() == 0:
-            break
+    joined = connected_components(links.select("a", "b"))
+    labels = nodes.select("node").distinct().join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
     member = stations.join(nodes.select("latitude", "longitude", "node"), ["latitude", "longitude"]).join(
         labels, "node"

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.numeric import sum_kwh, units_to_kwh, zero_units
 from chargelens.operators.registry import keep_registered
+from chargelens.session import run_path
+from chargelens.sources.parquet_tables import read_published, replace_table
 
-HISTORY_DAYS = 28
 HORIZON_DAYS = 7
+# Charging power above this (kW) is physically implausible for one charger.
+MAX_POWER_KW = 400.0
 
 
 def district_daily_energy(daily: DataFrame, dim_stations: DataFrame) -> DataFrame:
@@ -29,8 +32,11 @@ def district_daily_energy(daily: DataFrame, dim_stations: DataFrame) -> DataFram
 
 
 def weekday_profile_forecast(daily: DataFrame, dim_stations: DataFrame, cutoff=None,
-                             history_days: int = HISTORY_DAYS, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Next-week daily energy per district: the mean of the same weekday over the trailing weeks.
+                             horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Next-week daily energy per district: the median of the same weekday over all earlier weeks.
+
+    Readings below zero, or above what a charger can deliver in a day, are
+    left out, and the median keeps single odd days from moving the forecast.
 
     ``cutoff`` is the last day of history (default: the latest date in the
     summaries).  Only days the summaries cover count as observations, so a
@@ -40,22 +46,29 @@ def weekday_profile_forecast(daily: DataFrame, dim_stations: DataFrame, cutoff=N
     """
     dates = daily.where(F.col("charge_date").isNotNull()).select("charge_date").distinct()
     end = F.lit(str(cutoff)).cast("date") if cutoff is not None else dates.agg(F.max("charge_date")).scalar()
-    start = F.date_sub(end, history_days - 1)
-    in_window = (F.col("charge_date") >= start) & (F.col("charge_date") <= end)
+    in_window = F.col("charge_date") <= end
     covered = dates.where(in_window).groupBy(F.weekday("charge_date").alias("wd")).agg(
         F.count(F.lit(1)).alias("days")
     )
-    hist = district_daily_energy(daily, dim_stations).where(in_window)
-    per_wd = hist.groupBy("gu", F.weekday("charge_date").alias("wd")).agg(F.sum("energy_kwh").alias("kwh"))
+    plausible = daily.where(F.col("energy_kwh").between(0, 24 * MAX_POWER_KW))
+    hist = district_daily_energy(plausible, dim_stations).where(in_window)
+    # One value per covered day; a district's days without rows count as zero.
+    per_wd = hist.groupBy("gu", F.weekday("charge_date").alias("wd")).agg(F.sort_array(F.collect_list("energy_kwh")).alias("seen"))
     districts = hist.select("gu").distinct()
     future = districts.select(
         "gu", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("forecast_date")
     ).withColumn("wd", F.weekday("forecast_date"))
     joined = future.join(F.broadcast(covered), "wd", "left").join(per_wd, ["gu", "wd"], "left")
+
+    def nth(place):
+        """The value at a place among all covered days in ascending order, days without rows first."""
+        at = F.floor(place).cast("int") - (F.col("days") - F.coalesce(F.size("seen"), F.lit(0)))
+        return F.when(at < 0, 0.0).otherwise(F.coalesce(F.get("seen", at.cast("int")), F.lit(0.0)))
+
     return joined.select(
         "gu",
         "forecast_date",
-        F.when(F.col("days") > 0, F.coalesce(F.col("kwh"), F.lit(0.0)) / F.col("days")).alias("forecast_kwh"),
+        F.when(F.col("days") > 0, (nth((F.col("days") - 1) / 2) + nth(F.col("days") / 2)) / 2).alias("forecast_kwh"),
         F.coalesce(F.col("days"), F.lit(0)).cast("int").alias("history_days"),
     )
 
@@ -63,8 +76,6 @@ def weekday_profile_forecast(daily: DataFrame, dim_stations: DataFrame, cutoff=N
 # Robust scale floor, as a share of the station's median reading.
 SCALE_FLOOR = 0.05
 OUTLIER_SCORE = 6.0
-# Implied charging power above this (kW) is physically implausible for one charger.
-MAX_POWER_KW = 400.0
 
 
 def _robust_model(readings: DataFrame) -> DataFrame:
@@ -81,7 +92,10 @@ def _robust_model(readings: DataFrame) -> DataFrame:
 
 
 def _flag(rows: DataFrame, extra_checks: list) -> DataFrame:
-    model = _robust_model(rows)
+    # Written out, so that the join can split a hot station's readings instead of reusing the model's partitioning.
+    spark = rows.sparkSession
+    replace_table(_robust_model(rows), path := run_path(spark, "station_models"))
+    model = read_published(spark, path)
     scored = rows.join(model, "station_name", "left").withColumn(
         "score", F.abs(F.col("energy_kwh") - F.col("expected_kwh")) / F.col("scale")
     )

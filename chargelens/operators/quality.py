@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.numeric import EXACT, sum_kwh, units_to_decimal, units_to_kwh, zero_units
 from chargelens.operators.registry import keep_registered, registered_names
-
+from chargelens.session import run_path
+from chargelens.sources.parquet_tables import read_published, replace_table
 
 PREVIEW_ORDER = ["station_name", "start_time", "end_time", "energy_kwh"]
 
@@ -177,11 +178,14 @@ QUARANTINE_REASONS = [
 def flag_log_rows(logs: DataFrame, stations: DataFrame, daily: DataFrame) -> DataFrame:
     """Every log row with ``reasons``: the array of reasons it cannot be placed, in fixed order.
 
-    Registry membership comes from a left join with the distinct names
-    (adaptive execution splits the hot station's partition); the date list is
-    bounded by the calendar and broadcast.
+    Registry membership comes from a left join with the distinct names.  They
+    are written out first: joined straight from their aggregation, their
+    partitioning would be reused and keep the hot station's rows in one task.
+    The date list is bounded by the calendar and broadcast.
     """
-    names = registered_names(stations).withColumn("__registered", F.lit(True))
+    spark = logs.sparkSession
+    replace_table(registered_names(stations).withColumn("__registered", F.lit(True)), path := run_path(spark, "names"))
+    names = read_published(spark, path)
     dates = (
         daily.where(F.col("charge_date").isNotNull())
         .select(F.col("charge_date").alias("__start_date"))

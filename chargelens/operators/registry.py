@@ -50,13 +50,3 @@ def keep_registered(usage: DataFrame, stations: DataFrame) -> DataFrame:
 def drop_registered(usage: DataFrame, stations: DataFrame) -> DataFrame:
     """Usage rows whose name is NULL or not registered."""
     return usage.join(_name_column(stations), "station_name", "left_anti")
-
-
-def with_registry_rows(usage: DataFrame, stations: DataFrame, *registry_cols: str) -> DataFrame:
-    """Pair each registered usage row with every registry row of its name.
-
-    A name registered twice doubles its usage rows, as the exploration
-    exploratory analyses expect.  Only the requested registry columns are carried.
-    """
-    reg = stations.where(F.col("station_name").isNotNull()).select("station_name", *registry_cols)
-    return usage.join(reg, "station_name", "inner")

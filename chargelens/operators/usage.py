@@ -65,10 +65,11 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
     and the charges started that day ride along in that aggregation.  After
     it a station-day holds at most two rows per distinct instant (with
     whole-second times, at most 172,800), so the window's partitions stay
-    bounded however many charges one station or day receives.
+    bounded however many charges one station or day receives.  Registration
+    is checked last, on one row per station and day.
     """
-    valid = keep_registered(logs, stations).where(
-        F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time"))
+    valid = logs.where(
+        F.col("station_name").isNotNull() & F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time"))
     )
     last_day = F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
     pieces = valid.select(
@@ -100,9 +101,10 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = events.withColumn("level", F.sum(F.col("delta") * F.col("n")).over(w))
-    return running.groupBy("station_name", "charge_date").agg(
+    peaks = running.groupBy("station_name", "charge_date").agg(
         F.max("level").cast("bigint").alias("peak"), F.sum("started").cast("bigint").alias("charges_started")
     )
+    return keep_registered(peaks, stations)
 
 
 def fact_energy_by_district_day(fact_sessions: DataFrame, dim_stations: DataFrame) -> DataFrame:

@@ -117,32 +117,30 @@ def _check_fact_ids(t: dict[str, DataFrame]) -> None:
 
 
 def refresh_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge registry snapshots, oldest first, into the maintained station table.
+    """Merge all registry snapshots that are not yet merged into the maintained station table, in one pass.
 
-    Each merged snapshot is recorded after the new table version is written,
-    so a stopped run resumes at the first unrecorded snapshot, and
-    re-applying recorded snapshots changes nothing.  The driver only reads
-    the short list of snapshot dates; all row work runs in Spark.
+    Snapshots may arrive in any order.  A new version of the table is written
+    beside the current one, and only then recorded with the dates it holds; a
+    stopped run leaves the current version in place and is simply repeated.
     """
-    raw = read_raw_lines(spark, data_dir)
-    lines = cleaning.raw_folder_lines(raw, "charge_stations")
-    dates = sorted(r.extract_date for r in lines.select("extract_date").distinct().collect() if r.extract_date)
+    lines = cleaning.raw_folder_lines(read_raw_lines(spark, data_dir), "charge_stations")
     log_path = state_path(spark, data_dir, "registry_merged")
-    merged = _recorded(spark, log_path, "extract_date")
-    current = _latest_version(spark, data_dir, merged)
-    for d in dates:
-        if str(d) in merged:
-            continue
-        snap = extracts.dedupe_snapshot(cleaning.parse_station_lines(lines.where(F.col("extract_date") == F.lit(d))))
-        state = read_published(spark, current) if current else None
-        nxt = state_path(spark, data_dir, "registry", f"v={d}")
-        replace_table(extracts.merge_snapshot(state, snap, d), nxt)
-        spark.createDataFrame([(str(d),)], "extract_date string").write.mode("append").parquet(log_path)
-        merged.add(str(d))
-        current = nxt
-    if current is None:
+    recorded = {}
+    if session.path_exists(spark, log_path):
+        recorded = {r["extract_date"]: r["version"] for r in spark.read.parquet(log_path).collect()}
+    found = {str(r["extract_date"]) for r in lines.select("extract_date").distinct().collect() if r["extract_date"]}
+    pending, version = sorted(found - set(recorded)), max(recorded.values(), default=0)
+    if pending:
+        state = read_published(spark, state_path(spark, data_dir, "registry", f"v={version}")) if version else None
+        new = cleaning.parse_station_lines(lines.where(F.col("extract_date").cast("string").isin(pending)), keep=("extract_date",))
+        merged = extracts.merge_snapshots(state, extracts.dedupe_snapshot_by_date(new), max(found | set(recorded)))
+        version += 1
+        replace_table(merged, state_path(spark, data_dir, "registry", f"v={version}"))
+        dates = spark.createDataFrame([(d, version) for d in pending], "extract_date string, version int")
+        dates.coalesce(1).write.mode("append").parquet(log_path)
+    if not version:
         return spark.createDataFrame([], _registry_schema())
-    return read_published(spark, current).select(*extracts.REGISTRY_STATE_COLUMNS)
+    return read_published(spark, state_path(spark, data_dir, "registry", f"v={version}")).select(*extracts.REGISTRY_STATE_COLUMNS)
 
 
 def _registry_schema():
@@ -158,18 +156,6 @@ def _registry_schema():
     )
 
 
-def _recorded(spark: SparkSession, path: str, col: str) -> set[str]:
-    if not session.path_exists(spark, path):
-        return set()
-    return {str(r[0]) for r in spark.read.parquet(path).select(col).distinct().collect()}
-
-
-def _latest_version(spark: SparkSession, data_dir: str, merged: set[str]) -> str | None:
-    if not merged:
-        return None
-    return state_path(spark, data_dir, "registry", f"v={max(merged)}")
-
-
 # ---------------------------------------------------------------- extract loading
 
 USAGE_TARGETS = {"daily_charges": "daily_charges_raw", "charge_logs": "charge_logs_raw"}

@@ -4,8 +4,6 @@ checkpoint, so rows already processed are neither lost nor counted twice."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelens import schemas, session
@@ -24,7 +22,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     schema = schemas.TABLE_SCHEMAS.get(name) or schemas.RAW_LINES
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if session.is_local_path(path) and os.path.isfile(session.local_fs_path(path)):
+    if session.is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelens.operators import approximate, usage
+from chargelens.operators import approximate, load, usage
 from chargelens.operators import warehouse as wh_ops
 from chargelens.sources.tables import load_inputs, read_table
 
@@ -89,3 +89,21 @@ def station_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = load_inputs(spark, data_dir)
     peaks = usage.peak_concurrent_charges(inp.logs, inp.stations)
     return usage.station_capacity_pressure(peaks, wh_ops.dim_stations(inp.stations))
+
+
+def district_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per district and clock hour, each charge spread over its duration."""
+    inp = load_inputs(spark, data_dir)
+    return load.district_load_curve(inp.logs, wh_ops.dim_stations(inp.stations))
+
+
+def district_type_hour_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each district's metered energy by start hour and charger type."""
+    metered = spark.read.parquet(f"{data_dir.rstrip('/')}/metered_charges.parquet")
+    return load.district_type_hour_share(metered, wh_ops.dim_stations(load_inputs(spark, data_dir).stations))
+
+
+def station_longest_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of days without a charge at each registered station."""
+    inp = load_inputs(spark, data_dir)
+    return load.station_longest_silence(inp.logs, inp.stations)

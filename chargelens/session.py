@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,28 +81,27 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "runs", uuid.uuid4().hex, *parts])
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, resolved as Spark's readers and writers do."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, through the Hadoop file system of the session."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` exists on the file system that Spark uses for it."""
+    hpath, fs = _hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file, not a folder, on the file system that Spark uses for it."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def remove_run_path(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder made by ``run_path`` in the same job; other paths are refused."""
     if "/runs/" not in path or not path.startswith(shared_dir(spark)):
         raise ValueError(f"not a run folder of this session: {path}")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)

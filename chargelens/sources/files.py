@@ -143,22 +143,6 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), "value")
 
 
-def scan_headerless_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Raw extract folder of one staged table, typed by position with ``\\N`` as NULL.
-
-    Suitable where names hold no unparenthesised commas; the parenthesis-aware
-    parsers in ``operators.cleaning`` handle the general case.
-    """
-    return (
-        spark.read.option("header", False)
-        .option("nullValue", NULL_TEXT)
-        .option("quote", "\u0000")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.S]")
-        .schema(schemas.TABLE_SCHEMAS[table])
-        .csv(path)
-    )
-
-
 # ---------------------------------------------------------------- JSON
 
 
@@ -187,8 +171,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None, writers: int = 8) -> None:
-    """Replace a database table; the number of concurrent writers is capped."""
-    df.coalesce(writers).write.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
+    """Replace a database table over at most ``writers`` connections; the rows are computed at full width first."""
+    df.repartition(writers).write.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
 
 
 def _column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None):

@@ -117,3 +117,12 @@ def test_colocated_groups_crowd_chain_and_edge_cases(spark):
            for r in geo_ops.colocated_station_groups(spark, dim, 0.05).collect()}
     assert got == expected
     assert got["chain-5"] == ("chain-0", 6) and got["twin-b"] == ("twin-a", 2) and "alone" not in got
+
+
+def test_named_station_beside_a_nameless_one(spark):
+    rows = [("A", 37.5, 127.0), (None, 37.5, 127.0), ("B", 37.6, 127.0)]
+    from chargelens.operators.geo import nearest_station
+
+    dim = spark.createDataFrame(rows, "station_name string, latitude double, longitude double")
+    got = {r.station_name: (r.nearest_name, round(r.distance_km, 3)) for r in nearest_station(spark, dim).collect()}
+    assert got["A"] == (None, 0.0) and got[None] == ("A", 0.0) and got["B"][0] == "A"

@@ -22,15 +22,13 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark):
     fc = {(r.gu, r.forecast_date): r.forecast_kwh
           for r in models.weekday_profile_forecast(inp.daily, dim, cutoff).collect()}
     assert all(cutoff < k[1] <= cutoff + datetime.timedelta(days=7) for k in fc)
-    hist = pd.Series({k: v for k, v in actual.items() if cutoff - datetime.timedelta(days=28) < k[1] <= cutoff})
-    err_model, err_flat = 0.0, 0.0
-    for (gu, day), f in fc.items():
-        a = actual.get((gu, day), 0.0)
-        flat = hist[[k for k in hist.index if k[0] == gu]].mean()
-        # Outlier readings (99999.99) dominate sums; compare on robust medians of errors.
-        err_model += min(abs(f - a), 5000)
-        err_flat += min(abs(flat - a), 5000)
-    assert err_model <= err_flat * 1.5
+    earlier = {}
+    for (gu, day), kwh in actual.items():
+        if day <= cutoff:
+            earlier.setdefault(gu, []).append(kwh)
+    err_model = sum(abs(f - actual.get(key, 0.0)) for key, f in fc.items())
+    err_flat = sum(abs(sum(earlier[gu]) / len(earlier[gu]) - actual.get((gu, day), 0.0)) for gu, day in fc)
+    assert err_model < err_flat
 
 
 @pytest.mark.parametrize("which", ["data_dir", "odd_dir"])

@@ -65,4 +65,4 @@ def test_station_day_filter_reaches_the_scan(spark, data_dir):
 
 def test_workbook_decoding_is_the_python_step(spark, data_dir):
     df = files.ingest_usage_workbooks(spark, data_dir)
-    assert df.count() >= 0
+    assert df.count() > 0

@@ -113,7 +113,8 @@ def test_refresh_station_registry_against_replay(spark, odd_dir):
     dates = sorted({r.extract_date for r in lines.select("extract_date").collect()})
     state = {}
     for d in dates:
-        snap = extracts.dedupe_snapshot(cleaning.parse_station_lines(lines.where(F.col("extract_date") == F.lit(d))))
+        snap = extracts.dedupe_snapshot_by_date(
+            cleaning.parse_station_lines(lines.where(F.col("extract_date") == F.lit(d)), keep=("extract_date",))).drop("extract_date")
         rows = {r.station_name: tuple(r) for r in snap.collect()}
         for name in list(state):
             if name not in rows:
@@ -145,13 +146,14 @@ def _raw_subset(src_dir, dest, keep):
     raw[raw.source_file.map(keep)].to_parquet(dest / "raw_lines.parquet")
 
 
-def test_registry_snapshots_one_by_one_equal_all_at_once(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("first_date", [datetime.date(2024, 7, 1), datetime.date(2024, 8, 1)])
+def test_registry_snapshots_one_by_one_equal_all_at_once(spark, odd_dir, tmp_path, first_date):
     first_only = tmp_path / "stepwise"
     first_only.mkdir()
-    _raw_subset(odd_dir, first_only, lambda f: "extract_date=2024-07-01" in f)
+    _raw_subset(odd_dir, first_only, lambda f: f"extract_date={first_date}" in f)
     step1 = raw_zone.refresh_station_registry(spark, str(first_only)).collect()
-    assert step1 and all(r.last_extract == datetime.date(2024, 7, 1) for r in step1)
-    # The second snapshot arrives later at the same location.
+    assert step1 and all(r.last_extract == first_date for r in step1)
+    # The other snapshot, newer or older, arrives later at the same location.
     _raw_subset(odd_dir, first_only, lambda f: True)
     stepwise = sorted(map(tuple, raw_zone.refresh_station_registry(spark, str(first_only)).collect()), key=repr)
     at_once_dir = tmp_path / "at_once"
@@ -274,7 +276,8 @@ def test_registry_change_log_against_snapshot_diff(spark, request, which):
     dates = sorted({r.extract_date for r in lines.select("extract_date").distinct().collect()})
     snaps = []
     for day in dates:
-        snap = extracts.dedupe_snapshot(cleaning.parse_station_lines(lines.where(F.col("extract_date") == F.lit(day))))
+        snap = extracts.dedupe_snapshot_by_date(
+            cleaning.parse_station_lines(lines.where(F.col("extract_date") == F.lit(day)), keep=("extract_date",))).drop("extract_date")
         snaps.append((day, {r.station_name: tuple(r) for r in snap.collect()}))
     cols = ["address", "latitude", "longitude", "capacity_kw", "total_chargers", "slow_chargers", "fast_chargers",
             "outlet_chargers"]
