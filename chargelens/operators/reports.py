@@ -23,7 +23,7 @@ def _exact(c: str):
 
 def _half_up_cents(units: str, n: str):
     """units / n (ten-thousandths per station) in kWh, rounded half away from zero to
-    two places with integer arithmetic, so no intermediate rounding can flip it."""
+    two places on whole numbers, so no intermediate rounding can flip it."""
     cents = F.floor((2 * F.abs(units) + 100 * F.col(n)) / (200 * F.col(n)))
     return F.signum(units) * cents.cast("double") / F.lit(100.0)
 
