@@ -9,7 +9,7 @@ members no fact uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelens import schemas
@@ -17,6 +17,8 @@ from chargelens.functions.districts import district_by_pattern
 from chargelens.functions.keys import combined_id, date_key, stable_id
 from chargelens.functions.numeric import sum_kwh, units_to_kwh
 from chargelens.operators.registry import keep_registered
+from chargelens.session import run_path
+from chargelens.sources.parquet_tables import read_published, replace_table
 
 STATION_DIM_COLUMNS = schemas.STATION_COLUMNS + ["gu", "station_id"]
 
@@ -103,6 +105,22 @@ def fact_sessions(daily: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def with_session_ids(fact: DataFrame) -> DataFrame:
+    """The daily fact with ``session_id`` numbering its rows by (station, type, date), from 0 without gaps.
+
+    Rows are sorted across tasks by ranges of their key and numbered within each; only the number of rows per range
+    is added up in one place.  The same facts get the same ids on every rebuild, however many tasks there are.
+    """
+    spark, key = fact.sparkSession, ["station_name", "charger_type", "charge_date"]
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = fact.drop("session_id").repartitionByRange(*key).sortWithinPartitions(*key)
+    replace_table(placed.select("*", F.spark_partition_id().alias("__range"), row_in_task.alias("__row")), path := run_path(spark, "ranked_facts"))
+    placed = read_published(spark, path)
+    sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("__range", (F.sum("n").over(Window.orderBy("__range")) - F.col("n")).alias("__before"))
+    return placed.join(F.broadcast(before), "__range").withColumn("session_id", F.col("__before") + F.col("__row")).drop("__range", "__row", "__before")
+
+
 def fact_times(logs: DataFrame, stations: DataFrame, daily: DataFrame, row_id=None) -> DataFrame:
     """One row per registered logged charge, at its start date and start hour.
 

@@ -63,9 +63,9 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
 
     Parsed inputs are first written to a run folder, which cuts the lineage:
     the six table writes read the staged Parquet, not the raw text again, and
-    a lost executor recomputes from there.  Dimensions are written before
-    facts; afterwards dimension ids are checked for uniqueness and every fact
-    id for a matching dimension row.
+    a lost executor recomputes from there.  Dimension ids are checked for
+    uniqueness and every fact id for a matching dimension row before the
+    previous tables are replaced, dimensions first.
     """
     raw = read_raw_lines(spark, data_dir)
     stations = cleaning.parse_station_lines(cleaning.snapshot_lines(raw, extract_date)).drop("source_file", "line_no")
@@ -82,8 +82,7 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
         fact_times=wh_ops.fact_times(lg, st, dl, row_id=F.col("line_id")).drop("line_id"),
     )
     base = session.output_path(spark, data_dir, "warehouse_from_raw")
-    written = publish_warehouse(spark, wh, base)
-    _check_fact_ids(written)
+    written = publish_warehouse(spark, wh, base, check=_check_fact_ids)
     session.remove_run_path(spark, staging)
 
     counts = None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,25 +28,31 @@ def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, parti
     return read_published(spark, path)
 
 
-def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str,
-                      partition_facts_by_date: bool = False) -> dict[str, DataFrame]:
-    """Fully replace the six tables under ``target``, dimensions first, then check their ids.
+def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str, partition_facts_by_date: bool = False,
+                      check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
+    """Check the six new tables, then fully replace those under ``target``, dimensions first.
 
-    With ``partition_facts_by_date`` the two facts are laid out in
+    The tables are first written to a run folder.  Dimension ids must be
+    unique there, and ``check`` may raise on anything else; the tables under
+    ``target`` are only touched after that, so a failed check leaves them as
+    they were.  With ``partition_facts_by_date`` the two facts are laid out in
     ``date_id=`` folders, so readers filtering on dates skip whole folders.
-    Returns the written tables.  Dimension ids must be unique; a failure
-    raises after the writes, leaving the previous run's facts replaced, so
-    callers publish to a fresh ``target`` when they need all-or-nothing.
+    Returns the written tables.
     """
-    written = {}
+    run, new, written = session.run_path(spark, "publish"), {}, {}
     for name, df in wh.tables().items():
-        path = f"{target.rstrip('/')}/{name}"
-        partitioned = partition_facts_by_date and name.startswith("fact_")
-        replace_table(df, path, ["date_id"] if partitioned else None)
-        written[name] = read_published(spark, path)
-    unique = check_unique_ids(written)
+        replace_table(wh_ops.with_session_ids(df) if name == "fact_sessions" else df, f"{run}/{name}")
+        new[name] = read_published(spark, f"{run}/{name}")
+    unique = check_unique_ids(new)
     if not all(unique.values()):
         raise ValueError(f"dimension ids are not unique: {unique}")
+    if check:
+        check(new)
+    for name, df in new.items():
+        path = f"{target.rstrip('/')}/{name}"
+        replace_table(df, path, ["date_id"] if partition_facts_by_date and name.startswith("fact_") else None)
+        written[name] = read_published(spark, path)
+    session.remove_run_path(spark, run)
     return written
 
 
@@ -82,7 +90,7 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily fact with its dimension ids; return its natural-key view."""
     inp = load_inputs(spark, data_dir)
-    fact = wh_ops.fact_sessions(inp.daily, inp.stations)
+    fact = wh_ops.with_session_ids(wh_ops.fact_sessions(inp.daily, inp.stations))
     return _publish(spark, data_dir, "fact_sessions", fact).select(*FACT_SESSION_COLUMNS)
 
 
