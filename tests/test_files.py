@@ -5,6 +5,7 @@ import io
 import os
 import json
 import zipfile
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -53,8 +54,9 @@ def test_export_raw_extract_parses_back(spark, odd_dir):
         # Empty lines are skipped by the parsers; NULL and empty strings both come back as \N-free NULL/''.
         assert lines.where(F.col("table_name") == table).count() == src.count()
         if table != "charge_stations":
-            assert _bag(parsed) == _bag(src.where(F.col("station_name").isNull() | ~F.col("station_name").contains(",")))\
-                or parsed.count() == src.count()
+            # A comma after nested parentheses is ambiguous in this format; every other row comes back as it was.
+            plain = src.where(F.col("station_name").isNull() | ~F.col("station_name").contains(","))
+            assert not Counter(_bag(plain)) - Counter(_bag(parsed))
 
 
 def test_double_and_timestamp_text(spark):
