@@ -104,9 +104,8 @@ def latest_extract_date(lines: DataFrame) -> DataFrame:
     return lines.agg(F.max("extract_date").alias("extract_date"))
 
 
-def snapshot_lines(raw_lines: DataFrame, extract_date: datetime.date | str | None = None) -> DataFrame:
-    """Registry lines of one snapshot; the latest one when no date is given."""
-    lines = raw_folder_lines(raw_lines, "charge_stations")
+def snapshot_lines(lines: DataFrame, extract_date: datetime.date | str | None = None) -> DataFrame:
+    """Of all registry lines, those of one snapshot; the latest one when no date is given."""
     if extract_date is None:
         return lines.join(latest_extract_date(lines), "extract_date", "left_semi")
     return lines.where(F.col("extract_date") == F.lit(str(extract_date)).cast("date"))

@@ -18,6 +18,7 @@ from chargelens.functions.text import (
     parse_timestamp,
     split_outside_parens,
 )
+from chargelens.functions.numeric import sum_kwh, units_to_kwh
 
 # Per usage table: field names with the text form each must have ('' = any text).
 USAGE_FIELDS = {
@@ -135,3 +136,18 @@ def registry_change_log(snapshots: DataFrame) -> DataFrame:
         F.array().cast("array<string>").alias("changed_columns"),
     )
     return added.unionByName(updated).unionByName(removed)
+
+
+def daily_parts(parsed: DataFrame) -> DataFrame:
+    """What each extract adds to each (station, charger type, date): energy in ten-thousandths of a kWh, and lines."""
+    keyed = parsed.where("station_name is not null and charger_type is not null and charge_date is not null")
+    return keyed.groupBy("station_name", "charger_type", "extract_date", "charge_date").agg(
+        sum_kwh("energy_kwh").alias("energy_units"), F.count(F.lit(1)).alias("session_count")
+    ).select("station_name", "charger_type", "energy_units", "session_count", "extract_date", "charge_date")
+
+
+def sum_daily_parts(parts: DataFrame) -> DataFrame:
+    """The daily fact from what all extracts add, with the latest extract that held a line."""
+    return parts.groupBy("station_name", "charger_type", "charge_date").agg(
+        units_to_kwh(F.sum("energy_units")).alias("energy_kwh"), F.sum("session_count").alias("session_count"), F.max("extract_date").alias("last_extract")
+    ).select("station_name", "charger_type", "energy_kwh", "session_count", "last_extract", "charge_date")

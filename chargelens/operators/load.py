@@ -68,3 +68,28 @@ def station_longest_silence(logs: DataFrame, stations: DataFrame) -> DataFrame:
         "station_name", F.col("active_days").cast("bigint").alias("active_days"), F.col("gap.silent").cast("bigint").alias("silent_days"),
         F.when(some, F.date_add("gap.before", 1)).alias("silent_from"), F.when(some, F.date_sub("gap.day", 1)).alias("silent_to"),
     )
+
+
+def overlapping_charges(metered: DataFrame) -> DataFrame:
+    """Charges that share an instant with others on the same charger, and with how many.
+
+    A charge overlaps all that start before it ends, except those that end by its start.  Both are running counts of
+    starts and ends, so no charges are paired.  They run within a charger's day, on top of the totals of its earlier
+    days, so a busy charger is split.  Rows that repeat a charge_id are one charge.
+    """
+    once = metered.groupBy("charge_id").agg(F.min(F.struct("charger_id", "start_time", "end_time")).alias("c")).select("charge_id", "c.*")
+    charges = once.where("charger_id is not null and end_time > start_time")
+    moment = lambda at, starts: F.struct(F.col(at).alias("at"), F.lit(starts).alias("starts"), F.lit(1 - starts).alias("ends"))
+    events = charges.select("*", F.explode(F.array(moment("start_time", 1), moment("end_time", 0))).alias("e")).select(
+        "charge_id", "charger_id", "start_time", "end_time", "e.*", F.to_date("e.at").alias("day")
+    )
+    earlier = Window.partitionBy("charger_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("charger_id", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")).select(
+        "charger_id", "day", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("starts_before"), F.coalesce(F.sum("ends").over(earlier), F.lit(0)).alias("ends_before")
+    )
+    # At one instant ends come before starts: a charge that starts as another ends does not overlap it.
+    so_far = Window.partitionBy("charger_id", "day").orderBy("at", "starts")
+    counted = events.select("*", F.sum("starts").over(so_far).alias("started"), F.sum("ends").over(so_far).alias("ended")).join(days, ["charger_id", "day"])
+    # At its end a charge counts the starts before, itself included; at its start, the ends so far.
+    share = F.when(F.col("ends") == 1, F.col("starts_before") + F.col("started") - 1).otherwise(-F.col("ends_before") - F.col("ended"))
+    return counted.groupBy("charge_id", "charger_id", "start_time", "end_time").agg(F.sum(share).alias("overlaps")).where("overlaps > 0")

@@ -84,19 +84,22 @@ def registered_row_counts(tables: dict[str, DataFrame], stations: DataFrame) ->
     return out
 
 
+def session_grain(daily: DataFrame) -> DataFrame:
+    """Rows and energy of every (date, station, type) triple, NULLs included."""
+    return daily.groupBy("charge_date", "station_name", "charger_type").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        units_to_kwh(F.coalesce(sum_kwh("energy_kwh"), zero_units())).alias("energy_kwh"),
+    )
+
+
+def repeated_sessions(grain: DataFrame) -> DataFrame:
+    """The triples without a NULL that hold two or more daily rows, from their counts."""
+    return grain.where("charge_date is not null and station_name is not null and charger_type is not null and row_count >= 2")
+
+
 def repeated_session_grain(daily: DataFrame) -> DataFrame:
     """(date, station, type) triples holding two or more daily rows, with their energy."""
-    keyed = daily.where(
-        F.col("charge_date").isNotNull() & F.col("station_name").isNotNull() & F.col("charger_type").isNotNull()
-    )
-    return (
-        keyed.groupBy("charge_date", "station_name", "charger_type")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            units_to_kwh(F.coalesce(sum_kwh("energy_kwh"), zero_units())).alias("energy_kwh"),
-        )
-        .where(F.col("row_count") >= 2)
-    )
+    return repeated_sessions(session_grain(daily))
 
 
 def duration_micros():

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.numeric import kwh_units, units_to_kwh, zero_units
+from chargelens.functions.numeric import kwh_units, sum_kwh, units_to_kwh, zero_units
 from chargelens.operators.warehouse import Warehouse
 
 
@@ -121,3 +121,13 @@ def station_map(wh: Warehouse) -> DataFrame:
     return wh.dim_stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "station_name", "gu", "latitude", "longitude", "capacity_kw", "total_chargers"
     )
+
+
+def station_totals(wh: Warehouse) -> DataFrame:
+    """Rows and energy of both facts for every station of the dimension, 0 where it has none."""
+    daily = wh.fact_sessions.groupBy("station_id").agg(F.sum("session_count").alias("session_count"), units_to_kwh(sum_kwh("energy_kwh")).alias("daily_kwh"))
+    charges = wh.fact_times.groupBy("station_id").agg(F.count(F.lit(1)).alias("charges"), units_to_kwh(sum_kwh("energy_kwh")).alias("logged_kwh"))
+    joined = wh.dim_stations.join(daily, "station_id", "left").join(charges, "station_id", "left")
+    return joined.na.fill(0, ["session_count", "daily_kwh", "charges", "logged_kwh"]).select(
+        "station_name", "gu", "session_count", "daily_kwh", "charges", "logged_kwh"
+    )

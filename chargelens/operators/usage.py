@@ -265,6 +265,24 @@ def resolve_unregistered_names(stations: DataFrame, daily: DataFrame, logs: Data
     )
 
 
+def repair_names(usage: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The usage rows with every station name that has a ``resolved_name`` replaced by it, all else unchanged."""
+    found = resolved.where("resolved_name is not null").select("station_name", "resolved_name")
+    return usage.join(found, "station_name", "left").withColumn("station_name", F.coalesce("resolved_name", "station_name")).select(*usage.columns)
+
+
+def repaired_energy(usage: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per name after the repair: ``units`` of energy, and how many rows got a new name.
+
+    Rows are summed by their old name first, so the join carries one row per name.
+    """
+    per_name = usage.groupBy("station_name").agg(sum_kwh("energy_kwh").alias("units"), F.count(F.lit(1)).alias("n"))
+    named = per_name.join(resolved.where("resolved_name is not null"), "station_name", "left")
+    return named.groupBy(F.coalesce("resolved_name", "station_name").alias("station_name")).agg(
+        F.coalesce(F.sum("units"), _zero()).alias("units"), F.sum(F.when(F.col("resolved_name").isNotNull(), F.col("n")).otherwise(0)).alias("recovered")
+    )
+
+
 def station_capacity_pressure(peaks: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Per station: days with charging, days whose peak concurrency exceeded the installed
     chargers, that share, and the highest peak.  Counts are NULL where the charger count is."""

@@ -105,30 +105,41 @@ def fact_sessions(daily: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def with_session_ids(fact: DataFrame) -> DataFrame:
-    """The daily fact with ``session_id`` numbering its rows by (station, type, date), from 0 without gaps.
+def _numbered(fact: DataFrame, key: list[str], id_name: str) -> DataFrame:
+    """The fact with ``id_name`` numbering its rows in the order of ``key``, from 0 without gaps.
 
     Rows are sorted across tasks by ranges of their key and numbered within each; only the number of rows per range
-    is added up in one place.  The same facts get the same ids on every rebuild, however many tasks there are.
+    is added up in one place.  The same facts get the same ids on every rebuild, however many tasks there are and
+    however their input is divided into files.
     """
-    spark, key = fact.sparkSession, ["station_name", "charger_type", "charge_date"]
+    spark = fact.sparkSession
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    placed = fact.drop("session_id").repartitionByRange(*key).sortWithinPartitions(*key)
+    placed = fact.drop(id_name).repartitionByRange(*key).sortWithinPartitions(*key)
     replace_table(placed.select("*", F.spark_partition_id().alias("__range"), row_in_task.alias("__row")), path := run_path(spark, "ranked_facts"))
     placed = read_published(spark, path)
     sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("n"))
     before = sizes.select("__range", (F.sum("n").over(Window.orderBy("__range")) - F.col("n")).alias("__before"))
-    return placed.join(F.broadcast(before), "__range").withColumn("session_id", F.col("__before") + F.col("__row")).drop("__range", "__row", "__before")
+    return placed.join(F.broadcast(before), "__range").withColumn(id_name, F.col("__before") + F.col("__row")).drop("__range", "__row", "__before")
+
+
+def with_session_ids(fact: DataFrame) -> DataFrame:
+    """The daily fact with ``session_id`` numbering its rows by (station, type, date)."""
+    return _numbered(fact, ["station_name", "charger_type", "charge_date"], "session_id")
 
 
-def fact_times(logs: DataFrame, stations: DataFrame, daily: DataFrame, row_id=None) -> DataFrame:
+def with_time_log_ids(fact: DataFrame) -> DataFrame:
+    """The charge fact with ``time_log_id`` numbering its rows by all they hold, so only equal rows could swap ids."""
+    return _numbered(fact, ["station_name", "charge_date", "hour", "energy_kwh"], "time_log_id")
+
+
+def fact_times(logs: DataFrame, stations: DataFrame, daily: DataFrame) -> DataFrame:
     """One row per registered logged charge, at its start date and start hour.
 
     A charge counts only if its start date is a member of ``dim_date`` (a date
     of the daily summaries); other dates drop out, as in the warehouse the
     reports read.  The date list is bounded by the calendar (at most one row
-    per distinct day), so it is broadcast.  ``row_id`` is a column that is
-    unique per log row; without one, a partition-based unique id is used.
+    per distinct day), so it is broadcast.  ``time_log_id`` is
+    unique; ``with_time_log_ids`` makes it equal on every rebuild, too.
     """
     dates = (
         daily.where(F.col("charge_date").isNotNull())
@@ -137,11 +148,7 @@ def fact_times(logs: DataFrame, stations: DataFrame, daily: DataFrame, row_id=No
     )
     started = logs.where(F.col("start_time").isNotNull()).withColumn(
         "charge_date", F.to_date("start_time")
-    )
-    if row_id is None:
-        started = started.withColumn("time_log_id", F.monotonically_increasing_id())
-    else:
-        started = started.withColumn("time_log_id", row_id)
+    ).withColumn("time_log_id", F.monotonically_increasing_id())
     placed = keep_registered(started, stations).join(F.broadcast(dates), "charge_date", "left_semi")
     hour = F.hour("start_time")
     return placed.select(
@@ -165,12 +172,12 @@ class Warehouse:
 
     NAMES = ("dim_stations", "dim_charger_type", "dim_date", "dim_time", "fact_sessions", "fact_times")
 
-    def __init__(self, stations=None, daily=None, logs=None, log_row_id=None, **tables: DataFrame):
-        self._inputs = (stations, daily, logs, log_row_id)
+    def __init__(self, stations=None, daily=None, logs=None, **tables: DataFrame):
+        self._inputs = (stations, daily, logs)
         self._tables = dict(tables)
 
     def _build(self, name: str) -> DataFrame:
-        stations, daily, logs, row_id = self._inputs
+        stations, daily, logs = self._inputs
         if name == "dim_stations":
             return dim_stations(stations)
         if name == "dim_charger_type":
@@ -181,7 +188,7 @@ class Warehouse:
             return dim_time(logs)
         if name == "fact_sessions":
             return fact_sessions(daily, stations)
-        return fact_times(logs, stations, daily, row_id=row_id)
+        return fact_times(logs, stations, daily)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -200,6 +207,6 @@ class Warehouse:
         return {name: self.table(name) for name in self.NAMES}
 
 
-def build_warehouse(stations: DataFrame, daily: DataFrame, logs: DataFrame, log_row_id=None) -> Warehouse:
+def build_warehouse(stations: DataFrame, daily: DataFrame, logs: DataFrame) -> Warehouse:
     """All six tables from the three staged inputs (lazy; nothing is planned or run yet)."""
-    return Warehouse(stations, daily, logs, log_row_id)
+    return Warehouse(stations, daily, logs)

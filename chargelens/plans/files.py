@@ -115,7 +115,7 @@ def publish_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_usage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode uploaded workbooks into daily summaries and export them as BOM-prefixed CSV."""
     uploads = read_table(spark, data_dir, "workbooks")
-    rows = workbooks.daily_rows_from_cells(workbooks.workbook_cells(uploads))
+    rows = workbooks.daily_rows(uploads)
     staged = session.output_path(spark, data_dir, "uploads", "daily_from_workbooks")
     replace_table(rows, staged)
     typed = read_published(spark, staged)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargelens import session
 from chargelens.operators import quality
-from chargelens.operators.registry import keep_registered
+from chargelens.operators.registry import keep_registered, registered_names
 from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import load_inputs, read_table
 
@@ -119,40 +119,36 @@ def log_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, session.output_path(spark, data_dir, "quality", "log_quarantine"))
 
 
-AUDIT_CHECKS = [
-    "unregistered_in_logs",
-    "unregistered_in_daily",
-    "stations_without_logs",
-    "stations_without_daily",
-    "repeated_session_grain",
-]
-
-
 def usage_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the referential and grain checks, write each one's findings, and count them."""
+    """Run the referential and grain checks, write each one's findings, and count them.
+
+    Each input is read once: the checks need only its rows per name (and date and type), which are written first.
+    """
     inp = load_inputs(spark, data_dir)
+
+    def stored(df: DataFrame, *parts: str) -> DataFrame:
+        replace_table(df, path := session.output_path(spark, data_dir, "audit", *parts))
+        return read_published(spark, path)
+
+    names = stored(registered_names(inp.stations), "registered_names")
+    grain = stored(quality.session_grain(inp.daily), "session_grain")
+    logs = stored(inp.logs.groupBy("station_name").agg(F.count(F.lit(1)).alias("row_count")), "log_names")
+    daily = grain.groupBy("station_name").agg(F.sum("row_count").alias("row_count"))
     findings = {
-        "unregistered_in_logs": quality.unregistered_names(inp.logs, inp.stations),
-        "unregistered_in_daily": quality.unregistered_names(inp.daily, inp.stations),
-        "stations_without_logs": quality.stations_without_usage(inp.stations, inp.logs),
-        "stations_without_daily": quality.stations_without_usage(inp.stations, inp.daily),
-        "repeated_session_grain": quality.repeated_session_grain(inp.daily),
+        "unregistered_in_logs": quality.unregistered_names(logs, names),
+        "unregistered_in_daily": quality.unregistered_names(daily, names),
+        "stations_without_logs": quality.stations_without_usage(names, logs),
+        "stations_without_daily": quality.stations_without_usage(names, daily),
+        "repeated_session_grain": quality.repeated_sessions(grain),
     }
-    counts = None
-    for name, df in findings.items():
-        path = session.output_path(spark, data_dir, "audit", name)
-        replace_table(df, path)
-        row = read_published(spark, path).agg(F.count(F.lit(1)).alias("finding_count")).select(
-            F.lit(name).alias("check_name"), "finding_count"
-        )
-        counts = row if counts is None else counts.unionByName(row)
-    registered = quality.registered_row_counts(
-        {"registered_log_rows": inp.logs, "registered_daily_rows": inp.daily}, inp.stations
-    ).select(F.col("table_name").alias("check_name"), F.col("row_count").alias("finding_count"))
-    summary = counts.unionByName(registered)
-    path = session.output_path(spark, data_dir, "audit", "summary")
-    replace_table(summary.coalesce(1), path)
-    return read_published(spark, path)
+    counts = {name: stored(df, name).agg(F.count(F.lit(1)).alias("finding_count")) for name, df in findings.items()}
+    for name, usage in (("registered_log_rows", logs), ("registered_daily_rows", daily)):
+        counts[name] = keep_registered(usage, names).agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("finding_count"))
+    summary = None
+    for name, df in counts.items():
+        row = df.select(F.lit(name).alias("check_name"), "finding_count")
+        summary = row if summary is None else summary.unionByName(row)
+    return stored(summary.coalesce(1), "summary")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,18 @@ from the input location, so different sources never share progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import schemas, session
 from chargelens.operators import cleaning, extracts
 from chargelens.operators import warehouse as wh_ops
-from chargelens.operators.registry import broadcast_if_small
+from chargelens.operators.registry import keep_registered
+from chargelens.operators.reports import station_totals
 from chargelens.plans.warehouse import publish_warehouse
+from chargelens.sources.files import scan_text_lines
 from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import read_raw_lines
 
@@ -25,8 +29,8 @@ def state_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 def parse_station_lines(spark: SparkSession, data_dir: str, extract_date: str | None = None) -> DataFrame:
     """One registry snapshot (default: the latest) parsed into typed station rows."""
-    raw = read_raw_lines(spark, data_dir)
-    return cleaning.parse_station_lines(cleaning.snapshot_lines(raw, extract_date))
+    lines = cleaning.raw_folder_lines(read_raw_lines(spark, data_dir), "charge_stations")
+    return cleaning.parse_station_lines(cleaning.snapshot_lines(lines, extract_date))
 
 
 def parse_raw_daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,25 +45,8 @@ def parse_raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_log_lines(cleaning.raw_folder_lines(raw, "charge_logs"))
 
 
-def _line_ids(lines: DataFrame) -> DataFrame:
-    """Adds ``line_id``: file ordinal (by path) times 2**40 plus the line number.
-
-    The ordinal comes from the distinct file list, one row per extract file,
-    which is broadcast back when its counted size allows and joined by
-    shuffle otherwise.  The id is unique per line and the same on every run
-    over the same files.
-    """
-    files = lines.select("source_file").distinct()
-    ordinals = files.select(
-        "source_file", (F.row_number().over(Window.orderBy("source_file")) - 1).cast("bigint").alias("__ord")
-    )
-    return lines.join(broadcast_if_small(ordinals), "source_file").withColumn(
-        "line_id", F.col("__ord") * F.lit(1 << 40) + F.col("line_no")
-    ).drop("__ord")
-
-
-def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: str | None = None) -> DataFrame:
-    """Parse the three raw folders and fully replace the six star-schema tables.
+def _publish_from_lines(spark: SparkSession, lines_of: Callable[[str], DataFrame], target: str, extract_date: str | None) -> dict[str, DataFrame]:
+    """Parse the lines of the three raw tables and fully replace the six star-schema tables under ``target``.
 
     Parsed inputs are first written to a run folder, which cuts the lineage:
     the six table writes read the staged Parquet, not the raw text again, and
@@ -67,24 +54,25 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
     uniqueness and every fact id for a matching dimension row before the
     previous tables are replaced, dimensions first.
     """
-    raw = read_raw_lines(spark, data_dir)
-    stations = cleaning.parse_station_lines(cleaning.snapshot_lines(raw, extract_date)).drop("source_file", "line_no")
-    daily = cleaning.parse_daily_lines(cleaning.raw_folder_lines(raw, "daily_charges")).drop("source_file", "line_no")
-    logs = _line_ids(cleaning.parse_log_lines(cleaning.raw_folder_lines(raw, "charge_logs")))
-
+    parsed = {
+        "stations": cleaning.parse_station_lines(cleaning.snapshot_lines(lines_of("charge_stations"), extract_date)),
+        "daily": cleaning.parse_daily_lines(lines_of("daily_charges")),
+        "logs": cleaning.parse_log_lines(lines_of("charge_logs")),
+    }
     staging = session.run_path(spark, "parsed")
-    for name, df in [("stations", stations), ("daily", daily), ("logs", logs)]:
-        replace_table(df, f"{staging}/{name}")
-    st, dl, lg = (read_published(spark, f"{staging}/{n}") for n in ("stations", "daily", "logs"))
-
-    wh = wh_ops.Warehouse(
-        st, dl, lg.drop("line_id"),
-        fact_times=wh_ops.fact_times(lg, st, dl, row_id=F.col("line_id")).drop("line_id"),
-    )
-    base = session.output_path(spark, data_dir, "warehouse_from_raw")
-    written = publish_warehouse(spark, wh, base, check=_check_fact_ids)
+    for name, df in parsed.items():
+        replace_table(df.drop("source_file", "line_no"), f"{staging}/{name}")
+    wh = wh_ops.build_warehouse(*(read_published(spark, f"{staging}/{name}") for name in parsed))
+    written = publish_warehouse(spark, wh, target, check=_check_fact_ids)
     session.remove_run_path(spark, staging)
+    return written
+
 
+def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: str | None = None) -> DataFrame:
+    """Replace the warehouse by one built from the raw lines; return the number of rows of each table."""
+    raw = read_raw_lines(spark, data_dir)
+    target = session.output_path(spark, data_dir, "warehouse_from_raw")
+    written = _publish_from_lines(spark, lambda table: cleaning.raw_folder_lines(raw, table), target, extract_date)
     counts = None
     for name, df in written.items():
         row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -92,6 +80,19 @@ def build_warehouse_from_raw(spark: SparkSession, data_dir: str, extract_date: s
     return counts
 
 
+def build_warehouse_from_text(spark: SparkSession, text_dir: str, extract_date: str | None = None) -> DataFrame:
+    """Replace the warehouse by one built from extracted text files; return the totals of both facts per station.
+
+    ``text_dir`` holds one folder per raw table, with the files of each extract in ``extract_date=D/``.  How lines are
+    divided into files makes no difference.
+    """
+    target = session.output_path(spark, text_dir, "warehouse_from_text")
+    written = _publish_from_lines(
+        spark, lambda table: scan_text_lines(spark, f"{text_dir.rstrip('/')}/{schemas.RAW_FOLDERS[table]}"), target, extract_date
+    )
+    return station_totals(wh_ops.Warehouse(**written))
+
+
 def _check_fact_ids(t: dict[str, DataFrame]) -> None:
     """Every fact id has its dimension row (six anti joins, run as one job)."""
     pairs = [
@@ -222,3 +223,44 @@ def registry_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = cleaning.raw_folder_lines(read_raw_lines(spark, data_dir), "charge_stations")
     parsed = cleaning.parse_station_lines(lines, keep=("extract_date",))
     return extracts.registry_change_log(extracts.dedupe_snapshot_by_date(parsed))
+
+
+# ---------------------------------------------------------------- daily fact upkeep
+
+FACT_KEY = ["station_name", "charger_type", "charge_date"]
+
+
+def refresh_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the maintained daily fact up to date with extract folders that have not been applied yet.
+
+    What each folder adds is kept apart, by extract and charge date.  The
+    days that new folders touch are then summed anew from all folders, and
+    only those days of the fact are rewritten.  Both writes replace whole
+    partitions and a folder is recorded last, so a stopped run is simply
+    repeated, and late lines correct the days they belong to.  The fact holds
+    all stations; the newest registry decides which of them are returned.
+    """
+    raw = read_raw_lines(spark, data_dir)
+    lines = cleaning.raw_folder_lines(raw, "daily_charges").where("extract_date is not null")
+    parts_path, fact_path, done_path = (state_path(spark, data_dir, "daily_fact", x) for x in ("by_extract", "fact", "applied"))
+    found = lines.select("extract_date").distinct()
+    if session.path_exists(spark, done_path):
+        found = found.join(spark.read.parquet(done_path), "extract_date", "left_anti")
+    pending = [r["extract_date"] for r in found.collect()]  # one row per extract date
+    if pending:
+        new = cleaning.parse_daily_lines(lines.where(F.col("extract_date").isin(pending)), keep=("extract_date",))
+        added = extracts.daily_parts(new)
+        _replace_partitions(added, parts_path, "extract_date", "charge_date")
+        parts = spark.read.schema(added.schema).parquet(parts_path)
+        days = parts.where(F.col("extract_date").isin(pending)).select("charge_date").distinct()
+        _replace_partitions(extracts.sum_daily_parts(parts.join(F.broadcast(days), "charge_date", "left_semi")), fact_path, "charge_date")
+        spark.createDataFrame([(d,) for d in pending], "extract_date date").coalesce(1).write.mode("append").parquet(done_path)
+    schema = "station_name string, charger_type string, energy_kwh double, session_count bigint, last_extract date, charge_date date"
+    fact = spark.read.schema(schema).parquet(fact_path) if session.path_exists(spark, fact_path) else spark.createDataFrame([], schema)
+    stations = cleaning.parse_station_lines(cleaning.snapshot_lines(cleaning.raw_folder_lines(raw, "charge_stations")))
+    return keep_registered(fact, stations).select(*FACT_KEY, "energy_kwh", "session_count", "last_extract")
+
+
+def _replace_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Write ``df`` in folders by the given columns, replacing those folders that it has rows for."""
+    df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chargelens import session
+from chargelens.functions.numeric import units_to_kwh
 from chargelens.operators import approximate, load, usage
 from chargelens.operators import warehouse as wh_ops
+from chargelens.operators.registry import keep_registered
+from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import load_inputs, read_table
 
 
@@ -107,3 +112,26 @@ def station_longest_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest run of days without a charge at each registered station."""
     inp = load_inputs(spark, data_dir)
     return load.station_longest_silence(inp.logs, inp.stations)
+
+
+def overlapping_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered charges that overlap others on their charger, which serves one vehicle at a time: faulty records."""
+    return load.overlapping_charges(spark.read.parquet(f"{data_dir.rstrip('/')}/metered_charges.parquet"))
+
+
+def repair_usage_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both usage tables with misspelt station names corrected; return what each registered station gains.
+
+    The resolved names are written first: they are few, and a join with a plain scan can split a hot station.
+    """
+    inp = load_inputs(spark, data_dir)
+    replace_table(usage.resolve_unregistered_names(inp.stations, inp.daily, inp.logs), path := session.run_path(spark, "resolved_names"))
+    resolved = read_published(spark, path)
+    for name, table in (("daily_charges", inp.daily), ("charge_logs", inp.logs)):
+        replace_table(usage.repair_names(table, resolved), session.output_path(spark, data_dir, "repaired", f"{name}.parquet"))
+    daily = usage.repaired_energy(inp.daily, resolved).withColumnsRenamed({"units": "daily", "recovered": "recovered_daily_rows"})
+    logs = usage.repaired_energy(inp.logs, resolved).withColumnsRenamed({"units": "log", "recovered": "recovered_log_rows"})
+    both = keep_registered(daily.join(logs, "station_name", "full"), inp.stations).na.fill(0)
+    return both.select(
+        "station_name", units_to_kwh("daily").alias("daily_kwh"), units_to_kwh("log").alias("log_kwh"), "recovered_daily_rows", "recovered_log_rows"
+    )

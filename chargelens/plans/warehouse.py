@@ -40,8 +40,9 @@ def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str, pa
     Returns the written tables.
     """
     run, new, written = session.run_path(spark, "publish"), {}, {}
+    numbered = {"fact_sessions": wh_ops.with_session_ids, "fact_times": wh_ops.with_time_log_ids}
     for name, df in wh.tables().items():
-        replace_table(wh_ops.with_session_ids(df) if name == "fact_sessions" else df, f"{run}/{name}")
+        replace_table(numbered[name](df) if name in numbered else df, f"{run}/{name}")
         new[name] = read_published(spark, f"{run}/{name}")
     unique = check_unique_ids(new)
     if not all(unique.values()):

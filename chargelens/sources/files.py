@@ -139,8 +139,12 @@ def export_raw_text(df: DataFrame, path: str) -> None:
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text folder as one row per line (``value``), with the file it came from."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), "value")
+    """The text files in ``path/extract_date=D/`` folders, one row per line: source_file, extract_date, value.
+
+    A line's place in its file is not known, so ``line_no`` is NULL.
+    """
+    lines = spark.read.schema("value string, extract_date date").option("lineSep", "\n").text(path)
+    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("bigint").alias("line_no"), "extract_date", "value")
 
 
 # ---------------------------------------------------------------- JSON

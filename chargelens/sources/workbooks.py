@@ -16,7 +16,7 @@ import xml.etree.ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -32,15 +32,7 @@ HEADER_ROW = 4
 DAILY_HEADERS = {"날짜": "charge_date", "충전소명": "station_name", "충전기 유형": "charger_type",
                  "충전량(kWh)": "energy_kwh"}
 
-CELLS = T.StructType(
-    [
-        T.StructField("source_path", T.StringType()),
-        T.StructField("row_no", T.LongType()),
-        T.StructField("header", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("is_text", T.BooleanType()),
-    ]
-)
+ROWS = "source_path string, " + ", ".join(f"{name} string" for name in DAILY_HEADERS.values())
 
 
 def _col_index(ref: str) -> int:
@@ -68,7 +60,7 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
 
 
 def decode_first_sheet(content: bytes, header_row: int = HEADER_ROW):
-    """Yield (row_no, header, value, is_text) for every data cell under a non-empty header."""
+    """Yield each data row as a dict of header to cell text; columns with a blank header are left out."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
@@ -83,64 +75,42 @@ def decode_first_sheet(content: bytes, header_row: int = HEADER_ROW):
             kind = c.get("t")
             v = c.find("m:v", NS)
             if kind == "s":
-                val, is_text = shared[int(v.text)], True
+                val = shared[int(v.text)]
             elif kind == "inlineStr":
                 is_ = c.find("m:is", NS)
-                val, is_text = (_text(is_) if is_ is not None else ""), True
+                val = _text(is_) if is_ is not None else ""
             elif kind == "str":
-                val, is_text = (v.text or "") if v is not None else "", True
+                val = (v.text or "") if v is not None else ""
             else:
-                val, is_text = (v.text if v is not None else None), False
-            cells[_col_index(c.get("r"))] = (val, is_text)
+                val = v.text if v is not None else None
+            cells[_col_index(c.get("r"))] = val
         rows[r] = cells
-    header = {i: v for i, (v, _) in rows.get(header_row, {}).items() if v not in (None, "")}
+    header = {i: v for i, v in rows.get(header_row, {}).items() if v not in (None, "")}
     for r in sorted(rows):
         if r <= header_row:
             continue
         cells = rows[r]
-        if not any(v not in (None, "") for v, _ in cells.values()):
-            continue
-        for i, name in header.items():
-            val, is_text = cells.get(i, (None, False))
-            yield r, name, val, is_text
+        if any(v not in (None, "") for v in cells.values()):
+            yield {name: cells.get(i) for i, name in header.items()}
 
 
-def _decode_batches(batches):
+def _decode_files(batches):
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for r, name, val, is_text in decode_first_sheet(bytes(content)):
-                out.append((path, r, name, val, is_text))
-        yield pd.DataFrame(out, columns=["source_path", "row_no", "header", "value", "is_text"])
-
-
-def workbook_cells(files: DataFrame) -> DataFrame:
-    """Long-format cells (source_path, row_no, header, value, is_text) of each file's first sheet.
-
-    Blank-header columns are dropped here, whatever they hold.
-    """
-    return files.select("path", "content").mapInPandas(_decode_batches, CELLS)
+            rows = [(path, *(row.get(header) for header in DAILY_HEADERS)) for row in decode_first_sheet(bytes(content))]
+            yield pd.DataFrame(rows, columns=["source_path", *DAILY_HEADERS.values()], dtype=object)
 
 
-def daily_rows_from_cells(cells: DataFrame) -> DataFrame:
-    """Pivot the daily-summary cells into typed rows.
+def daily_rows(files: DataFrame) -> DataFrame:
+    """Typed daily summaries from the first sheet of each workbook, decoded one file at a time.
 
-    The pivot keys are the row's file and number, so rows spread across
-    tasks; dates are serial day numbers, an empty energy cell is NULL.
+    Dates are serial day numbers; an empty energy cell is NULL.
     """
-    from pyspark.sql import functions as F
-
-    def pick(header):
-        return F.max(F.when(F.col("header") == header, F.col("value")))
-
-    wide = cells.groupBy("source_path", "row_no").agg(
-        *[pick(h).alias(c) for h, c in DAILY_HEADERS.items()]
-    )
     serial = F.col("charge_date").try_cast("double")
-    return wide.select(
+    return files.select("path", "content").mapInPandas(_decode_files, ROWS).select(
         "source_path",
         F.date_add(F.lit(SERIAL_EPOCH.isoformat()).cast("date"), F.floor(serial).cast("int")).alias("charge_date"),
-        F.col("station_name"),
-        F.col("charger_type"),
+        "station_name",
+        "charger_type",
         F.when(F.col("energy_kwh") != "", F.col("energy_kwh").try_cast("double")).alias("energy_kwh"),
     )

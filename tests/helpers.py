@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["charge_stations", "daily_charges", "charge_logs", "raw_lines", "workbooks"]
+TABLES = ["charge_stations", "daily_charges", "charge_logs", "raw_lines", "workbooks", "metered_charges"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,11 +2,13 @@
 
 import collections
 import datetime
+import shutil
 import unicodedata
 
 import pandas as pd
 import pytest
 
+from chargelens import session
 from chargelens.plans import usage
 from chargelens.sources.tables import load_inputs
 
@@ -116,3 +118,25 @@ def test_drop_unnamed_columns(spark):
 
     df = spark.createDataFrame([(1, "x", None)], "a int, `Unnamed: 1` string, `Unnamed: 2` string")
     assert drop_unnamed_columns(df).columns == ["a"]
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_repaired_names_keep_all_energy_and_need_no_second_repair(spark, request, which, tmp_path):
+    d = request.getfixturevalue(which)
+    first = {r.station_name: r for r in usage.repair_usage_names(spark, d).collect()}
+    resolved = {r.station_name: r.resolved_name for r in usage.resolve_unregistered_names(spark, d).collect() if r.resolved_name is not None}
+    registered = set(pd.read_parquet(f"{d}/charge_stations.parquet").station_name.dropna())
+    for table, kwh, recovered in (("daily_charges", "daily_kwh", "recovered_daily_rows"), ("charge_logs", "log_kwh", "recovered_log_rows")):
+        rows = pd.read_parquet(f"{d}/{table}.parquet")
+        rows["renamed"] = rows.station_name.isin(list(resolved))
+        rows["station_name"] = rows.station_name.map(lambda x: resolved.get(x, x))
+        sums = rows[rows.station_name.isin(registered)].groupby("station_name", observed=True).agg({"energy_kwh": "sum", "renamed": "sum"})
+        assert (rows.renamed.any() or which == "odd_dir") and set(sums.index) <= first.keys()
+        for name, r in first.items():
+            assert (r[kwh], r[recovered]) == ((pytest.approx(sums.energy_kwh[name], abs=1e-6), sums.renamed[name]) if name in sums.index else (0, 0))
+        shutil.copytree(session.output_path(spark, d, "repaired", f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    shutil.copy(f"{d}/charge_stations.parquet", tmp_path)
+    again = {r.station_name: r for r in usage.repair_usage_names(spark, str(tmp_path)).collect()}
+    assert again.keys() == first.keys()
+    for name, r in again.items():
+        assert (r.daily_kwh, r.log_kwh, r.recovered_daily_rows, r.recovered_log_rows) == (first[name].daily_kwh, first[name].log_kwh, 0, 0)
