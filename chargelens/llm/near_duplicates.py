@@ -7,10 +7,11 @@ probability equal to their weighted Jaccard similarity.  Texts that agree on a
 whole band of samples are candidates, and their exact similarity is computed.
 
 Identical texts are collapsed first and count as one.  Within a band, each text
-is compared with the band's first text; only those that fail are compared with
-further texts of the band, one from each of several hashed parts.  So the work
-grows with the number of texts in a band, not with its square, and a group of
-any size is joined through its links.
+is compared with the band's first text, which joins a group of any size through
+its links.  Where some fail, as when many texts share a template, all texts of
+the band are searched for further pairs exactly: two texts can only be similar
+if they share one of the rarest shingles of each, with enough weight from it on.
+Texts that are linked already are not compared again.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ FREQUENCY_BITS = 18
 #: Shingles in a smaller share of the documents all weigh the same.
 RARE_SHARE = 1e-3
 COMMON_WEIGHT = 0.75
-PARTS = 8
 SEED = 5
+#: Sums of weights in different orders may differ by this share.
+ROUNDING = 1e-6
 
 _ID_BITS = np.uint64(44)
 _ID_MASK = np.uint64((1 << 44) - 1)
@@ -83,15 +85,21 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
 
 
+def bucket_counts(docs: DataFrame) -> np.ndarray:
+    """In how many texts the shingles of each bucket stand."""
+    counts = docs.select("text").mapInArrow(_count_documents, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(1 << FREQUENCY_BITS)
+    n[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return n
+
+
 def shingle_weights(docs: DataFrame) -> np.ndarray:
     """Weight by inverse document frequency, for each bucket and from all documents.
 
     1 for rare shingles, down to ``COMMON_WEIGHT`` for one in every document.  The range is narrow on purpose: an edit
     next to a common phrase should not weigh much more than the same edit elsewhere.
     """
-    counts = docs.select("text").mapInArrow(_count_documents, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    n = np.zeros(1 << FREQUENCY_BITS)
-    n[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    n = bucket_counts(docs)
     usual = np.median(n)  # what other shingles of the bucket add
     share = np.maximum(n - usual, 0) / max(docs.count(), 1)
     idf = np.log((1 + RARE_SHARE) / (share.clip(0, 1) + RARE_SHARE)) / np.log((1 + RARE_SHARE) / RARE_SHARE)
@@ -176,6 +184,48 @@ def _verify(shared) -> callable:
     return step
 
 
+def _rarest_shingles(weights, counts, min_similarity: float) -> callable:
+    """For each text, the shingles of which a similar text must share one, with the text's weight and that from each on."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in w.blocks(batch, "text"):
+                text, shingle, n, _ = shingle_counts(part.column("text"))
+                weight = tf_idf(shingle, n, weights.value).astype(np.float64)
+                order = np.lexsort((shingle, counts.value[_bucket(shingle)], text))
+                text, shingle, weight = text[order], shingle[order], weight[order]
+                total = np.bincount(text, weights=weight, minlength=part.num_rows)
+                before = np.cumsum(weight) - weight
+                rest = total[text] - (before - before[np.searchsorted(text, text)])
+                pick = np.flatnonzero(rest >= min_similarity * total[text] * (1 - ROUNDING))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(text[pick])), part.column("group").take(pa.array(text[pick])), pa.array(shingle[pick].view(np.int64)), pa.array(total[text[pick]]), pa.array(rest[pick])],
+                    ["doc_id", "group", "shingle", "total", "rest"],
+                )
+
+    return step
+
+
+def _possible_pairs(rarest: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (doc_id, hub) from different groups that may be similar; every pair that is similar is among them.
+
+    Similar texts share at least ``need`` of their summed weight.  From their first common shingle on, in order of
+    rarity, each has at least that weight left.  Groups are paired first, so that a group's own texts never meet.
+    """
+    need = min_similarity / (1 + min_similarity) * (1 - ROUNDING)
+    enough = F.least("rest", "other_rest") >= need * (F.col("total") + F.col("other_total"))
+    smaller = rarest.where(F.col("rest") >= 2 * need * F.col("total"))
+    other = {"doc_id": "hub", "group": "other_group", "total": "other_total", "rest": "other_rest"}
+
+    def groups(df: DataFrame) -> DataFrame:
+        return df.groupBy("shingle", "group").agg(F.min("total").alias("total"), F.max("rest").alias("rest"))
+
+    met = groups(smaller).join(groups(rarest).withColumnsRenamed(other), "shingle").where((F.col("group") != F.col("other_group")) & enough)
+    one = met.select("shingle", "group", "other_group").join(smaller, ["shingle", "group"])
+    both = one.join(rarest.withColumnsRenamed(other), ["shingle", "other_group"]).where(enough & (F.col("total") <= F.col("other_total")))
+    return both.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """doc_id, class_id (the smallest doc_id of its class) and class_size for every document.
 
@@ -208,14 +258,18 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         return alike.where(F.col("similarity") >= min_similarity).select("doc_id", "hub")
 
     near = stored(links(stored(members.where("doc_id != hub").select("doc_id", "hub").distinct(), "pairs")), "links")
-    left = stored(members.where("doc_id != hub").join(near, ["doc_id", "hub"], "left_anti").select("band", "doc_id"), "left_over")
-    part = F.pmod(F.xxhash64("band", "doc_id"), F.lit(PARTS))
-    others = members.where("doc_id != hub").join(left.select("band").distinct(), "band", "left_semi").groupBy("band", part.alias("part")).agg(F.min("doc_id").alias("hub"))
-    more = left.join(stored(others.select("band", "hub"), "further_hubs"), "band").where("doc_id != hub")
-    more = more.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct()
-    near = near.unionByName(stored(links(stored(more, "further_pairs")), "further_links"))
-
-    classes = connected_components(near)
+    left = members.where("doc_id != hub").join(near, ["doc_id", "hub"], "left_anti").select("band").distinct()
+    crowded = members.where("doc_id != hub").join(stored(left, "crowded_bands"), "band", "left_semi").groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = members.where("doc_id != hub").join(stored(crowded.select("band"), "crowded_bands"), "band", "left_semi").select("doc_id").distinct()
+
+    classes = stored(connected_components(near), "linked_groups")
+    crowded = crowded.join(classes, crowded["doc_id"] == classes["node"], "left").select("doc_id", F.coalesce("component", "doc_id").alias("group"))
+    crowded = stored(texts.join(stored(crowded, "crowded"), "doc_id").select("doc_id", "group", "text"), "crowded_texts")
+    counts = spark.sparkContext.broadcast(bucket_counts(crowded))
+    rarest = crowded.mapInArrow(_rarest_shingles(idf, counts, min_similarity), "doc_id bigint, group bigint, shingle bigint, total double, rest double")
+    further = stored(links(stored(_possible_pairs(stored(rarest, "rarest_shingles"), min_similarity), "further_pairs")), "further_links")
+    if not further.isEmpty():
+        classes = connected_components(near.unionByName(further))
     named = firsts.join(classes, firsts["first"] == classes["node"], "left").select("code", F.coalesce("component", "first").alias("class_id"))
     known = usable.select("doc_id", "code").join(stored(named, "classes"), "code").select("doc_id", "class_id")
     alone = signed.where("bands is null or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))

@@ -73,6 +73,23 @@ def test_near_duplicates_are_joined_and_others_left_alone(spark):
     assert classes == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 7, 8: 7, 9: 9, 10: 10}
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(spark):
+    template = sentence(24, 160)
+    own = {i: sentence(3000 + i, 45).split() for i in range(150)}
+    texts = {i: f"{template} {' '.join(ws)}" for i, ws in own.items()}
+    texts |= {1000 + i: f"{template} {' '.join(ws[:19])} {sentence(4000 + i, 11)} {' '.join(ws[30:])}" for i, ws in own.items()}
+    docs = frame(spark, texts)
+    idf, column = near_duplicates.shingle_weights(docs), near_duplicates.pa.array(list(texts.values()))
+    ids, root = list(texts), {i: i for i in texts}
+    for k in range(1, len(ids)):
+        alike = near_duplicates.similarities(column[:-k], column[k:], idf)
+        for i in np.flatnonzero(alike >= near_duplicates.MIN_SIMILARITY):
+            one, other = sorted((root[ids[i]], root[ids[i + k]]))
+            root = {x: one if r == other else r for x, r in root.items()}
+    assert len(set(root.values())) == len(own)
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == root
+
+
 def test_benchmark_windows_survive_small_blocks(spark):
     item, short = sentence(31, 25), "Only Three words"
     items = spark.createDataFrame([(1, item), (2, short), (3, None), (4, "..."), (1, item)], "item_id long, text string")
