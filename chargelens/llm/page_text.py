@@ -27,7 +27,7 @@ BLOCKS = frozenset(
     "html body article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul address".split()
 )
-SKIPPED = frozenset("script style head title template noscript svg iframe object select option textarea button canvas math audio video".split())
+SKIPPED = frozenset("script style title template noscript svg iframe object select option textarea button canvas math audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of the second kind ends an open element of the first.
 ENDS = {"p": BLOCKS, "li": frozenset(["li"]), "dd": frozenset(["dd", "dt"]), "dt": frozenset(["dd", "dt"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
@@ -63,6 +63,7 @@ class PageTree(HTMLParser):
         self.held: list[str] = []
         self.skipped: list[str] = []
         self.links = 0
+        self.head = False
         self.feed(html)
         self.close()
         self._end_text()
@@ -89,11 +90,14 @@ class PageTree(HTMLParser):
             return
         if tag in SKIPPED:
             self.skipped.append(tag)
+        elif tag == "head":  # all that may stand in it is skipped by itself; anything else ends it, as its end tag is optional
+            self.head = True
         elif tag == "br":
             self.held.append(" ")
         elif tag == "a":
             self.links += 1
         elif tag in BLOCKS:
+            self.head = False
             self._end_text()
             if tag in ("html", "body"):
                 return
@@ -109,7 +113,10 @@ class PageTree(HTMLParser):
             self.nodes.append(Node(tag, parent, hints, label))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
+        if tag == "head" and self.head:
+            self.head = False
+            self.skipped.clear()
+        elif self.skipped:
             if tag == self.skipped[-1]:
                 self.skipped.pop()
         elif tag == "a":
@@ -121,7 +128,8 @@ class PageTree(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.skipped and not (self.head and data.isspace()):
+            self.head = False
             self.held.append(data)
             node, n = self.nodes[self.open[-1][1]], len(data)
             node.chars += n

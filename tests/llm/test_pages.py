@@ -25,6 +25,8 @@ def test_messages_give_exact_probabilities():
 @pytest.mark.parametrize("html, expected", [
     (f"<div class='top-nav'><a>Home</a></div><div class='article-body'><p>{LINE}\n  {LINE}<p>A &amp; B<br>C</div><div class='user-comments'><p>{LINE}</p></div>", [f"{LINE} {LINE}", "A & B C"]),
     (f"<body><aside>{LINE}</aside><main><h1>T</h1><p>{LINE}</p><form><p>{LINE}</p></form></main><script>var a='<p>x</p>'</script>", ["T", LINE]),
+    (f"<html><head><title>T</title><meta charset='utf-8'><style>p {{}}</style><body><article><p>{LINE}</p></article></body></html>", [LINE]),
+    (f"<head>\n<title>T</title>\n<article><p>{LINE}</p></article>", [LINE]),
     ("no tags at all", ["no tags at all"]), ("", []), (None, []), ("<p><p></div></p>", []),
 ])
 def test_layouts(html, expected):
