@@ -5,7 +5,8 @@ Other identifiers (access keys, passwords) do not, but stand in the same kind of
 places.  Starting from the known finds as seeds, two scores are refined in
 turns over the whole corpus: how often a preceding word introduces identifiers,
 and how often tokens of one shape follow such words, where words seen more often
-count more.  Tokens of a shape that scores high are identifiers too.
+count more.  A token is an identifier if its own pattern, the word before it
+together with its shape, scores high.
 
 All work is done by built-in functions.  A text is read once; only its finds
 and identifier-like tokens travel further.  Positions count characters from 0.
@@ -78,8 +79,11 @@ def _shape(value: Column) -> Column:
     return F.when(name != "", F.lower(name)).otherwise(mix)
 
 
-def _shape_scores(found: DataFrame) -> DataFrame:
-    """The score of each shape, refined in turns with those of preceding words; finds of a known kind stay at 1."""
+def _pattern_scores(found: DataFrame) -> DataFrame:
+    """The score of each pattern (before, shape), from scores of shapes and words refined in turns.
+
+    Finds of a known kind stay at 1.  A word's record outweighs the shape the more often the word was seen.
+    """
     spark = found.sparkSession
     edges = found.where("before != ''").groupBy("before", "shape", (F.col("kind") != "other").alias("seed")).agg(F.count("*").alias("n"))
     replace_table(edges, path := run_path(spark, "identifier_contexts"))
@@ -96,7 +100,12 @@ def _shape_scores(found: DataFrame) -> DataFrame:
         shapes = edges.where("not seed").join(words, "before").groupBy("shape").agg((F.sum(weight * F.col("word_score")) / (F.sum(weight) + PRIOR)).alias("shape_score"))
         replace_table(shapes, path := run_path(spark, "shape_scores"))
         shapes = read_published(spark, path)
-    return shapes
+    scored = edges.where("not seed").join(shapes, "shape")
+    record = edges.join(shapes, "shape", "left").groupBy("before").agg(
+        F.sum(F.col("n") * F.when(F.col("seed"), 1.0).otherwise(F.coalesce("shape_score", F.lit(0.0)))).alias("sure"), F.sum("n").alias("seen")
+    )
+    patterns = scored.join(record, "before").select("before", "shape", ((F.col("sure") + PRIOR * F.col("shape_score")) / (F.col("seen") + PRIOR)).alias("score"))
+    return patterns.unionByName(shapes.select(F.lit("").alias("before"), "shape", F.col("shape_score").alias("score")))
 
 
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -114,8 +123,7 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     apart = F.filter("other", lambda x: ~F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
     read = read.select("doc_id", "text_hash", "row", known.alias("known"), "other").select("doc_id", "text_hash", "row", "known", F.when(F.size("known") > 0, apart).otherwise(F.col("other")).alias("other"))
     found = read.select("row", F.explode(F.concat("known", "other")).alias("x")).select("row", "x.*").withColumn("shape", _shape(F.col("value"))).drop("value")
-    shapes = _shape_scores(found)
-    sure = found.where("kind = 'other'").join(shapes.where(F.col("shape_score") >= min_score), "shape")
+    sure = found.where("kind = 'other'").join(_pattern_scores(found).where(F.col("score") >= min_score), ["before", "shape"])
     per_row = sure.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("more"))
     plain = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
     more = F.transform("more", lambda x: F.struct(F.lit("other").alias("kind"), x["start"].alias("start"), x["end"].alias("end")))

@@ -140,6 +140,24 @@ def test_known_formats_match_plain_patterns(spark):
         assert [tuple(x) for x in r.known] == expected
 
 
+def introduced_texts():
+    """Texts where "reach:" introduces addresses and "build" harmless names; all are made up for the tests."""
+    texts = {i: f"{sentence(i, 9)} reach: u{i}@mail.example {sentence(500 + i, 9)}" for i in range(40)}
+    return texts | {100 + i: f"{sentence(700 + i, 9)} build release-2024{i:02}-x {sentence(800 + i, 9)} address" for i in range(40)}
+
+
+def learned_from(spark, new):
+    texts = introduced_texts() | new
+    got = {r.doc_id: [texts[r.doc_id][x.start : x.end] for x in r.learned] for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    assert not any(got[i] for i in introduced_texts())
+    return [got[i] for i in new]
+
+
+def test_the_word_before_decides_on_a_common_shape(spark):
+    new = {200: "the reach: release-202477-y it", 201: "then build release-202478-z it"}
+    assert learned_from(spark, new) == [["release-202477-y"], []]
+
+
 def test_masking_leaves_the_rest_of_the_text(spark):
     docs = frame(spark, {1: "write to me@here.org or 10.0.0.1 now", 2: "nothing here", 3: None})
     got = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
