@@ -8,8 +8,11 @@ and how often tokens of one shape follow such words, where words seen more often
 count more.  A token is an identifier if its own pattern, the word before it
 together with its shape, scores high.
 
-All work is done by built-in functions.  A text is read once; only its finds
-and identifier-like tokens travel further.  Positions count characters from 0.
+Short, all-digit or all-letter identifiers look like any other token.  They are
+found by words that nearly always introduce identifiers: what follows such a
+word is one too, unless it mostly stands elsewhere, as ordinary words do.
+
+All work is done by built-in functions.  Positions count characters from 0.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ PATTERNS = {
     # Identifier-like: a token of twelve or more characters with both letters and digits.
     "other": r"(?<![^\s])(?=[^\s]*[0-9])(?=[^\s]*[A-Za-z])[A-Za-z0-9_=+/\"'-]{12,}+",
 }
+#: Any token: what stands between white space, brackets, quotes, colons and the like, without the stops at its end.
+TOKEN = r"(?:[.!?]*+[^\s:=()\[\]{}<>\"',;.!?]++)++"
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
 ROUNDS = 4
 MIN_SCORE = 0.5
@@ -55,7 +60,7 @@ def _valid(kind: str, value: Column) -> Column:
 def _finds(text: Column, kind: str) -> Column:
     """All matches of one kind, in order: kind, start, end, the word before and the value."""
     pattern = PATTERNS[kind]
-    row = "array<struct<kind: string, start: int, end: int, before: string, value: string>>"
+    row = "array<struct<kind: string, start: int, end: int, before: string, word: string, value: string>>"
     pieces, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(row).alias("found"))
 
@@ -63,7 +68,8 @@ def _finds(text: Column, kind: str) -> Column:
         begin = done["at"] + F.char_length(pair["piece"])
         end = begin + F.char_length(pair["value"])
         before = F.lower(F.regexp_extract(F.right(pair["piece"], F.lit(40)), r"([^\s]+)\s+$", 1))
-        found = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), before.alias("before"), pair["value"].alias("value"))
+        word = F.lower(F.coalesce(F.try_element_at(F.regexp_extract_all(F.right(pair["piece"], F.lit(40)), F.lit(TOKEN), F.lit(0)), F.lit(-1)), F.lit("")))
+        found = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), before.alias("before"), word.alias("word"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
     pairs = F.zip_with(F.slice(pieces, F.lit(1), F.size(values)), values, lambda piece, value: F.struct(piece.alias("piece"), value.alias("value")))
@@ -108,6 +114,41 @@ def _pattern_scores(found: DataFrame) -> DataFrame:
     return patterns.unionByName(shapes.select(F.lit("").alias("before"), "shape", F.col("shape_score").alias("score")))
 
 
+def _introduced(docs: DataFrame, found: DataFrame, min_score: float) -> DataFrame:
+    """text_hash and ``introduced``, the (start, end) of tokens after words that nearly always introduce identifiers."""
+    spark = docs.sparkSession
+
+    def stored(df: DataFrame, what: str) -> DataFrame:
+        replace_table(df, path := run_path(spark, what))
+        return read_published(spark, path)
+
+    tokens = F.regexp_extract_all(F.col("text"), F.lit(TOKEN), F.lit(0))
+    counts = stored(docs.select(F.explode(tokens).alias("token")).groupBy(F.lower("token").alias("token")).agg(F.count("*").alias("n")), "token_counts")
+    known = found.where("kind != 'other' and word != ''").groupBy("word").agg(F.count("*").alias("finds"), F.countDistinct("value").alias("known"))
+    words = stored(known.join(counts, known["word"] == counts["token"]).where(F.col("finds") >= min_score * (F.col("n") + PRIOR)).select("word", "known"), "introducing_words")
+
+    after = F.zip_with(F.concat(F.array(F.lit("")), tokens), tokens, lambda word, token: F.struct(F.lower(word).alias("word"), F.lower(token).alias("token")))
+    each = docs.select(F.xxhash64("text").alias("text_hash"), F.posexplode(after).alias("at", "x")).select("text_hash", "at", "x.*").where("token is not null")
+    each = stored(each.join(words, "word"), "introduced_tokens")
+    # Copies of one identifier say no more than the first, so different ones are counted.
+    sure = each.groupBy("word", "known").agg(F.countDistinct("token").alias("n")).select("word", (F.col("known") / (F.greatest("n", "known") + PRIOR)).alias("score"))
+    follow = each.join(sure.where(F.col("score") >= min_score), "word")
+    usual = follow.groupBy("token").agg(F.sum("score").alias("score")).join(counts, "token").where(F.col("score") >= min_score * F.col("n")).select("token")
+    chosen = stored(follow.join(usual, "token").groupBy("text_hash").agg(F.collect_set("at").alias("chosen")), "chosen_tokens")
+
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(chosen, "text_hash").dropDuplicates(["text_hash"])
+    lengths = F.zip_with(F.split("text", TOKEN, -1), tokens, lambda gap, token: F.struct(F.char_length(gap).alias("gap"), F.char_length(token).alias("token")))
+    start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("found"))
+
+    def place(done: Column, x: Column) -> Column:
+        begin = done["at"] + x["gap"]
+        end = begin + F.coalesce(x["token"], F.lit(0))
+        found = F.when(F.array_contains("chosen", done["i"]), F.concat(done["found"], F.array(F.struct(begin.alias("start"), end.alias("end"))))).otherwise(done["found"])
+        return F.struct((done["i"] + 1).alias("i"), end.alias("at"), found.alias("found"))
+
+    return stored(texts.select("text_hash", F.aggregate(lengths, start, place, lambda done: done["found"]).alias("introduced")), "introduced")
+
+
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Each document's doc_id, text_hash, ``known`` finds (by kind, then start) and ``learned`` ones (by start).
 
@@ -122,13 +163,16 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     known = F.concat(*KINDS)
     apart = F.filter("other", lambda x: ~F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
     read = read.select("doc_id", "text_hash", "row", known.alias("known"), "other").select("doc_id", "text_hash", "row", "known", F.when(F.size("known") > 0, apart).otherwise(F.col("other")).alias("other"))
-    found = read.select("row", F.explode(F.concat("known", "other")).alias("x")).select("row", "x.*").withColumn("shape", _shape(F.col("value"))).drop("value")
+    found = read.select("row", F.explode(F.concat("known", "other")).alias("x")).select("row", "x.*").withColumn("shape", _shape(F.col("value")))
     sure = found.where("kind = 'other'").join(_pattern_scores(found).where(F.col("score") >= min_score), ["before", "shape"])
     per_row = sure.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("more"))
     plain = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
-    more = F.transform("more", lambda x: F.struct(F.lit("other").alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
-    return read.join(per_row, "row", "left").select("doc_id", "text_hash", F.transform("known", plain).alias("known"), F.coalesce(more, none).alias("learned"))
+    none = F.array().cast("array<struct<start: int, end: int>>")
+    both = read.join(per_row, "row", "left").join(_introduced(docs, found, min_score), "text_hash", "left").withColumn("more", F.coalesce("more", none))
+    overlaps = lambda x, spans: F.exists(spans, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+    new = F.filter(F.coalesce("introduced", none), lambda x: ~overlaps(x, "known") & ~overlaps(x, "more"))
+    learned = F.transform(F.sort_array(F.concat("more", new)), lambda x: F.struct(F.lit("other").alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    return both.select("doc_id", "text_hash", F.transform("known", plain).alias("known"), learned.alias("learned"))
 
 
 def joined_spans(spans: Column) -> Column:

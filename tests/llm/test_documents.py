@@ -158,6 +158,12 @@ def test_the_word_before_decides_on_a_common_shape(spark):
     assert learned_from(spark, new) == [["release-202477-y"], []]
 
 
+def test_identifiers_of_any_shape_are_found_after_introducing_words(spark):
+    # The numbers and passwords are made up for the test.
+    new = {200: "reach 078-05-1120 now", 201: "so reach:AB123456C.", 202: "reach (hunterword) at", 203: "the reach address is"}
+    assert learned_from(spark, new) == [["078-05-1120"], ["AB123456C"], ["hunterword"], []]
+
+
 def test_masking_leaves_the_rest_of_the_text(spark):
     docs = frame(spark, {1: "write to me@here.org or 10.0.0.1 now", 2: "nothing here", 3: None})
     got = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
