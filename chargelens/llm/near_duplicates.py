@@ -66,7 +66,8 @@ def shingle_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     whole = np.array([int(x) % (1 << 64) for x in whole], dtype=np.uint64)
     text, here = np.append(text, short).astype(np.uint64), np.append(here[at], whole)
     keys, n = np.unique(text << _ID_BITS | here >> np.uint64(20), return_counts=True)
-    mixed = names * (2 * (np.arange(len(names)) - np.repeat(words.offsets[:-1], words.counts)).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    place = (np.arange(len(names)) - np.repeat(words.offsets[:-1], words.counts)).astype(np.uint64)
+    mixed = w.pair_names(w.pair_names(names, place), place)  # once leaves the upper half of the sum blind to word order
     sums = np.zeros(len(names) + 1, dtype=np.uint64)
     np.cumsum(mixed, out=sums[1:])
     return (keys >> _ID_BITS).astype(np.int64), keys & _ID_MASK, n, w.pair_names(sums[words.offsets[1:]] - sums[words.offsets[:-1]], words.counts.astype(np.uint64))

@@ -73,6 +73,12 @@ def test_near_duplicates_are_joined_and_others_left_alone(spark):
     assert classes == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 7, 8: 7, 9: 9, 10: 10}
 
 
+def test_texts_of_other_word_order_have_other_fingerprints():
+    texts = ["a b b a", "b a a b", "a b c c b a", "c a b b a c", "A  b b a"]
+    code = near_duplicates.shingle_counts(near_duplicates.pa.array(texts))[3].tolist()
+    assert len(set(code)) == 4 and code[0] == code[4]
+
+
 def test_near_duplicates_are_found_among_texts_of_one_template(spark):
     template = sentence(24, 160)
     own = {i: sentence(3000 + i, 45).split() for i in range(150)}
