@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelens.llm import decontamination, hosts, language, mixing, near_duplicates, page_text, personal_data, quality, repeats, toxicity
+from chargelens.llm import (
+    decontamination, divergence, hosts, language, licenses, manifest, mixing, near_duplicates, page_text, personal_data, quality, repeats, toxicity
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +84,29 @@ def near_duplicates_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return page_text.extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the dataset's tree of hashes, with a fifth of the texts altered in letter case to show that it is noticed."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    received = F.when(_remainder(5) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    checked = manifest.check_documents(table(spark, data_dir, "documents"), received)
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from the others of its language, and what stands out in it."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names."""
+    found = licenses.find_licenses(table(spark, data_dir, "documents"))
+    at = F.transform("stated", lambda x: x["at"].cast("long"))
+    base, more = licenses.stated_labels(F.col("stated")), F.transform("recognised", lambda x: x["label"])
+    best = F.coalesce(F.array_max(F.transform("recognised", lambda x: x["share"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("stated").cast("long").alias("n_base"), F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"), F.array_join(F.array_sort(F.array_distinct(F.concat(base, more))), ",").alias("labels"),
+        F.when(F.size("stated") > 0, 1.0).otherwise(best).alias("score"),
+    )
