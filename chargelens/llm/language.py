@@ -1,12 +1,12 @@
 """Language identification: known words first, then ever shorter character n-grams.
 
-A word that is common in some language counts by its log frequency in each
-language.  Any other word is scored by its four-character sequences, and if
+A word seen in training counts by its log frequency in each language, however
+rare it is.  Any other word is scored by its four-character sequences, and if
 none of these was ever seen, by three, two and single characters.
 
-Counts come from every labelled document.  The model that is sent to the tasks
-holds only words making up at least ``MIN_SHARE`` of a language's words, so at
-most ``1 / MIN_SHARE`` words for each language, and n-gram tables of fixed size.
+Counts come from every labelled document.  Tasks are sent n-gram tables of fixed
+size and the ``MAX_WORDS`` most frequent words.  If there are more words, texts
+look up the others by a join, which gives the same scores.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.llm import words as w
+from chargelens.session import run_path
+from chargelens.sources.parquet_tables import read_published, replace_table
 
-MIN_SHARE = 1e-4
+MAX_WORDS = 1_000_000
 ORDERS = (4, 3, 2, 1)
 GRAM_BITS = 16
 COUNT_BYTES = 16 << 20
@@ -58,42 +60,50 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(lang, order, seen.astype(np.int64), sums[seen].astype(np.int64))
 
 
-def learn_languages(docs: DataFrame, min_share: float = MIN_SHARE) -> dict:
-    """Word and n-gram log frequencies of each language, from all rows of ``docs`` (text, lang) that have both."""
-    counts = (
-        docs.where("lang is not null and text is not null").select("text", "lang")
-        .mapInArrow(_count, "lang string, kind int, item bigint, n bigint").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
-    )
-    shares = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
-    kept = counts.where("kind > 0").unionByName(
-        counts.where("kind = 0").join(F.broadcast(shares.where("kind = 0").select("lang", "total")), "lang").where(F.col("n") >= min_share * F.col("total")).drop("total")
-    )
-    table = kept.toPandas()
-    langs = sorted(table["lang"].unique())
+def _stored(df: DataFrame, what: str) -> DataFrame:
+    spark = df.sparkSession
+    replace_table(df, path := run_path(spark, what))
+    return read_published(spark, path)
+
+
+def _logs(n: np.ndarray, total: np.ndarray, kinds: int) -> np.ndarray:
+    return np.log((n + 0.5) / (total + 0.5 * kinds)).astype(np.float32)
+
+
+def learn_languages(docs: DataFrame, max_words: int = MAX_WORDS) -> tuple[dict, DataFrame | None]:
+    """Word and n-gram log frequencies of each language, from all rows of ``docs`` (text, lang) that have both.
+
+    Returns the model and, if there are over ``max_words`` words, a table (word, logs) of the less frequent ones.
+    """
+    labelled = docs.where("lang is not null and text is not null").select("text", "lang")
+    counts = _stored(labelled.mapInArrow(_count, "lang string, kind int, item bigint, n bigint").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")), "language_counts")
+    size = {(r["lang"], r["kind"]): r["n"] for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect()}
+    langs = sorted({lang for lang, _ in size})
     model: dict = {"langs": langs, "grams": {}, "words": np.zeros(0, dtype=np.uint64), "logs": np.zeros((0, len(langs)), dtype=np.float32)}
     if not langs:
-        return model
-    column = {x: i for i, x in enumerate(langs)}
-    size = {(r["lang"], r["kind"]): r["total"] for r in shares.collect()}
+        return model, None
+    by_lang = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(langs)]
+    columns = [f"n{i}" for i in range(len(langs))]
+    table = counts.where("kind > 0").groupBy("kind", "item").agg(*by_lang).toPandas()
     for order in ORDERS:
-        n = np.zeros((1 << GRAM_BITS, len(langs)), dtype=np.float64)
-        part = table[table["kind"] == order]
-        n[part["item"].to_numpy(), part["lang"].map(column).to_numpy()] = part["n"].to_numpy()
-        total = np.array([size.get((x, order), 0) for x in langs])
-        seen = n.sum(axis=1) > 0
-        logs = np.log((n + 0.5) / (total + 0.5 * (1 << GRAM_BITS))).astype(np.float32)
-        model["grams"][order] = (seen, logs)
-    part = table[table["kind"] == 0]
-    names, row = np.unique(part["item"].to_numpy().view(np.uint64), return_inverse=True)
-    n = np.zeros((len(names), len(langs)))
-    n[row, part["lang"].map(column).to_numpy()] = part["n"].to_numpy()
-    total = np.array([max(size.get((x, 0), 0), 1) for x in langs])
-    model["words"], model["logs"] = names, np.log(np.maximum(n / total, min_share / 10)).astype(np.float32)
-    return model
-
-
-def word_scores(words: w.Words, model: dict) -> np.ndarray:
-    """For each word, its log score in each language."""
+        part, n = table[table["kind"] == order], np.zeros((1 << GRAM_BITS, len(langs)))
+        n[part["item"].to_numpy()] = part[columns].to_numpy()
+        model["grams"][order] = (n.sum(axis=1) > 0, _logs(n, np.array([size.get((x, order), 0) for x in langs]), 1 << GRAM_BITS))
+    words = _stored(counts.where("kind = 0").groupBy("item").agg(*by_lang, F.sum("n").alias("n")), "language_words")
+    total, distinct = np.array([size.get((x, 0), 0) for x in langs]), words.count()
+    rare = None
+    if distinct > max_words:
+        usual = words.agg(F.percentile_approx("n", 1 - max_words / distinct)).first()[0]
+        logs = F.array(*(F.log((F.col(c) + 0.5) / (int(t) + 0.5 * distinct)).cast("float") for c, t in zip(columns, total)))
+        rare = words.where(F.col("n") <= usual).select(F.col("item").alias("word"), logs.alias("logs"))
+        words = words.where(F.col("n") > usual)
+    table = words.select("item", *columns).toPandas().sort_values("item", key=lambda x: x.to_numpy().view(np.uint64))
+    model["words"], model["logs"] = table["item"].to_numpy().view(np.uint64), _logs(table[columns].to_numpy(), total, distinct)
+    return model, rare
+
+
+def word_scores(words: w.Words, model: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, its log score in each language, and whether the model holds the word itself."""
     names, known = w.fingerprints(words), model["words"]
     out = np.zeros((len(names), len(model["langs"])), dtype=np.float32)
     open_ = np.ones(len(names), dtype=bool)
@@ -101,6 +111,7 @@ def word_scores(words: w.Words, model: dict) -> np.ndarray:
         at = np.minimum(np.searchsorted(known, names), len(known) - 1)
         hit = known[at] == names
         out[hit], open_ = model["logs"][at[hit]], ~hit
+    held = ~open_
     chars = w.Characters(words)
     for order in ORDERS:
         if not open_.any():
@@ -114,39 +125,84 @@ def word_scores(words: w.Words, model: dict) -> np.ndarray:
         for i in range(out.shape[1]):
             out[some, i] = np.bincount(word, weights=logs[bucket, i], minlength=len(names))[some] / n[some]
         open_ &= ~some
-    return out
+    return out, held
+
+
+def _answers(doc_id: pa.Array, total: np.ndarray, lettered: pa.Array, langs: list[str]) -> pa.RecordBatch:
+    """The best language of each text and its probability, from the texts' log scores."""
+    best = total.argmax(axis=1)
+    sure = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+    known = lettered.to_numpy(zero_copy_only=False).astype(bool)
+    return pa.RecordBatch.from_arrays([doc_id, pa.array(np.where(known, np.array(langs, dtype=object)[best], UNKNOWN), pa.string()), pa.array(np.where(known, sure, 0.0))], ["doc_id", "lang_pred", "score"])
+
+
+def _scored(part: pa.RecordBatch, model: dict, rest: bool) -> tuple[np.ndarray, tuple | None]:
+    """Log scores of each text; with ``rest``, words the model doesn't hold are left out and returned one by one."""
+    words = w.split(part.column("text"), w.LETTERS, w.LOWER)
+    scores, held = word_scores(words, model)
+    text = words.text_of_word()
+    counted = held if rest else np.ones(len(held), dtype=bool)
+    total = np.stack([np.bincount(text[counted], weights=scores[counted, i], minlength=part.num_rows) for i in range(scores.shape[1])], axis=1)
+    return total, (w.fingerprints(words)[~held], text[~held], scores[~held]) if rest else None
 
 
 def _predict(shared) -> callable:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        langs = np.array(model["langs"] or [UNKNOWN], dtype=object)
         for batch in batches:
             for part in w.blocks(batch, "text"):
-                words = w.split(part.column("text"), w.LETTERS, w.LOWER)
-                total = np.zeros((part.num_rows, len(langs)))
-                if model["langs"] and len(words.starts):
-                    scores, text = word_scores(words, model), words.text_of_word()
-                    for i in range(len(langs)):
-                        total[:, i] = np.bincount(text, weights=scores[:, i], minlength=part.num_rows)
-                best = total.argmax(axis=1)
-                sure = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-                lettered = part.column("lettered").to_numpy(zero_copy_only=False).astype(bool) & bool(model["langs"])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.where(lettered, langs[best], UNKNOWN), pa.string()), pa.array(np.where(lettered, sure, 0.0))],
-                    ["doc_id", "lang_pred", "score"],
-                )
+                yield _answers(part.column("doc_id"), _scored(part, shared.value, False)[0], part.column("lettered"), shared.value["langs"])
+
+    return step
+
+
+def _score_frequent(shared) -> callable:
+    """Scores from the words that the model holds; each distinct other word comes with its count and what its n-grams say."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in w.blocks(batch, "text"):
+                total, (name, text, scores) = _scored(part, shared.value, True)
+                order = np.lexsort((name, text))
+                name, text, scores = name[order], text[order], scores[order]
+                first = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))[: len(name)])
+                n, width = np.diff(np.append(first, len(name))), scores.shape[1]
+                lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * width), pa.array(x.ravel()))
+                words = pa.StructArray.from_arrays([pa.array(name[first].view(np.int64)), pa.array(n), lists(scores[first])], ["word", "n", "by_grams"])
+                at = np.searchsorted(text[first], np.arange(part.num_rows + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lettered"), lists(total), pa.ListArray.from_arrays(pa.array(at), words)], ["doc_id", "lettered", "total", "others"])
 
     return step
 
 
-def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
+def _add_rare_words(scored: DataFrame, rare: DataFrame, langs: list[str]) -> DataFrame:
+    """Complete the scores with the words of ``rare``; words that are in neither count by their n-grams."""
+    scored = _stored(scored.withColumn("row", F.monotonically_increasing_id()), "frequent_word_scores")
+    each = scored.select("row", F.explode("others").alias("x")).select("row", "x.*").join(rare, "word", "left").withColumn("logs", F.coalesce("logs", "by_grams"))
+    more = each.groupBy("row").agg(*(F.sum(F.col("n") * F.col("logs")[i].cast("double")).alias(f"s{i}") for i in range(len(langs))))
+    total = F.array(*(F.col("total")[i] + F.coalesce(f"s{i}", F.lit(0.0)) for i in range(len(langs)))).alias("total")
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = batch.column("total").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                yield _answers(batch.column("doc_id"), scores, batch.column("lettered"), langs)
+
+    return scored.join(more, "row", "left").select("doc_id", "lettered", total).mapInArrow(step, "doc_id bigint, lang_pred string, score double")
+
+
+def identify_languages(docs: DataFrame, learn_from: Column, max_words: int = MAX_WORDS) -> DataFrame:
     """Predict each document's language: doc_id, lang_pred and the model's probability for it.
 
     ``learn_from`` selects the labelled rows of ``docs`` (doc_id, text, lang) that the model may learn from; lang is
     read nowhere else.  A text that is NULL or has no letter gets ``und`` with score 0, and so does every text if
     nothing was learned.  Equal scores go to the language that comes first by name.
     """
-    model = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.where(learn_from)))
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lettered).mapInArrow(_predict(model), "doc_id bigint, lang_pred string, score double")
+    model, rare = learn_languages(docs.where(learn_from), max_words)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    if not model["langs"]:
+        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    if rare is None:
+        return texts.mapInArrow(_predict(shared), "doc_id bigint, lang_pred string, score double")
+    others = "array<struct<word: bigint, n: bigint, by_grams: array<float>>>"
+    return _add_rare_words(texts.mapInArrow(_score_frequent(shared), f"doc_id bigint, lettered boolean, total array<double>, others {others}"), rare, model["langs"])

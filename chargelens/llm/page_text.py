@@ -27,7 +27,7 @@ BLOCKS = frozenset(
     "html body article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul address".split()
 )
-SKIPPED = frozenset("script style title template noscript svg iframe object select option textarea button canvas math audio video".split())
+SKIPPED = frozenset("script style title template noscript svg iframe object select datalist textarea button canvas annotation audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of the second kind ends an open element of the first.
 ENDS = {"p": BLOCKS, "li": frozenset(["li"]), "dd": frozenset(["dd", "dt"]), "dt": frozenset(["dd", "dt"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
@@ -61,7 +61,7 @@ class PageTree(HTMLParser):
         self.texts: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
         self.held: list[str] = []
-        self.skipped: list[str] = []
+        self.skipped: list[str] = []  # the skipped element and the open ones inside it
         self.links = 0
         self.head = False
         self.feed(html)
@@ -85,7 +85,7 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.skipped:
-            if tag == self.skipped[-1]:
+            if tag not in VOID:
                 self.skipped.append(tag)
             return
         if tag in SKIPPED:
@@ -116,10 +116,15 @@ class PageTree(HTMLParser):
         if tag == "head" and self.head:
             self.head = False
             self.skipped.clear()
-        elif self.skipped:
-            if tag == self.skipped[-1]:
-                self.skipped.pop()
-        elif tag == "a":
+            return
+        if self.skipped:
+            if tag in self.skipped:  # also ends what was left open inside
+                del self.skipped[len(self.skipped) - 1 - self.skipped[::-1].index(tag) :]
+                return
+            if all(tag != x for x, _ in self.open[1:]):
+                return
+            self.skipped.clear()  # the element around it ends, and so does a skipped one without an end tag
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS and tag not in ("html", "body"):
             for depth in range(len(self.open) - 1, 0, -1):

@@ -23,6 +23,8 @@ from chargelens.sources.parquet_tables import read_published, replace_table
 
 BITS = 14
 SAMPLE_ROWS = 4_000
+#: Characters that the sample holds, about; longer texts make a smaller sample.
+SAMPLE_CHARS = 20_000_000
 MIN_SCORE = 0.3
 EPOCHS = 60
 SEED = 11
@@ -125,7 +127,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = w.split(part.column("text"))
             cast = votes(words, w.fingerprints(words), part.num_rows)
             code = cast.astype(np.int64) @ 3 ** np.arange(len(HEURISTICS))
-            yield pa.RecordBatch.from_arrays([part.column("spot"), pa.array(code)], ["spot", "votes"])
+            yield pa.RecordBatch.from_arrays([part.column("spot"), pa.array(code), pa.array(np.diff(words.bytes_at))], ["spot", "votes", "chars"])
 
 
 def _score(shared) -> callable:
@@ -147,17 +149,18 @@ def learn_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray
     spark = docs.sparkSession
     spot = F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "text"), F.lit(1 << 30)).alias("spot")
     path = run_path(spark, "quality_votes")
-    replace_table(docs.select("text", spot).mapInArrow(_vote, "spot bigint, votes bigint"), path)
-    patterns = read_published(spark, path).groupBy("votes").count().orderBy("votes").toPandas()  # at most three to the power of the heuristics
+    replace_table(docs.select("text", spot).mapInArrow(_vote, "spot bigint, votes bigint, chars bigint"), path)
+    by_votes = read_published(spark, path).groupBy("votes").agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
+    patterns = by_votes.orderBy("votes").toPandas()  # at most three to the power of the heuristics
     if patterns.empty:
         return np.zeros((1 << BITS) + 1)
     code = patterns["votes"].to_numpy()
     good, _ = estimate_accuracies(np.stack([code // 3**k % 3 for k in range(len(HEURISTICS))], axis=1), patterns["count"].to_numpy().astype(float))
-    limit = int(min(1, sample_rows / patterns["count"].sum()) * (1 << 30))
-    texts = docs.select("text", spot).where((F.col("spot") < limit) & (F.char_length("text") <= 20_000)).orderBy("spot", "text").toPandas()["text"]
+    limit = int(min(1, sample_rows / patterns["count"].sum(), SAMPLE_CHARS / max(patterns["chars"].sum(), 1)) * (1 << 30))
+    texts = docs.select("text", spot).where((F.col("spot") < limit) & F.col("text").isNotNull()).orderBy("spot", "text").toPandas()["text"]
     parts = []
-    for i in range(0, len(texts), 200):  # in small parts, to save memory
-        some = texts[i : i + 200].tolist()
+    for i in range(0, len(texts), 100):  # in small parts, to save memory
+        some = texts[i : i + 100].tolist()
         words = w.split(pa.array(some, pa.string()))
         names = w.fingerprints(words)
         cast = votes(words, names, len(some)).astype(np.int64) @ 3 ** np.arange(len(HEURISTICS))
@@ -169,9 +172,9 @@ def learn_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray
 def score_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """doc_id and score, the probability that the document is good.
 
-    Reads doc_id and text only.  The scorer is trained on about ``sample_rows`` texts of at most 20,000 characters,
-    chosen by hash; all documents count for the heuristics' accuracies, and all are scored whole.  A NULL text, or one
-    without words, scores 0.
+    Reads doc_id and text only.  The scorer is trained on about ``sample_rows`` whole texts, chosen by hash whatever
+    their length, or fewer if they hold over ``SAMPLE_CHARS`` characters; all documents count for the heuristics'
+    accuracies, and all are scored whole.  A NULL text, or one without words, scores 0.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, sample_rows))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_score(model), "doc_id bigint, score double")

@@ -26,7 +26,9 @@ BITS = 18
 DIMENSIONS = 8
 PASSAGE = 3
 SAMPLE_ROWS = 2_000
-MAX_SAMPLE_CHARS = 4_000
+#: Characters that the sample of a class holds, about; longer texts make a smaller sample.
+SAMPLE_CHARS = 4_000_000
+MIN_SAMPLE_ROWS = 20
 EPOCHS = 12
 SEED = 7
 
@@ -133,26 +135,30 @@ def _score(shared) -> callable:
     return step
 
 
-def _sample(labels: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` labelled ids of each class, chosen by a hash of the id."""
-    by_class = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    spot = F.pmod(F.xxhash64(F.lit(SEED), "labelled"), F.lit(1 << 20))
-    limit = F.when(F.col("toxic") == 1, int(min(1, rows / by_class.get(1, 1)) * (1 << 20))).otherwise(int(min(1, rows / by_class.get(0, 1)) * (1 << 20)))
+def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` labelled ids of each class, chosen by a hash of the id alone; fewer if texts are long."""
+    lengths = docs.select("doc_id", F.char_length("text").alias("chars")).where("chars is not null")
+    sizes = lengths.join(labels, lengths["doc_id"] == labels["labelled"]).groupBy("toxic").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    spot, limit = F.pmod(F.xxhash64(F.lit(SEED), "labelled"), F.lit(1 << 20)), F.lit(0)
+    for r in sizes.collect():
+        share = min(1, max(min(rows / r["n"], SAMPLE_CHARS / max(r["chars"], 1)), MIN_SAMPLE_ROWS / r["n"]))
+        limit = F.when(F.col("toxic") == r["toxic"], int(share * (1 << 20))).otherwise(limit)
     return labels.where(spot < limit)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The probability that each document is toxic: doc_id and score, from 0 to 1.
 
-    Learns from ``labels`` (doc_id, toxic) rows selected by ``learn_from``: about ``sample_rows`` of each class,
-    chosen by hash, without texts of over ``MAX_SAMPLE_CHARS`` characters.  Every text is scored whole.
+    Learns from ``labels`` (doc_id, toxic) rows selected by ``learn_from``: about ``sample_rows`` whole texts of each
+    class, chosen by hash whatever their length, or fewer if they hold over ``SAMPLE_CHARS`` characters.  Every text is
+    scored whole.
     Rows of ``labels`` without an id or label are ignored; an id labelled both ways counts as toxic.  A NULL or
     empty text is scored like a passage without words.  With labels of one class only, all texts get that class.
     """
     known = labels.where(learn_from).where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").alias("toxic"))
-    chosen = F.broadcast(_sample(known, sample_rows))
+    chosen = F.broadcast(_sample(docs, known, sample_rows))
     rows = (
-        docs.join(chosen, docs["doc_id"] == chosen["labelled"]).where(F.char_length("text") <= MAX_SAMPLE_CHARS)
+        docs.join(chosen, docs["doc_id"] == chosen["labelled"]).where("text is not null")
         .select("labelled", "toxic", "text").toPandas().drop_duplicates().sort_values(["labelled", "text"])
     )
     model = docs.sparkSession.sparkContext.broadcast(train(rows["text"].tolist(), rows["toxic"].to_numpy()))

@@ -204,6 +204,16 @@ def test_toxic_words_are_learned_and_misspellings_caught():
     assert sum(score(sentence(6000 + i, 60)) < 0.3 for i in range(50)) >= 48
 
 
+def test_long_texts_teach_what_is_toxic(spark):
+    # All toxic texts are long, clean ones of any length; the insult is made up for the test.
+    texts = {i: f"{sentence(i, 1200)} wretchbag {sentence(1000 + i, 20)}" if i % 4 == 0 else sentence(i, 30 if i % 4 == 1 else 1200) for i in range(240)}
+    docs = frame(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    asked = frame(spark, {1000: f"{sentence(1000, 20)} wretchbag {sentence(1001, 20)}", 1001: sentence(1002, 60)})
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs.unionByName(asked), labels, F.lit(True)).where("doc_id >= 1000").collect()}
+    assert scores[1000] > 0.3 > scores[1001]
+
+
 def test_heuristics_accuracies_are_recovered():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.8
@@ -213,6 +223,27 @@ def test_heuristics_accuracies_are_recovered():
     assert rates[1, :, 1] == pytest.approx([0.95, 0.9, 0.7], abs=0.03)
 
 
+@pytest.mark.parametrize("max_words", [10, language.MAX_WORDS])
+def test_rare_words_count_by_their_frequencies(spark, max_words):
+    # Two languages of the same syllables; each word is rare, and told apart only by how often each language uses it.
+    rng = np.random.default_rng(3)
+    vocabulary = sentence(77, 3000).split()
+    chance = {x: rng.dirichlet(np.full(len(vocabulary), 0.5)) for x in ("a", "b")}
+    write = lambda x, n: [str(word) for word in rng.choice(vocabulary, n, p=chance[x])]
+    learned = {"a": write("a", 30_000), "b": write("b", 30_000)}
+    docs = frame(spark, {0: " ".join(learned["a"])}, lang="a").unionByName(frame(spark, {1: " ".join(learned["b"])}, lang="b"))
+    asked = {10 + i: write("ab"[i % 2], 12) for i in range(60)}
+    got = {r.doc_id: r for r in language.identify_languages(docs.unionByName(frame(spark, {i: " ".join(x) for i, x in asked.items()}, lang=None)), F.col("doc_id") < 10, max_words).collect()}
+    counts = {x: collections.Counter(learned[x]) for x in "ab"}
+    kinds = len(counts["a"] | counts["b"])
+    for i, text in asked.items():
+        seen = [word for word in text if word in counts["a"] or word in counts["b"]]
+        if len(seen) == len(text):
+            odds = sum(np.log((counts["a"][x] + 0.5) / (counts["b"][x] + 0.5)) for x in text)
+            assert (got[i].lang_pred, got[i].score) == ("a" if odds > 0 else "b", pytest.approx(1 / (1 + np.exp(-abs(odds))), abs=1e-3))
+    assert kinds > 1000 and sum(got[i].lang_pred == "ab"[i % 2] for i in asked) >= 57
+
+
 def test_unseen_words_fall_back_to_shorter_sequences(spark):
     texts = {i: " ".join(["der und nicht schule"] * 5) if i % 2 else " ".join(["the and not school"] * 5) for i in range(20)}
     docs = frame(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "de").otherwise("en"))

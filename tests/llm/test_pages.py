@@ -27,12 +27,24 @@ def test_messages_give_exact_probabilities():
     (f"<body><aside>{LINE}</aside><main><h1>T</h1><p>{LINE}</p><form><p>{LINE}</p></form></main><script>var a='<p>x</p>'</script>", ["T", LINE]),
     (f"<html><head><title>T</title><meta charset='utf-8'><style>p {{}}</style><body><article><p>{LINE}</p></article></body></html>", [LINE]),
     (f"<head>\n<title>T</title>\n<article><p>{LINE}</p></article>", [LINE]),
+    (f"<article><p>{LINE}</p><input list='x'><datalist id='x'><option>One<option>Two</datalist><p>{LINE}</p></article>", [LINE, LINE]),
+    (f"<article><p>{LINE} Let <math><mi>x</mi><annotation>x</annotation></math> be.</p></article>", [f"{LINE} Let x be."]),
+    (f"<article><div><button>Press</div><p>{LINE}</p></article>", [LINE]),
+    (f"<article><svg><g><path></svg><p>{LINE}</p></article>", [LINE]),
     ("no tags at all", ["no tags at all"]), ("", []), (None, []), ("<p><p></div></p>", []),
 ])
 def test_layouts(html, expected):
     assert page_text.main_text(html, page_text.learn_weights()) == "\n\n".join(expected)
 
 
+def test_elements_without_end_tags_stand_side_by_side():
+    html = "<select><optgroup><option>One<option>Two</select><ul><li>a<li>b</ul><dl><dt>c<dd>d<dt>e</dl><table><thead><tr><th>f<th>g<tbody><tr><td>h<td>i</table><p>j<p>k"
+    tree = page_text.PageTree(html)
+    assert [(tree.nodes[node].tag, text) for node, text in tree.texts] == list(zip(["li", "li", "dt", "dd", "dt", "th", "th", "td", "td", "p", "p"], "abcdefghijk"))
+    cells = [tree.nodes[node] for node, text in tree.texts if text in "fh"]
+    assert [tree.nodes[tree.nodes[cell.parent].parent].tag for cell in cells] == ["thead", "tbody"]
+
+
 def test_each_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", f"<article><p>{LINE}</p></article>", "y"), (2, "u", "", "z")], "page_id long, url string, html string, text string")
     assert sorted((r.page_id, r.text) for r in page_text.extract_main_text(pages).collect()) == [(1, ""), (2, ""), (2, LINE)]
