@@ -57,23 +57,68 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once and not again for each element of an array inside ``use``."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _most(done: Column, x: Column) -> Column:
+    return F.greatest(done, x)
+
+
+def running(numbers: Column, add=lambda done, x: done + x, width: int = 128) -> Column:
+    """For each number, the sum of those before it, or what else ``add`` makes of them, from 0 on.
+
+    Groups of ``width`` numbers are added up first, so that a long array isn't copied or read anew for each element.
+    """
+    at = lambda i: (i / width).cast("int")
+    total = lambda part: F.aggregate(part, F.lit(0), add)
+
+    def sums(numbers: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(0), at(F.size(numbers))), lambda g: total(F.slice(numbers, g * width + 1, F.lit(width))))
+        before = F.aggregate(groups, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(add(F.element_at(done, -1), x))))
+        return _once(before, lambda before: F.transform(numbers, lambda _, i: add(before[at(i)], total(F.slice(numbers, at(i) * width + 1, i % width)))))
+
+    return _once(numbers, sums)
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``."""
+    mark = lambda x, other: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(other).alias("other"), x.alias("span"))
+    empty = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(True).alias("other"), F.lit(None).alias("span"))
+
+    def free(every: Column) -> Column:
+        reached = running(F.transform(every, lambda x: F.when(x["other"], x["end"]).otherwise(0)), _most)
+        far = 1 << 30  # the next start behind, as what is left to there
+        coming = F.reverse(running(F.transform(F.reverse(every), lambda x: F.when(x["other"], far - x["start"]).otherwise(0)), _most))
+        near = F.zip_with(reached, coming, lambda a, b: F.struct(a.alias("reached"), (far - b).alias("coming")))
+        kept = F.zip_with(every, near, lambda x, y: F.when(~x["other"] & (y["reached"] <= x["start"]) & (y["coming"] >= x["end"]), x["span"]))
+        return F.filter(kept, lambda x: x.isNotNull())
+
+    every = F.sort_array(F.concat(F.transform(spans, lambda x: mark(x, False)), F.transform(others, empty)))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), _once(every, free)).otherwise(spans)
+
+
+def _last_part(piece: Column) -> Column:
+    """What stands between the last white space before a word and the end of the text."""
+    return F.reverse(F.regexp_extract(F.reverse(piece), r"^([\s:=()\[\]{}<>\"',;.!?]*+[^\s]*+)", 1))
+
+
 def _finds(text: Column, kind: str) -> Column:
     """All matches of one kind, in order: kind, start, end, the word before and the value."""
     pattern = PATTERNS[kind]
     row = "array<struct<kind: string, start: int, end: int, before: string, word: string, value: string>>"
     pieces, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(row).alias("found"))
+    pairs = F.zip_with(F.slice(pieces, F.lit(1), F.size(values)), values, lambda piece, value: F.struct(piece.alias("piece"), value.alias("value")))
 
-    def place(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.char_length(pair["piece"])
-        end = begin + F.char_length(pair["value"])
-        before = F.lower(F.regexp_extract(F.right(pair["piece"], F.lit(40)), r"([^\s]+)\s+$", 1))
-        word = F.lower(F.coalesce(F.try_element_at(F.regexp_extract_all(F.right(pair["piece"], F.lit(40)), F.lit(TOKEN), F.lit(0)), F.lit(-1)), F.lit("")))
-        found = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), before.alias("before"), word.alias("word"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
+    def find(pair: Column, at: Column) -> Column:
+        begin = at + F.char_length(pair["piece"])
+        before = F.lower(F.reverse(F.regexp_extract(F.reverse(pair["piece"]), r"^\s+([^\s]+)", 1)))
+        word = F.lower(F.coalesce(F.try_element_at(F.regexp_extract_all(_last_part(pair["piece"]), F.lit(TOKEN), F.lit(0)), F.lit(-1)), F.lit("")))
+        return F.struct(F.lit(kind).alias("kind"), begin.alias("start"), (begin + F.char_length(pair["value"])).alias("end"), before.alias("before"), word.alias("word"), pair["value"].alias("value"))
 
-    pairs = F.zip_with(F.slice(pieces, F.lit(1), F.size(values)), values, lambda piece, value: F.struct(piece.alias("piece"), value.alias("value")))
-    found = F.filter(F.aggregate(pairs, start, place, lambda done: done["found"]), lambda x: _valid(kind, x["value"]))
+    length = lambda x: F.char_length(x["piece"]) + F.char_length(x["value"])
+    found = F.filter(_once(pairs, lambda pairs: F.zip_with(pairs, running(F.transform(pairs, length)), find)), lambda x: _valid(kind, x["value"]))
     likely = text.rlike("[0-9]") if kind not in MARKS else text.contains(MARKS[kind]) & (text.rlike("[0-9]") | F.lit(kind == "email"))
     return F.when(likely & text.rlike(pattern), found).otherwise(F.array().cast(row))
 
@@ -137,16 +182,11 @@ def _introduced(docs: DataFrame, found: DataFrame, min_score: float) -> DataFram
     chosen = stored(follow.join(usual, "token").groupBy("text_hash").agg(F.collect_set("at").alias("chosen")), "chosen_tokens")
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(chosen, "text_hash").dropDuplicates(["text_hash"])
-    lengths = F.zip_with(F.split("text", TOKEN, -1), tokens, lambda gap, token: F.struct(F.char_length(gap).alias("gap"), F.char_length(token).alias("token")))
-    start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("found"))
-
-    def place(done: Column, x: Column) -> Column:
-        begin = done["at"] + x["gap"]
-        end = begin + F.coalesce(x["token"], F.lit(0))
-        found = F.when(F.array_contains("chosen", done["i"]), F.concat(done["found"], F.array(F.struct(begin.alias("start"), end.alias("end"))))).otherwise(done["found"])
-        return F.struct((done["i"] + 1).alias("i"), end.alias("at"), found.alias("found"))
-
-    return stored(texts.select("text_hash", F.aggregate(lengths, start, place, lambda done: done["found"]).alias("introduced")), "introduced")
+    gaps = F.slice(F.split("text", TOKEN, -1), F.lit(1), F.size(tokens))
+    spans = F.zip_with(gaps, tokens, lambda gap, token: F.struct(F.char_length(gap).alias("start"), (F.char_length(gap) + F.char_length(token)).alias("end")))
+    placed = _once(spans, lambda spans: F.zip_with(spans, running(F.transform(spans, lambda x: x["end"])), lambda x, at: F.struct((at + x["start"]).alias("start"), (at + x["end"]).alias("end"))))
+    introduced = _once(placed, lambda placed: F.transform("chosen", lambda i: placed[i]))
+    return stored(texts.select("text_hash", introduced.alias("introduced")), "introduced")
 
 
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -161,16 +201,15 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     replace_table(read, path := run_path(spark, "identifiers"))
     read = read_published(spark, path)
     known = F.concat(*KINDS)
-    apart = F.filter("other", lambda x: ~F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    read = read.select("doc_id", "text_hash", "row", known.alias("known"), "other").select("doc_id", "text_hash", "row", "known", F.when(F.size("known") > 0, apart).otherwise(F.col("other")).alias("other"))
+    read = read.select("doc_id", "text_hash", "row", known.alias("known"), "other").withColumn("other", _apart(F.col("other"), F.col("known")))
     found = read.select("row", F.explode(F.concat("known", "other")).alias("x")).select("row", "x.*").withColumn("shape", _shape(F.col("value")))
     sure = found.where("kind = 'other'").join(_pattern_scores(found).where(F.col("score") >= min_score), ["before", "shape"])
     per_row = sure.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("more"))
     plain = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
     none = F.array().cast("array<struct<start: int, end: int>>")
     both = read.join(per_row, "row", "left").join(_introduced(docs, found, min_score), "text_hash", "left").withColumn("more", F.coalesce("more", none))
-    overlaps = lambda x, spans: F.exists(spans, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    new = F.filter(F.coalesce("introduced", none), lambda x: ~overlaps(x, "known") & ~overlaps(x, "more"))
+    bounds = lambda spans: F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    new = _apart(F.coalesce("introduced", none), F.concat(bounds("known"), "more"))
     learned = F.transform(F.sort_array(F.concat("more", new)), lambda x: F.struct(F.lit("other").alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return both.select("doc_id", "text_hash", F.transform("known", plain).alias("known"), learned.alias("learned"))
 
@@ -182,15 +221,34 @@ def joined_spans(spans: Column) -> Column:
 
 def _covering(spans: Column) -> Column:
     """Spans in text order with overlapping ones joined, as (kind of the first, start, end)."""
-    row = "array<struct<start: int, end: int, kind: string>>"
     ordered = F.sort_array(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
 
-    def add(done: Column, x: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], x["end"]).alias("end"), last["kind"].alias("kind"))
-        return F.when((F.size(done) > 0) & (x["start"] < F.try_element_at(done, F.lit(-1))["end"]), F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(x)))
+    def join(ordered: Column) -> Column:
+        reached = running(F.transform(ordered, lambda x: x["end"]), _most)
+        firsts = F.filter(F.zip_with(ordered, reached, lambda x, end: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), end.alias("before"))), lambda x: x["before"] <= x["start"])
+        ends = lambda firsts: F.concat(F.transform(F.slice(firsts, F.lit(2), F.size(firsts)), lambda x: x["before"]), F.array(F.array_max(F.transform(ordered, lambda x: x["end"]))))
+        return _once(firsts, lambda firsts: F.zip_with(firsts, ends(firsts), lambda x, end: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), end.alias("end"))))
 
-    return F.aggregate(ordered, F.array().cast(row), add)
+    return _once(ordered, join)
+
+
+def _masked(text: Column, spans: Column, width: int = 1024) -> Column:
+    """The text with each span replaced by its kind.  The text is cut into short blocks first, in which positions are near."""
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        i, j = (start / width).cast("int"), ((end - 1) / width).cast("int")
+        first = F.substring(blocks[i], start % width + 1, F.lit(width))
+        several = F.concat(first, F.array_join(F.slice(blocks, i + 2, j - i - 1), ""), F.substring(blocks[j], F.lit(1), end - j * width))
+        return F.when(end <= start, "").when(i == j, F.substring(blocks[i], start % width + 1, end - start)).otherwise(several)
+
+    def pieces(blocks: Column, spans: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), F.transform(spans, lambda x: x["end"]))
+        last = cut(blocks, F.element_at(spans, -1)["end"], F.char_length(text))
+        between = F.zip_with(F.slice(before, F.lit(1), F.size(spans)), spans, lambda a, x: F.concat(cut(blocks, a, x["start"]), F.lit("<"), x["kind"], F.lit(">")))
+        return F.concat(F.array_join(between, ""), last)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}"), F.lit(0))
+    return _once(blocks, lambda blocks: _once(_covering(spans), lambda spans: pieces(blocks, spans)))
 
 
 def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -200,14 +258,6 @@ def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     """
     found = find_personal_data(docs, min_score).select("doc_id", "text_hash", F.concat("known", "learned").alias("spans")).where("size(spans) > 0")
     found = found.groupBy(F.col("doc_id").alias("found_doc"), F.col("text_hash").alias("found_text")).agg(F.first("spans").alias("found_spans"))
-    text, start = F.col("text"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(
-        _covering(F.col("found_spans")), start,
-        lambda done, x: F.struct(
-            x["end"].alias("at"), F.concat(done["text"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit("<"), x["kind"], F.lit(">")).alias("text")
-        ),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))),
-    )
     same = docs["doc_id"].eqNullSafe(found["found_doc"]) & (F.xxhash64(docs["text"]) == found["found_text"])
     joined = docs.join(found, same, "left")
-    return joined.withColumn("text", F.when(F.size("found_spans") > 0, masked).otherwise(text)).drop("found_doc", "found_text", "found_spans")
+    return joined.withColumn("text", F.when(F.size("found_spans") > 0, _masked(F.col("text"), F.col("found_spans"))).otherwise(F.col("text"))).drop("found_doc", "found_text", "found_spans")

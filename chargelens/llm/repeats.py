@@ -6,9 +6,12 @@ pair depends only on their names, and a name depends only on the words below
 it.  So equal passages get equal symbols away from their ends, in every
 document, without a shared dictionary.
 
-Each window of 50 words is filed under the lowest name among the symbol
-borders well inside it.  Neighbouring windows under one name form a stretch.
-Two equal windows therefore always meet under the same name:
+With each border between symbols goes the stretch of words that decided it.  A
+symbol whose borders are both decided inside a window stands in every other
+window of the same words too.  Each window of 50 words is filed under such a
+symbol, of the highest round that has one and there the lowest name.
+Neighbouring windows under one name form a stretch.  Two equal windows
+therefore always meet under the same symbol:
 
 * stretches that are equal as a whole are settled by one row each;
 * stretches that share a name but differ elsewhere are compared window by
@@ -34,12 +37,8 @@ from chargelens.session import run_path
 from chargelens.sources.parquet_tables import read_published, replace_table
 
 WINDOW = 50
-ROUNDS = 3
-#: After three rounds, four words (runs counting once) on either side decide whether a border exists.
-CONTEXT = 4
-#: A border is named by the words from four before it to eight after it.
-NAME_BEFORE, NAME_AFTER = 4, 8
-MIN_WINDOW = 16
+#: Symbols of this many pairing rounds hold ten words on average.
+ROUNDS = 8
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -54,61 +53,57 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return up_to(_BASE), up_to(pow(_BASE, -1, 1 << 64))
 
 
-def symbol_borders(names: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of runs of equal words, and which of them still begin a symbol after all pairing rounds."""
+def symbols_by_round(names: np.ndarray, text_starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each round, from the runs of equal words on: the symbols' names, and the words [first, end) that decide each.
+
+    What decides a symbol at the edge of a text reaches beyond the text, so no window inside the text holds it.
+    """
     new = np.ones(len(names), dtype=bool)
     new[1:] = names[1:] != names[:-1]
     new[text_starts[text_starts < len(names)]] = True
     runs = np.flatnonzero(new)
-    first = np.zeros(len(names) + 1, dtype=bool)
-    first[text_starts] = True
-    at, symbols = np.arange(len(runs)), names[runs]
+    edge = np.zeros(len(names) + 1, dtype=bool)
+    edge[text_starts] = True
+    edge = edge[runs]
+    symbols, first, end = names[runs], np.append(runs, len(names)) - 1, np.append(runs, len(names)) + 1
+    found = [(symbols, first[:-1], end[1:])]
     for turn in range(ROUNDS):
         right = (symbols >> np.uint64(17 + turn)) & np.uint64(1) == 1
-        pairs = np.flatnonzero(~right[:-1] & right[1:] & ~first[runs[at[1:]]])
+        pairs = np.flatnonzero(~right[:-1] & right[1:] & ~edge[1:])
         symbols = symbols.copy()
         symbols[pairs] = w.pair_names(symbols[pairs], symbols[pairs + 1])
-        keep = np.ones(len(at), dtype=bool)
+        keep = np.ones(len(symbols) + 1, dtype=bool)
         keep[pairs + 1] = False
-        at, symbols = at[keep], symbols[keep]
-    return runs, at
+        # A border is decided by the names of the symbols on both sides, so by all that decided their far borders.
+        first, end = np.append(first[:1], first[:-1])[keep], np.append(end[1:], end[-1:])[keep]
+        symbols, edge = symbols[keep[:-1]], edge[keep[:-1]]
+        found.append((symbols, first[:-1], end[1:]))
+    return found
+
+
+def _lowest(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The lowest of ``names[low:high]`` for each of the non-empty ranges."""
+    out, width = np.empty(len(low), dtype=names.dtype), high - low
+    step = np.frexp(width.astype(np.float64))[1] - 1
+    for level in range(int(step.max()) + 1 if len(step) else 0):
+        if level:
+            names = np.minimum(names[: -(1 << (level - 1))], names[1 << (level - 1) :])
+        here = np.flatnonzero(step == level)
+        out[here] = np.minimum(names[low[here]], names[high[here] - (1 << level)])
+    return out
 
 
 def window_names(words: w.Words, names: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window inside a text: its first word, the name it is filed under, and a name of all its words."""
+    """For each window inside a text: its first word, the symbol it is filed under, and a name of all its words."""
     whole = w.sequence_names(names, window)
     at = np.flatnonzero(words.inside(window)[: len(whole)])
-    if not len(at):
-        return at, whole[:0], whole[:0]
     whole = whole[at]
-    runs, border = symbol_borders(names, words.offsets[:-1])
-    text_of_run = np.searchsorted(words.offsets, runs, side="right")
-    border = border[(border >= CONTEXT) & (border + CONTEXT - 1 < len(runs))]
-    border = border[(text_of_run[border - CONTEXT] == text_of_run[border]) & (text_of_run[border + CONTEXT - 1] == text_of_run[border])]
-    spot = runs[border]
-    near = w.sequence_names(names, NAME_BEFORE + NAME_AFTER)
-    inside = spot - NAME_BEFORE < len(near)
-    border, spot = border[inside], spot[inside]
-    filed = whole.copy()
-    if len(border):
-        left = runs[border - CONTEXT + 1] - 1
-        right = np.maximum(runs[border + CONTEXT - 1] + 1, spot + NAME_AFTER)
-        total = len(names)
-        low = np.cumsum(np.bincount(left + 1, minlength=total + 1))[at]
-        high = np.cumsum(np.bincount(right, minlength=total + window + 1))[at + window]
-        some = np.flatnonzero(high > low)
-        width = (high - low)[some]
-        step = np.frexp(width.astype(np.float64))[1] - 1
-        level, lowest = 0, near[spot - NAME_BEFORE]
-        while True:
-            here = np.flatnonzero(step == level)
-            if len(here):
-                a = low[some[here]]
-                filed[some[here]] = np.minimum(lowest[a], lowest[a + width[here] - (1 << level)])
-            level += 1
-            if not len(step) or level > step.max():
-                break
-            lowest = np.minimum(lowest[: -(1 << (level - 1))], lowest[1 << (level - 1) :])
+    filed, left = whole.copy(), np.arange(len(at))
+    for symbols, first, end in reversed(symbols_by_round(names, words.offsets[:-1])) if len(at) else ():
+        low, high = np.searchsorted(first, at[left]), np.searchsorted(end, at[left] + window, side="right")
+        some = high > low
+        filed[left[some]] = _lowest(symbols, low[some], high[some])
+        left = left[~some]
     return at, filed, whole
 
 
@@ -235,8 +230,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeat of a passage that is itself removed is removed too.  A NULL text has no words; a text shorter than the
     window is kept whole.  Rows that share a doc_id each keep their own text, and never count as earlier than each other.
     """
-    if window < MIN_WINDOW:
-        raise ValueError(f"a window needs at least {MIN_WINDOW} words")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema, key = "name bigint, stretch bigint, doc_id bigint", ["name", "stretch"]
