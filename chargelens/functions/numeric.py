@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal type for readings, used where products of readings must stay exact.
-EXACT = "decimal(22,4)"
+# Decimal types whose product stays exact: a duration in microseconds and a reading to a hundred-millionth of a kWh.
+MICROS, EXACT = "decimal(15,0)", "decimal(22,8)"
 
 
 def _col(c) -> Column:
@@ -44,3 +44,8 @@ def units_to_kwh(units) -> Column:
 def units_to_decimal(units) -> Column:
     """Ten-thousandths as an exact decimal, for rounding rules on the exact value."""
     return _col(units).cast("decimal(38,4)") / F.lit(UNITS_PER_KWH).cast("decimal(10,0)")
+
+
+def round_units(units) -> Column:
+    """Ten-thousandths rounded half to even to whole ones; what doubles add beyond six more places is ignored."""
+    return F.rint(F.round(_col(units), 6))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelens.functions.numeric import EXACT, sum_kwh, units_to_decimal, units_to_kwh, zero_units
+from chargelens.functions.numeric import EXACT, MICROS, round_units, sum_kwh, units_to_decimal, units_to_kwh, zero_units
 from chargelens.operators.registry import keep_registered, registered_names
 from chargelens.session import run_path
 from chargelens.sources.parquet_tables import read_published, replace_table
@@ -121,7 +121,7 @@ def _logs_by_station_day(logs: DataFrame, with_power: bool) -> DataFrame:
     aggs = [sum_kwh("energy_kwh").alias("t_kwh")]
     if with_power:
         # micro-seconds times kWh, exact; divided by 3.6e9 after summing.
-        aggs.append(F.sum(duration_micros().cast("decimal(20,0)") * F.col("energy_kwh").try_cast(EXACT)).alias("p_us"))
+        aggs.append(F.sum(duration_micros().try_cast(MICROS) * F.col("energy_kwh").try_cast(EXACT)).alias("p_us"))
     return started.groupBy("station_name", "charge_date").agg(*aggs)
 
 
@@ -134,15 +134,14 @@ def reconcile_daily_energy(daily: DataFrame, logs: DataFrame) -> DataFrame:
     joined = _daily_by_station_day(daily).join(
         _logs_by_station_day(logs, with_power=False), ["station_name", "charge_date"], "full"
     )
-    # Sums are exact in ten-thousandths, so rounding to four places changes nothing.
     s = F.coalesce(F.col("s_kwh"), zero_units())
     t = F.coalesce(F.col("t_kwh"), zero_units())
     return joined.select(
         "station_name",
         "charge_date",
-        units_to_kwh(s).alias("sessions_kwh"),
-        units_to_kwh(t).alias("times_kwh"),
-        units_to_kwh(s - t).alias("diff"),
+        units_to_kwh(round_units(s)).alias("sessions_kwh"),
+        units_to_kwh(round_units(t)).alias("times_kwh"),
+        units_to_kwh(round_units(s - t)).alias("diff"),
     )
 
 
@@ -156,7 +155,7 @@ def energy_unit_check(daily: DataFrame, logs: DataFrame) -> DataFrame:
     )
     s = units_to_decimal(F.coalesce(F.col("s_kwh"), zero_units()))
     e = units_to_decimal(F.coalesce(F.col("t_kwh"), zero_units()))
-    p = F.coalesce(F.col("p_us"), F.lit(0).cast("decimal(38,4)")) / F.lit(3600000000).cast("decimal(10,0)")
+    p = F.coalesce(F.col("p_us"), F.lit(0).cast("decimal(38,8)")) / F.lit(3600000000).cast("decimal(10,0)")
     return joined.select(
         "station_name",
         "charge_date",

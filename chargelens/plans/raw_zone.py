@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import schemas, session
-from chargelens.operators import cleaning, extracts
+from chargelens.operators import cleaning, extracts, history
 from chargelens.operators import warehouse as wh_ops
 from chargelens.operators.registry import keep_registered
 from chargelens.operators.reports import station_totals
@@ -45,6 +45,13 @@ def parse_raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_log_lines(cleaning.raw_folder_lines(raw, "charge_logs"))
 
 
+def log_capacity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw log line with the capacity that its station had on that day."""
+    stations = cleaning.raw_folder_lines(read_raw_lines(spark, data_dir), "charge_stations")
+    snapshots = extracts.dedupe_snapshot_by_date(cleaning.parse_station_lines(stations, keep=("extract_date",)))
+    return history.capacity_as_of(parse_raw_log_lines(spark, data_dir), snapshots)
+
+
 def _publish_from_lines(spark: SparkSession, lines_of: Callable[[str], DataFrame], target: str, extract_date: str | None) -> dict[str, DataFrame]:
     """Parse the lines of the three raw tables and fully replace the six star-schema tables under ``target``.
 

@@ -10,7 +10,7 @@ from chargelens import schemas, session
 from chargelens.operators import warehouse as wh_ops
 from chargelens.plans.raw_zone import state_path
 from chargelens.sources.tables import read_table
-from chargelens.streaming import aggregates, extracts
+from chargelens.streaming import aggregates, extracts, settlement
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -81,3 +81,10 @@ def stream_late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                 "start_time timestamp_ntz, lag_days int"
         )
     return spark.read.parquet(f"{base}/late").select(*LATE_COLUMNS)
+
+
+def stream_reconcile_daily_energy(spark: SparkSession, data_dir: str, grace_days: int = settlement.GRACE_DAYS) -> DataFrame:
+    """Summary energy against logged energy of each station and day, published once when no more lines are due."""
+    base = state_path(spark, data_dir, "streams", f"settled_energy_{grace_days}")
+    settlement.run_settlement(read_stream(spark, data_dir, "raw_lines"), base, grace_days)
+    return settlement.published(spark, base, "settled", settlement.SETTLED)

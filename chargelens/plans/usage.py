@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargelens import session
 from chargelens.functions.numeric import units_to_kwh
-from chargelens.operators import approximate, load, usage
+from chargelens.operators import approximate, history, load, usage
 from chargelens.operators import warehouse as wh_ops
 from chargelens.operators.registry import keep_registered
 from chargelens.sources.parquet_tables import read_published, replace_table
@@ -135,3 +135,15 @@ def repair_usage_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(
         "station_name", units_to_kwh("daily").alias("daily_kwh"), units_to_kwh("log").alias("log_kwh"), "recovered_daily_rows", "recovered_log_rows"
     )
+
+
+def active_stations_any_span(spark: SparkSession, data_dir: str, spans: list[tuple] | None = None) -> DataFrame:
+    """Estimated number of different stations in use in each span of days, from one stored sketch a day.
+
+    ``spans`` lists (first day, last day); by default the 7 and the 28 days that end on each date.
+    """
+    path = session.output_path(spark, data_dir, "daily_station_sketches")
+    replace_table(history.daily_station_sketches(read_table(spark, data_dir, "charge_logs")), path)
+    sketches = read_published(spark, path)
+    asked = history.trailing_spans(sketches) if spans is None else spark.createDataFrame(spans, "span_from date, span_to date")
+    return history.active_stations(sketches, asked)
