@@ -110,7 +110,11 @@ def test_source_divergence(spark, corpus):
     for lang, seen in in_docs.items():
         kept = [t for t, n in seen.items() if n >= 3]
         mine = {s: counts[x, s] for x, s in counts if x == lang}
-        chances = lambda n: {t: 1 + 10**9 * (n[t] + 1) // (sum(n[x] for x in kept) + len(kept)) for t in kept} if kept else {}
+
+        def chances(n):
+            total = sum(n[t] for t in kept) + len(kept)
+            return {t: 1 + 10**9 * (n[t] + 1) // total for t in kept}
+
         p, q = {s: chances(n) for s, n in mine.items()}, chances(sum(mine.values(), collections.Counter()))
         for s, n in mine.items():
             pairs = [(sum((p[s][t] - p[o][t]) ** 2 // p[o][t] for t in kept), o) for o in mine if o != s]
