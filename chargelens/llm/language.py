@@ -70,6 +70,12 @@ def _logs(n: np.ndarray, total: np.ndarray, kinds: int) -> np.ndarray:
     return np.log((n + 0.5) / (total + 0.5 * kinds)).astype(np.float32)
 
 
+def _arrays(df: DataFrame, keys: list[str], columns: list[str]) -> tuple[np.ndarray, ...]:
+    """The keys and a matrix of the other columns; as Arrow, since Python rows would take far more memory."""
+    table = df.select(*keys, *columns).toArrow()
+    return (*(table.column(k).to_numpy() for k in keys), np.stack([table.column(c).to_numpy() for c in columns], axis=1))
+
+
 def learn_languages(docs: DataFrame, max_words: int = MAX_WORDS) -> tuple[dict, DataFrame | None]:
     """Word and n-gram log frequencies of each language, from all rows of ``docs`` (text, lang) that have both.
 
@@ -84,10 +90,10 @@ def learn_languages(docs: DataFrame, max_words: int = MAX_WORDS) -> tuple[dict,
         return model, None
     by_lang = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(langs)]
     columns = [f"n{i}" for i in range(len(langs))]
-    table = counts.where("kind > 0").groupBy("kind", "item").agg(*by_lang).toPandas()
+    kinds, items, sums = _arrays(counts.where("kind > 0").groupBy("kind", "item").agg(*by_lang), ["kind", "item"], columns)
     for order in ORDERS:
-        part, n = table[table["kind"] == order], np.zeros((1 << GRAM_BITS, len(langs)))
-        n[part["item"].to_numpy()] = part[columns].to_numpy()
+        n = np.zeros((1 << GRAM_BITS, len(langs)))
+        n[items[kinds == order]] = sums[kinds == order]
         model["grams"][order] = (n.sum(axis=1) > 0, _logs(n, np.array([size.get((x, order), 0) for x in langs]), 1 << GRAM_BITS))
     words = _stored(counts.where("kind = 0").groupBy("item").agg(*by_lang, F.sum("n").alias("n")), "language_words")
     total, distinct = np.array([size.get((x, 0), 0) for x in langs]), words.count()
@@ -97,8 +103,9 @@ def learn_languages(docs: DataFrame, max_words: int = MAX_WORDS) -> tuple[dict,
         logs = F.array(*(F.log((F.col(c) + 0.5) / (int(t) + 0.5 * distinct)).cast("float") for c, t in zip(columns, total)))
         rare = words.where(F.col("n") <= usual).select(F.col("item").alias("word"), logs.alias("logs"))
         words = words.where(F.col("n") > usual)
-    table = words.select("item", *columns).toPandas().sort_values("item", key=lambda x: x.to_numpy().view(np.uint64))
-    model["words"], model["logs"] = table["item"].to_numpy().view(np.uint64), _logs(table[columns].to_numpy(), total, distinct)
+    items, sums = _arrays(words, ["item"], columns)
+    order = np.argsort(items.view(np.uint64))
+    model["words"], model["logs"] = items.view(np.uint64)[order], _logs(sums[order], total, distinct)
     return model, rare
 
 
