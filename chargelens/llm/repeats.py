@@ -37,8 +37,8 @@ from chargelens.session import run_path
 from chargelens.sources.parquet_tables import read_published, replace_table
 
 WINDOW = 50
-#: Symbols of this many pairing rounds hold ten words on average.
-ROUNDS = 8
+#: Symbols of this many pairing rounds hold four words on average; a window has several to choose from, so neighbours share one.
+ROUNDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
