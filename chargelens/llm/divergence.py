@@ -150,9 +150,9 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
 
     Returns lang, source, part, item, value and rank.  Part ``pair`` has one row for each other source, ``term`` the
     ``top_terms`` terms that stand out most.  ``value`` is the squared difference of a term's chances over the expected
-    one, in billionths and rounded down for each term, summed over all terms for a pair.  Terms are runs of letters without regard to
-    case (A-Z); those in fewer than ``min_documents`` documents of a language are left out.  NULL counts as an empty
-    text, language or source; repeated documents count each time.
+    one, in billionths and rounded down for each term, summed over all terms for a pair.  Terms are runs of letters
+    without regard to case (A-Z); those in fewer than ``min_documents`` documents of a language are left out.  NULL
+    counts as an empty text, language or source; repeated documents count each time.
     """
     empty = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     docs = docs.select(empty("lang"), empty("source"), "text")

@@ -11,9 +11,8 @@ each are the places of words that occur in notices at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from chargelens.llm.license_notices import PHRASES, TEMPLATES
 from chargelens.session import run_path
