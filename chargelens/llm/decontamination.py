@@ -6,14 +6,16 @@ without regard to letter case (A-Z) or punctuation.  An item shorter than the
 window counts as one window; an item without words is ignored.
 
 The set is sent out in blocks of at most ``MAX_WINDOWS`` windows (about 60 MB
-in a task), so a benchmark of any size is handled: each further block adds a
-scan step over the same stream of documents, without a shuffle.
+in a task).  Each block is a scan step over the same stream of documents,
+without a shuffle.  After ``BLOCKS_AT_ONCE`` steps the hits so far are written
+out, so memory stays the same however large the benchmark is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelens.llm import words as w
+from chargelens.session import run_path
+from chargelens.sources.parquet_tables import read_published, replace_table
 
 WINDOW = 10
 MAX_WINDOWS = 200_000
+BLOCKS_AT_ONCE = 3
 
 _SCANNED = "doc_id bigint, text string, n_words bigint, hits array<struct<first: bigint, length: bigint, item: string>>"
 
@@ -116,13 +121,22 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     A NULL or empty text has no words and no hits.  A repeated document gives a row each time, a repeated item
     counts once.  An item without an id marks words but is not listed.  ``spans`` count words from 0, end exclusive.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     scanned = docs.select(
         F.col("doc_id").cast("long"), "text", F.lit(0).cast("long").alias("n_words"),
         F.lit(None).cast("array<struct<first: bigint, length: bigint, item: string>>").alias("hits"),
     )
-    blocks = list(map(context.broadcast, _window_blocks(items, window, max_windows))) or [context.broadcast({})]
-    scanned = reduce(lambda df, block: df.mapInArrow(_scan(block), _SCANNED), blocks, scanned)
+    sent = []
+    for blocks in batched(_window_blocks(items, window, max_windows), BLOCKS_AT_ONCE):
+        if sent:
+            replace_table(scanned, path := run_path(spark, "benchmark_hits"))
+            scanned = read_published(spark, path)
+            for block in sent:
+                block.destroy()
+        sent = [spark.sparkContext.broadcast(block) for block in blocks]
+        scanned = reduce(lambda df, block: df.mapInArrow(_scan(block), _SCANNED), sent, scanned)
+    if not sent:
+        scanned = scanned.mapInArrow(_scan(spark.sparkContext.broadcast({})), _SCANNED)
     return scanned.select("doc_id", "n_words", "hits").mapInArrow(
         _summary, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, spans array<struct<first: bigint, last: bigint>>"
     )
