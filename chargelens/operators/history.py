@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargelens.functions.numeric import sum_kwh, units_to_kwh, zero_units
+from chargelens.operators.warehouse import fact_sessions
+
 #: About 0.8% standard error, and exact for the small counts of a few days.
 SKETCH_BITS = 14
 
@@ -46,3 +49,32 @@ def active_stations(sketches: DataFrame, spans: DataFrame) -> DataFrame:
     daily = spans.distinct().select("span_from", "span_to", F.explode_outer(F.expr("if(span_from <= span_to, sequence(span_from, span_to), null)")).alias("day"))
     merged = daily.join(sketches, "day", "left").groupBy("span_from", "span_to").agg(F.hll_union_agg("stations").alias("stations"))
     return merged.select("span_from", "span_to", F.coalesce(F.hll_sketch_estimate("stations"), F.lit(0)).cast("bigint").alias("active_stations"))
+
+
+def extended_daily_fact(daily: DataFrame, uploaded: DataFrame, stations: DataFrame) -> DataFrame:
+    """The daily fact, with the days that only ``uploaded`` summaries have; ``backfilled`` tells these apart.
+
+    A day that ``daily`` has at all is never added to, so no day counts twice.  Each day has one source,
+    so the facts of both sources can be built apart and put together.
+    """
+    known = daily.where("charge_date is not null").select("charge_date").distinct()  # at most one row a calendar day
+    missing = uploaded.where("charge_date is not null").join(F.broadcast(known), "charge_date", "left_anti")
+    return fact_sessions(daily, stations).withColumn("backfilled", F.lit(False)).unionByName(
+        fact_sessions(missing, stations).withColumn("backfilled", F.lit(True))
+    )
+
+
+def monthly_history(fact: DataFrame, dim_stations: DataFrame) -> DataFrame:
+    """Energy and summary rows of an extended daily fact per month, district and charger type.
+
+    Stations without a district are left out.  Days are summed per station first, so the join sees one row a month.
+    """
+    monthly = fact.groupBy("station_name", "charger_type", F.trunc("charge_date", "month").alias("month")).agg(
+        sum_kwh("energy_kwh").alias("units"), F.sum("session_count").alias("sessions"),
+        F.sum(F.when(F.col("backfilled"), F.col("session_count")).otherwise(0)).alias("backfilled"),
+    )
+    districts = dim_stations.where("gu is not null").select("station_name", "gu")
+    return monthly.join(districts, "station_name").groupBy("month", "gu", "charger_type").agg(
+        units_to_kwh(F.coalesce(F.sum("units"), zero_units())).alias("energy_kwh"),
+        F.sum("sessions").alias("session_count"), F.sum("backfilled").alias("backfilled_count"),
+    )

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import schemas, session
-from chargelens.operators import cleaning, reports
+from chargelens.operators import cleaning, history, reports
 from chargelens.operators import warehouse as wh_ops
 from chargelens.plans.warehouse import publish_warehouse, warehouse_from_tables
 from chargelens.sources import files, workbooks
 from chargelens.sources.parquet_tables import read_published, replace_table
-from chargelens.sources.tables import read_table
+from chargelens.sources.tables import load_inputs, read_table
 
 log = logging.getLogger(__name__)
 
@@ -121,3 +121,12 @@ def ingest_usage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = read_published(spark, staged)
     files.export_csv(typed.drop("source_path"), session.output_path(spark, data_dir, "uploads", "daily_from_workbooks_csv"))
     return typed
+
+
+def backfill_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the days that only uploaded workbooks have to the daily fact; return the whole history by month."""
+    inp = load_inputs(spark, data_dir)
+    uploaded = workbooks.daily_rows(read_table(spark, data_dir, "workbooks"))
+    path = session.output_path(spark, data_dir, "daily_history")
+    replace_table(history.extended_daily_fact(inp.daily, uploaded, inp.stations), path)
+    return history.monthly_history(read_published(spark, path), wh_ops.dim_stations(inp.stations))

@@ -269,5 +269,8 @@ def refresh_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_partitions(df: DataFrame, path: str, *by: str) -> None:
-    """Write ``df`` in folders by the given columns, replacing those folders that it has rows for."""
-    df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    """Write ``df`` in folders by the given columns, replacing those folders that it has rows for.
+
+    Rows of a folder are brought together, but a large folder is divided over several tasks.
+    """
+    df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)

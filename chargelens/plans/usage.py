@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargelens import session
 from chargelens.functions.numeric import units_to_kwh
-from chargelens.operators import approximate, history, load, usage
+from chargelens.operators import approximate, history, levels, load, usage
 from chargelens.operators import warehouse as wh_ops
 from chargelens.operators.registry import keep_registered
 from chargelens.sources.parquet_tables import read_published, replace_table
@@ -147,3 +147,9 @@ def active_stations_any_span(spark: SparkSession, data_dir: str, spans: list[tup
     sketches = read_published(spark, path)
     asked = history.trailing_spans(sketches) if spans is None else spark.createDataFrame(spans, "span_from date, span_to date")
     return history.active_stations(sketches, asked)
+
+
+def energy_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans in which each registered station's daily energy kept its level, such as before and after a breakdown."""
+    inp = load_inputs(spark, data_dir)
+    return levels.energy_change_points(inp.logs, inp.stations)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelens import session
-from chargelens.operators import reports
+from chargelens.operators import layout, reports
 from chargelens.operators import warehouse as wh_ops
 from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import load_inputs
@@ -102,6 +102,14 @@ def fact_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "fact_times", fact).select(*FACT_TIME_COLUMNS)
 
 
+def clustered_charge_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the charge fact in files that each hold few stations and few dates, for fast lookups of either."""
+    inp = load_inputs(spark, data_dir)
+    path = session.output_path(spark, data_dir, "warehouse", "clustered_charge_fact")
+    stored = layout.write_clustered(wh_ops.fact_times(inp.logs, inp.stations, inp.daily), path)
+    return stored.select("station_name", "charge_date", "hour", "energy_kwh", "file_no")
+
+
 def stats_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report: stations with facts, energy and energy per station, per district."""
     return reports.stats_by_district(warehouse_from_tables(spark, data_dir))
