@@ -80,7 +80,8 @@ def energy_change_points(logs: DataFrame, stations: DataFrame) -> DataFrame:
     station, however many charges it had.
     """
     day = F.to_date("start_time")
-    first, last = (logs.agg(f(day)).scalar() for f in (F.min, F.max))
+    span = logs.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    first, last = span["first"], span["last"]
     daily = logs.where("station_name is not null and start_time is not null").groupBy("station_name", day.alias("date")).agg(
         F.coalesce(sum_kwh("energy_kwh"), zero_units()).alias("units")
     )
