@@ -59,7 +59,7 @@ def _publish_from_lines(spark: SparkSession, lines_of: Callable[[str], DataFrame
     the six table writes read the staged Parquet, not the raw text again, and
     a lost executor recomputes from there.  Dimension ids are checked for
     uniqueness and every fact id for a matching dimension row before the
-    previous tables are replaced, dimensions first.
+    new tables take the place of the previous ones.
     """
     parsed = {
         "stations": cleaning.parse_station_lines(cleaning.snapshot_lines(lines_of("charge_stations"), extract_date)),

@@ -12,6 +12,7 @@ from chargelens.operators import layout, reports
 from chargelens.operators import warehouse as wh_ops
 from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import load_inputs
+from chargelens.sources.versions import current_version, next_version
 
 FACT_SESSION_COLUMNS = ["station_name", "charger_type", "charge_date", "energy_kwh", "session_count"]
 FACT_TIME_COLUMNS = ["station_name", "charge_date", "hour", "energy_kwh", "time_log_id"]
@@ -30,36 +31,38 @@ def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, parti
 
 def publish_warehouse(spark: SparkSession, wh: wh_ops.Warehouse, target: str, partition_facts_by_date: bool = False,
                       check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
-    """Check the six new tables, then fully replace those under ``target``, dimensions first.
-
-    The tables are first written to a run folder.  Dimension ids must be
-    unique there, and ``check`` may raise on anything else; the tables under
-    ``target`` are only touched after that, so a failed check leaves them as
-    they were.  With ``partition_facts_by_date`` the two facts are laid out in
-    ``date_id=`` folders, so readers filtering on dates skip whole folders.
-    Returns the written tables.
+    """Write and check the six new tables, dimensions first, then make them current under ``target`` all at once.
+
+    Dimension ids must be unique, and ``check`` may raise on anything else.
+    Whenever a run fails or stops, ``load_warehouse`` still reads the six
+    tables published before.  With ``partition_facts_by_date`` the two facts
+    are laid out in ``date_id=`` folders, so readers filtering on dates skip
+    whole folders.  Returns the written tables.
     """
-    run, new, written = session.run_path(spark, "publish"), {}, {}
+    folder, marker = next_version(spark, target)
     numbered = {"fact_sessions": wh_ops.with_session_ids, "fact_times": wh_ops.with_time_log_ids}
+    written = {}
     for name, df in wh.tables().items():
-        replace_table(numbered[name](df) if name in numbered else df, f"{run}/{name}")
-        new[name] = read_published(spark, f"{run}/{name}")
-    unique = check_unique_ids(new)
+        if name in numbered:
+            df = numbered[name](df)
+        by_date = partition_facts_by_date and name in numbered
+        replace_table(df.hint("rebalance", "date_id") if by_date else df, f"{folder}/{name}", ["date_id"] if by_date else None)
+        written[name] = read_published(spark, f"{folder}/{name}")
+    unique = check_unique_ids(written)
     if not all(unique.values()):
         raise ValueError(f"dimension ids are not unique: {unique}")
     if check:
-        check(new)
-    for name, df in new.items():
-        path = f"{target.rstrip('/')}/{name}"
-        replace_table(df, path, ["date_id"] if partition_facts_by_date and name.startswith("fact_") else None)
-        written[name] = read_published(spark, path)
-    session.remove_run_path(spark, run)
+        check(written)
+    session.create_marker(spark, marker)
     return written
 
 
 def load_warehouse(spark: SparkSession, target: str) -> wh_ops.Warehouse:
-    """The six tables as published under ``target`` (by ``publish_warehouse``), for the reports."""
-    return wh_ops.Warehouse(**{name: read_published(spark, f"{target.rstrip('/')}/{name}") for name in wh_ops.Warehouse.NAMES})
+    """The six tables last published under ``target`` (by ``publish_warehouse``), for the reports."""
+    folder = current_version(spark, target)
+    if folder is None:
+        raise FileNotFoundError(f"no warehouse has been published under {target}")
+    return wh_ops.Warehouse(**{name: read_published(spark, f"{folder}/{name}") for name in wh_ops.Warehouse.NAMES})
 
 
 def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none if it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file in one step; fails if it exists already."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def remove_run_path(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder made by ``run_path`` in the same job; other paths are refused."""
     if "/runs/" not in path or not path.startswith(shared_dir(spark)):

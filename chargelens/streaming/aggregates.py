@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chargelens import session
 from chargelens.functions.numeric import sum_kwh, units_to_kwh, zero_units
+from chargelens.sources.parquet_tables import read_published, replace_table
+from chargelens.sources.versions import current_version, next_version
+
+COMPACT_AFTER = 20
 
 
 def hourly_station_energy(logs: DataFrame) -> DataFrame:
@@ -101,10 +106,31 @@ def run_upserts(agg: DataFrame, changes: str, checkpoint: str, output_mode: str
 
 
 def latest_versions(spark: SparkSession, changes: str, keys: list[str], schema_cols: list[str]) -> DataFrame:
-    """The newest written version of every key (highest batch id)."""
-    written = spark.read.parquet(changes)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return written.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).select(*schema_cols)
+    """The newest written version of every key (highest batch id).
+
+    Once ``COMPACT_AFTER`` batches have come in, the newest versions are
+    stored beside the batches, and later calls read those and the batches
+    since, not every batch ever written.
+    """
+    compacted = changes.rstrip("/") + "_compacted"
+    stored = current_version(spark, compacted)
+    versions = spark.read.parquet(stored) if stored else None
+    last = versions.agg(F.max("batch_id")).first()[0] if stored else None
+    batches = [n for n in session.child_names(spark, changes) if n.startswith("batch_id=")]
+    new = [f"{changes}/{n}" for n in batches if last is None or int(n.split("=")[1]) > last]
+    if not (new or stored):
+        raise FileNotFoundError(f"no batch has been written under {changes}")
+    if new:
+        written = spark.read.option("basePath", changes).parquet(*new).select(*schema_cols, F.col("batch_id").cast("bigint"))
+        w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+        both = versions.unionByName(written) if stored else written
+        versions = both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    if len(new) >= COMPACT_AFTER:
+        folder, marker = next_version(spark, compacted)
+        replace_table(versions, folder)
+        session.create_marker(spark, marker)
+        versions = read_published(spark, folder)
+    return versions.select(*schema_cols)
 
 
 def all_versions(spark: SparkSession, changes: str, schema_cols: list[str]) -> DataFrame:

@@ -54,5 +54,5 @@ def test_partitioned_fact_publishing(spark, odd_dir, tmp_path):
 
     wh = warehouse.warehouse_from_tables(spark, odd_dir)
     written = warehouse.publish_warehouse(spark, wh, str(tmp_path / "wh"), partition_facts_by_date=True)
-    assert any(p.startswith("date_id=") for p in os.listdir(tmp_path / "wh" / "fact_sessions"))
+    assert any(p.startswith("date_id=") for p in os.listdir(tmp_path / "wh" / "slot=0" / "fact_sessions"))
     assert written["fact_sessions"].count() == wh.fact_sessions.count()

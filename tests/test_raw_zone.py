@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chargelens.functions.text import split_outside_parens
 from chargelens.plans import raw_zone
+from chargelens.plans.warehouse import load_warehouse
 
 
 def scan_split(line: str) -> list[str]:
@@ -92,13 +93,13 @@ def test_parse_log_lines_timestamps(spark, data_dir):
 def test_build_warehouse_from_raw_is_repeatable(spark, odd_dir):
     first = {r.table_name: r.row_count for r in raw_zone.build_warehouse_from_raw(spark, odd_dir).collect()}
     base = raw_zone.session.output_path(spark, odd_dir, "warehouse_from_raw")
-    snap1 = {t: sorted(map(tuple, spark.read.parquet(f"{base}/{t}").collect()), key=repr) for t in first}
+    snap1 = {t: sorted(map(tuple, df.collect()), key=repr) for t, df in load_warehouse(spark, base).tables().items()}
     second = {r.table_name: r.row_count for r in raw_zone.build_warehouse_from_raw(spark, odd_dir).collect()}
-    snap2 = {t: sorted(map(tuple, spark.read.parquet(f"{base}/{t}").collect()), key=repr) for t in first}
+    snap2 = {t: sorted(map(tuple, df.collect()), key=repr) for t, df in load_warehouse(spark, base).tables().items()}
     assert first == second
     assert snap1 == snap2
     assert set(first) == {"dim_stations", "dim_charger_type", "dim_date", "dim_time", "fact_sessions", "fact_times"}
-    ids = spark.read.parquet(f"{base}/fact_times").select("time_log_id")
+    ids = load_warehouse(spark, base).fact_times.select("time_log_id")
     assert ids.count() == ids.distinct().count()
 
 

@@ -10,7 +10,7 @@ from chargelens.functions.numeric import EXACT
 from chargelens.operators import warehouse as wh_ops
 from chargelens.plans import streams
 from chargelens.sources.tables import read_table
-from chargelens.streaming import extracts
+from chargelens.streaming import aggregates, extracts
 from tests.helpers import assert_same_bag
 
 
@@ -97,3 +97,16 @@ def test_hourly_stream_restart_with_new_files_neither_loses_nor_double_counts(sp
     again = {(r.station_name, r.window_start): (r.charges, r.energy_kwh)
              for r in streams.stream_hourly_station_energy(spark, str(tmp_path)).collect()}
     assert again == got
+
+
+def test_compacted_batches_keep_the_newest_version_of_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregates, "COMPACT_AFTER", 3)
+    changes, newest = str(tmp_path / "changes"), {}
+    for batch in range(7):
+        rows = [(key, batch * 10 + len(key)) for key in ("a", "bb", "ccc", "dddd")[batch % 3:]] if batch != 5 else []
+        newest |= dict(rows)
+        spark.createDataFrame(rows, "k string, v bigint").write.parquet(f"{changes}/batch_id={batch}")
+        got = aggregates.latest_versions(spark, changes, ["k"], ["k", "v"])
+        assert dict(map(tuple, got.collect())) == newest and got.count() == len(newest)
+    read = {path.split("batch_id=")[1][0] for path in got.inputFiles() if "batch_id=" in path}
+    assert read and min(read) > "4"
