@@ -1,10 +1,9 @@
-"""Nearest neighbours, proximity groups and location clusters of stations.
+"""Nearest neighbours, coverage gaps, proximity groups and location clusters of stations.
 
 Distances are great-circle distances on a sphere of the mean Earth radius.
-No job compares all pairs: points are bucketed in a grid over their
+No job compares all pairs: points are bucketed in grids over their
 unit-sphere coordinates (x, y, z), where the straight-line (chord) distance
-grows with the great-circle distance, and a point is only compared with the
-points of its own and the 26 neighbouring cells.
+grows with the great-circle distance.
 """
 
 from __future__ import annotations
@@ -17,11 +16,10 @@ from pyspark.sql import functions as F
 from chargelens import session
 from chargelens.functions.geo import chord_for_km, haversine_km, unit_vector, valid_location
 from chargelens.operators.components import connected_components
+from chargelens.operators.nearest import nearest_points
 from chargelens.sources.parquet_tables import read_published, replace_table
 
-NEIGHBOURS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-FINEST_KM = 0.002
-GROWTH = 8.0
+STORE_EVERY = 20
 
 
 def located_stations(dim_stations: DataFrame) -> DataFrame:
@@ -44,17 +42,6 @@ def _cells(df: DataFrame, size: float, prefix: str = "c") -> DataFrame:
     )
 
 
-def _neighbour_cells(df: DataFrame) -> DataFrame:
-    """Each row once per neighbouring cell (27 rows)."""
-    offs = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in NEIGHBOURS])).alias("off")
-    return df.select("*", offs).select(
-        "*",
-        (F.col("cx") + F.col("off")[0]).alias("nx"),
-        (F.col("cy") + F.col("off")[1]).alias("ny"),
-        (F.col("cz") + F.col("off")[2]).alias("nz"),
-    ).drop("off")
-
-
 def _same_point_neighbours(stations: DataFrame) -> DataFrame:
     """For stations sharing coordinates with another: the smallest other name there, at distance 0."""
     per_point = stations.groupBy("latitude", "longitude").agg(
@@ -77,63 +64,46 @@ def _same_point_neighbours(stations: DataFrame) -> DataFrame:
 def nearest_station(spark: SparkSession, dim_stations: DataFrame) -> DataFrame:
     """Each located station's nearest other station (ties to the smaller name) and the distance.
 
-    Stations at identical coordinates answer each other at distance 0.  The
-    rest search a grid whose cell size starts at about two metres and grows
-    eightfold per level; a point is settled at the first level where its best
-    candidate lies within one cell size, since every point outside its 27
-    cells is farther than that.  Dense areas settle at fine levels with few
-    candidates each, so no level compares a crowd with itself.  Each level's
-    settled points are written out, which keeps the lineage short.
+    Stations at identical coordinates answer each other at distance 0; the rest search the distinct coordinates.
     """
     stations = located_stations(dim_stations)
     points = _points(stations)
-    base = session.run_path(spark, "nearest")
-    replace_table(points, f"{base}/points")
-    points = read_published(spark, f"{base}/points")
-
-    level = 0
-    size = chord_for_km(FINEST_KM)
-    done = None
-    while True:
-        pending = points if done is None else points.join(done.select("latitude", "longitude"),
-                                                          ["latitude", "longitude"], "left_anti")
-        if pending.limit(1).count() == 0:
-            break
-        final = size >= 2.0
-        q = _neighbour_cells(_cells(pending, size)).select(
-            F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon"),
-            F.col("ux").alias("qx"), F.col("uy").alias("qy"), F.col("uz").alias("qz"), "nx", "ny", "nz",
-        )
-        c = _cells(points, size).select("latitude", "longitude", "first_name", "ux", "uy", "uz",
-                                        F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("cz").alias("nz"))
-        pairs = q.join(c, ["nx", "ny", "nz"]).where(
-            (F.col("latitude") != F.col("qlat")) | (F.col("longitude") != F.col("qlon"))
-        )
-        chord = F.sqrt(
-            F.pow(F.col("ux") - F.col("qx"), 2) + F.pow(F.col("uy") - F.col("qy"), 2) + F.pow(F.col("uz") - F.col("qz"), 2)
-        )
-        km = haversine_km("qlat", "qlon", "latitude", "longitude")
-        best = pairs.groupBy("qlat", "qlon").agg(
-            F.min(F.struct(km.alias("d"), F.col("first_name").alias("name"), chord.alias("chord"))).alias("b")
-        )
-        settled = best.where(F.lit(final) | (F.col("b.chord") <= F.lit(size))).select(
-            F.col("qlat").alias("latitude"), F.col("qlon").alias("longitude"),
-            F.col("b.name").alias("nearest_name"), F.col("b.d").alias("distance_km"),
-        )
-        replace_table(settled, f"{base}/level={level}")
-        done = spark.read.parquet(*[f"{base}/level={i}" for i in range(level + 1)])
-        if final:
-            break
-        level += 1
-        size = min(size * GROWTH, 2.0)
-
-    single = stations.join(
-        points.where(F.col("n") == 1).select("latitude", "longitude"), ["latitude", "longitude"]
-    )
-    far = single.join(done, ["latitude", "longitude"]).select("station_name", "nearest_name", "distance_km")
+    alone = points.where(F.col("n") == 1).select("latitude", "longitude")
+    found = nearest_points(spark, alone, points.select("latitude", "longitude", "first_name"), others_only=True)
+    far = stations.join(found, ["latitude", "longitude"]).select("station_name", "nearest_name", "distance_km")
     return far.unionByName(_same_point_neighbours(stations))
 
 
+def coverage_gaps(spark: SparkSession, dim_stations: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` stations to equip with fast chargers next, each the farthest from any fast charger at its turn.
+
+    A chosen station counts as equipped from then on; ties go to the smaller
+    name.  Distances to the present fast chargers are searched once.  Each step
+    then reads the stored distances, shortened by the stations chosen so far.
+    There are fewer rows when candidates run out, and none without any fast
+    charger to begin with.
+    """
+    stations = dim_stations.where(F.col("station_name").isNotNull() & F.col("fast_chargers").isNotNull() & valid_location("latitude", "longitude"))
+    equipped = F.col("fast_chargers") > 0
+    served = stations.where(equipped).groupBy("latitude", "longitude").agg(F.min("station_name").alias("first_name"))
+    candidates = stations.where(~equipped).select("station_name", "latitude", "longitude")
+    found = nearest_points(spark, candidates.select("latitude", "longitude").distinct(), served, others_only=False)
+    gaps = candidates.join(found, ["latitude", "longitude"]).select("station_name", "latitude", "longitude", F.col("distance_km").alias("gap_km"))
+    chosen = []
+    for step in range(k):
+        if step % STORE_EVERY == 0:
+            replace_table(gaps, path := session.run_path(spark, "coverage_gaps"))
+            gaps = read_published(spark, path)
+        farthest = F.min(F.struct((-F.col("gap_km")).alias("order"), "station_name", "latitude", "longitude", "gap_km"))
+        best = gaps.agg(farthest.alias("best")).first().best
+        if best is None:
+            break
+        chosen.append((step + 1, best.station_name, best.latitude, best.longitude, best.gap_km))
+        to_chosen = haversine_km("latitude", "longitude", F.lit(best.latitude), F.lit(best.longitude))
+        gaps = gaps.where(F.col("station_name") != best.station_name).withColumn("gap_km", F.least("gap_km", to_chosen))
+    return spark.createDataFrame(chosen, "step int, station_name string, latitude double, longitude double, gap_km double")
+
+
 def _box_distances(prefix_a: str, prefix_b: str):
     """Smallest and largest chord between two axis-aligned boxes of unit-sphere coordinates."""
     gaps, spans = [], []

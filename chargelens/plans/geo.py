@@ -18,6 +18,11 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.nearest_station(spark, _dim(spark, data_dir))
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The stations to equip with fast chargers next, each the farthest from any at its turn."""
+    return geo.coverage_gaps(spark, _dim(spark, data_dir), k)
+
+
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stations chained together within fifty metres."""
     return geo.colocated_station_groups(spark, _dim(spark, data_dir), 0.05)

@@ -126,3 +126,61 @@ def test_named_station_beside_a_nameless_one(spark):
     dim = spark.createDataFrame(rows, "station_name string, latitude double, longitude double")
     got = {r.station_name: (r.nearest_name, round(r.distance_km, 3)) for r in nearest_station(spark, dim).collect()}
     assert got["A"] == (None, 0.0) and got[None] == ("A", 0.0) and got["B"][0] == "A"
+
+
+def greedy_gaps(rows, k):
+    """Chosen names and distances by a full search at every step."""
+    usable = [(n, (la, lo), fast) for n, la, lo, fast in rows
+              if None not in (n, la, lo, fast) and -90 <= la <= 90 and (la, lo) != (0, 0)]
+    served = [p for _, p, fast in usable if fast > 0]
+    left, out = {n: p for n, p, fast in usable if fast <= 0}, []
+    while served and left and len(out) < k:
+        gap, name = min((-min(hav(p, q) for q in served), n) for n, p in left.items())
+        out.append((name, -gap))
+        served.append(left.pop(name))
+    return out
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_coverage_gaps_equal_a_full_search(spark, request, which):
+    d = request.getfixturevalue(which)
+    dim = wh_ops.dim_stations(read_table(spark, d, "charge_stations"))
+    rows = [tuple(r) for r in dim.select("station_name", "latitude", "longitude", "fast_chargers").collect()]
+    got = geo.coverage_gaps(spark, d).collect()
+    want = greedy_gaps(rows, 10)
+    assert [(r.step, r.station_name) for r in got] == [(i + 1, n) for i, (n, _) in enumerate(want)] and got
+    assert all(math.isclose(r.gap_km, gap, abs_tol=1e-6) for r, (_, gap) in zip(got, want))
+
+
+def test_coverage_gaps_run_out_and_need_a_fast_charger(spark, monkeypatch):
+    from chargelens.operators import geo as geo_ops
+
+    monkeypatch.setattr(geo_ops, "STORE_EVERY", 2)
+    schema = "station_name string, latitude double, longitude double, fast_chargers int"
+    # Made-up stations: twins, one beside a fast charger, the far side of the globe, unusable rows.
+    rows = [("fast", 37.5, 127.0, 2), ("beside", 37.5, 127.0, 0), ("twin-b", 38.0, 127.0, 0), ("twin-a", 38.0, 127.0, 0),
+            ("antipode", -37.5, -53.0, 0), ("pole", 90.0, 0.0, 0), ("null", None, 127.0, 0), ("zero", 0.0, 0.0, 0),
+            ("unknown", 37.0, 127.0, None), (None, 36.0, 127.0, 0)]
+    got = geo_ops.coverage_gaps(spark, spark.createDataFrame(rows, schema), 50).collect()
+    assert [r.station_name for r in got] == ["antipode", "pole", "twin-a", "beside", "twin-b"]
+    assert [r.station_name for r in got] == [n for n, _ in greedy_gaps(rows, 50)]
+    assert geo_ops.coverage_gaps(spark, spark.createDataFrame(rows[1:], schema)).collect() == []
+
+
+def test_nearest_station_beside_crowds(spark):
+    import random
+
+    from chargelens.operators.geo import nearest_station
+
+    rng = random.Random(5)
+    # Made-up stations: two crowds, stations far from both, one on each side of the date line.
+    pts = {f"a{i:03d}": (37.5 + rng.gauss(0, 1e-3), 127 + rng.gauss(0, 1e-3)) for i in range(300)}
+    pts |= {f"b{i:03d}": (35 + rng.uniform(0, 1e-5), 129 + rng.uniform(0, 1e-5)) for i in range(200)}
+    pts |= {"far": (33.0, 126.0), "farther": (-33.0, -60.0), "west": (10.0, 179.9999), "east": (10.0, -179.9999)}
+    dim = spark.createDataFrame([(n, *p) for n, p in pts.items()], "station_name string, latitude double, longitude double")
+    got = {r.station_name: (r.nearest_name, r.distance_km) for r in nearest_station(spark, dim).collect()}
+    assert got.keys() == pts.keys()
+    for name, p in pts.items():
+        km, other = min((hav(p, q), n) for n, q in pts.items() if n != name)
+        assert math.isclose(got[name][1], km, abs_tol=1e-8) and math.isclose(hav(p, pts[got[name][0]]), km, abs_tol=1e-8)
+    assert got["west"][0] == "east"
