@@ -13,15 +13,21 @@ from chargelens.sources.tables import read_table
 from chargelens.streaming import aggregates, extracts, settlement
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A staged table's files as a stream, oldest file first, a few files per micro-batch.
+BATCH_BYTES = 256 << 20
 
-    The table is ``NAME.parquet`` under ``data_dir`` (a file, or a folder of
-    part files that grows as data arrives).
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A staged table's files as a stream, oldest file first.
+
+    A micro-batch takes files of up to ``BATCH_BYTES`` together, or
+    ``files_per_batch`` files.  Each has fixed costs, so a backlog of many small
+    files should not take one per file.  The table is ``NAME.parquet`` under
+    ``data_dir`` (a file, or a folder of part files that grows as data arrives).
     """
     schema = schemas.TABLE_SCHEMAS.get(name) or schemas.RAW_LINES
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if session.is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)

@@ -19,6 +19,11 @@ from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.versions import current_version, next_version
 
 COMPACT_AFTER = 20
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # else every write looks its key up first
+}
 
 
 def hourly_station_energy(logs: DataFrame) -> DataFrame:
@@ -93,14 +98,26 @@ def _write_batch(changes: str):
 
 
 def run_upserts(agg: DataFrame, changes: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
-    """Run a streaming aggregate over everything available now, writing each batch's rows."""
-    q = (
+    """Run a streaming aggregate over everything available now, writing each batch's rows.
+
+    Every key stays in the state, so the state is kept on the executors' disks
+    (RocksDB), not in their heaps.  A checkpoint keeps the store it began with.
+    """
+    writer = (
         agg.writeStream.outputMode(output_mode)
         .foreachBatch(_write_batch(changes))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    conf = agg.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            conf.set(key, value)
+        q = writer.start()  # takes its own copy of the settings
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     q.awaitTermination()
     return q
 

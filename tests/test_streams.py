@@ -6,9 +6,11 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from chargelens import session
 from chargelens.functions.numeric import EXACT
 from chargelens.operators import warehouse as wh_ops
 from chargelens.plans import streams
+from chargelens.plans.raw_zone import state_path
 from chargelens.sources.tables import read_table
 from chargelens.streaming import aggregates, extracts
 from tests.helpers import assert_same_bag
@@ -110,3 +112,28 @@ def test_compacted_batches_keep_the_newest_version_of_each_key(spark, tmp_path,
         assert dict(map(tuple, got.collect())) == newest and got.count() == len(newest)
     read = {path.split("batch_id=")[1][0] for path in got.inputFiles() if "batch_id=" in path}
     assert read and min(read) > "4"
+
+
+def _arrive(folder, i, rows, columns):
+    path = folder / f"part-{i:03d}.parquet"
+    pd.DataFrame(rows, columns=columns).to_parquet(path, coerce_timestamps="us")
+    os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+LOG_COLUMNS = ["station_name", "start_time", "end_time", "energy_kwh"]
+
+
+def _batches(spark, tmp_path, *parts):
+    return [n for n in session.child_names(spark, state_path(spark, str(tmp_path), "streams", *parts)) if n.startswith("batch_id=")]
+
+
+def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_path):
+    os.makedirs(folder := tmp_path / "charge_logs.parquet")
+    for i in range(4):
+        _arrive(folder, i, [("S", datetime.datetime(2024, 1, 1, 10, i), None, 1.0)], LOG_COLUMNS)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    got = streams.stream_hourly_station_energy(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [("S", datetime.datetime(2024, 1, 1, 10), 4, 4.0)]
+    assert len(_batches(spark, tmp_path, "hourly_station_energy", "changes")) == 1
+    assert spark.conf.get(provider, None) == before
