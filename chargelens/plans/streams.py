@@ -10,7 +10,7 @@ from chargelens import schemas, session
 from chargelens.operators import warehouse as wh_ops
 from chargelens.plans.raw_zone import state_path
 from chargelens.sources.tables import read_table
-from chargelens.streaming import aggregates, extracts, settlement
+from chargelens.streaming import aggregates, extracts, late_windows, settlement
 
 
 BATCH_BYTES = 256 << 20
@@ -47,18 +47,12 @@ def stream_hourly_station_energy(spark: SparkSession, data_dir: str) -> DataFram
 def stream_watermarked_hourly_energy(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
     """Hourly station energy with a lateness bound; windows are emitted once, when closed.
 
-    Windows still open when the input ends stay in the checkpointed state
-    until later input moves the watermark past them.
+    Windows still open when the input ends are carried on until later input
+    closes them.
     """
-    base = state_path(spark, data_dir, "streams", "watermarked_hourly_energy")
-    agg = aggregates.watermarked_hourly_energy(read_stream(spark, data_dir, "charge_logs"), lateness)
-    aggregates.run_upserts(agg, f"{base}/changes", f"{base}/checkpoint", output_mode="append")
-    cols = ["station_name", "window_start", "window_end", "charges", "energy_kwh"]
-    if not session.path_exists(spark, f"{base}/changes"):
-        return spark.createDataFrame(
-            [], "station_name string, window_start timestamp_ntz, window_end timestamp_ntz, charges bigint, energy_kwh double"
-        )
-    return aggregates.all_versions(spark, f"{base}/changes", cols)
+    base = state_path(spark, data_dir, "streams", "hourly_energy_within_" + lateness.replace(" ", "_"))
+    late_windows.run_windows(read_stream(spark, data_dir, "charge_logs"), base, lateness)
+    return late_windows.published(spark, base)
 
 
 DISTRICT_COLUMNS = ["gu", "charge_date", "row_count", "energy_kwh"]

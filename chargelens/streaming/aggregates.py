@@ -39,47 +39,6 @@ def hourly_station_energy(logs: DataFrame) -> DataFrame:
     )
 
 
-NTZ_EPOCH = "1970-01-01 00:00:00"
-
-
-def wall_clock_instant(ntz):
-    """The instant whose UTC wall clock equals a zone-less timestamp (independent of the session zone)."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{NTZ_EPOCH}', {ntz})")
-    return F.timestamp_micros(micros)
-
-
-def instant_wall_clock(ts):
-    """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(NTZ_EPOCH).cast("timestamp_ntz"))
-
-
-def watermarked_hourly_energy(logs: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Hourly station energy that finalises a window once the watermark passes its end.
-
-    Rows arriving after their window closed (event time older than the
-    newest seen minus ``lateness`` as of an earlier micro-batch) are dropped;
-    each window is emitted once.  As in Spark generally, a row that arrives
-    in the very micro-batch that closes its window may still be counted.
-    Watermarks need a zone-aware event time, so the zone-less start is mapped
-    to the instant with the same UTC wall clock and back for the output.
-    """
-    started = logs.where(F.col("start_time").isNotNull() & F.col("station_name").isNotNull()).withColumn(
-        "event_time", wall_clock_instant("start_time")
-    )
-    return (
-        started.withWatermark("event_time", lateness)
-        .groupBy("station_name", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("charges"), sum_kwh("energy_kwh").alias("kwh"))
-        .select(
-            "station_name",
-            instant_wall_clock(F.col("w.start")).alias("window_start"),
-            instant_wall_clock(F.col("w.end")).alias("window_end"),
-            "charges",
-            units_to_kwh(F.coalesce(F.col("kwh"), zero_units())).alias("energy_kwh"),
-        )
-    )
-
-
 def daily_district_energy(daily: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Rows and energy per (district, date): a stream joined to the static station dimension."""
     gu = dim_stations.where(F.col("station_name").isNotNull() & F.col("gu").isNotNull()).select("station_name", "gu")
@@ -97,14 +56,14 @@ def _write_batch(changes: str):
     return write
 
 
-def run_upserts(agg: DataFrame, changes: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
+def run_upserts(agg: DataFrame, changes: str, checkpoint: str) -> StreamingQuery:
     """Run a streaming aggregate over everything available now, writing each batch's rows.
 
     Every key stays in the state, so the state is kept on the executors' disks
     (RocksDB), not in their heaps.  A checkpoint keeps the store it began with.
     """
     writer = (
-        agg.writeStream.outputMode(output_mode)
+        agg.writeStream.outputMode("update")
         .foreachBatch(_write_batch(changes))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -148,7 +107,3 @@ def latest_versions(spark: SparkSession, changes: str, keys: list[str], schema_c
         session.create_marker(spark, marker)
         versions = read_published(spark, folder)
     return versions.select(*schema_cols)
-
-
-def all_versions(spark: SparkSession, changes: str, schema_cols: list[str]) -> DataFrame:
-    return spark.read.parquet(changes).select(*schema_cols)

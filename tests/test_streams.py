@@ -12,7 +12,7 @@ from chargelens.operators import warehouse as wh_ops
 from chargelens.plans import streams
 from chargelens.plans.raw_zone import state_path
 from chargelens.sources.tables import read_table
-from chargelens.streaming import aggregates, extracts
+from chargelens.streaming import aggregates, extracts, late_windows
 from tests.helpers import assert_same_bag
 
 
@@ -137,3 +137,17 @@ def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_path):
     assert [tuple(r) for r in got] == [("S", datetime.datetime(2024, 1, 1, 10), 4, 4.0)]
     assert len(_batches(spark, tmp_path, "hourly_station_energy", "changes")) == 1
     assert spark.conf.get(provider, None) == before
+
+
+def test_rows_are_late_after_the_file_that_closed_their_window(spark, tmp_path):
+    os.makedirs(folder := tmp_path / "charge_logs.parquet")
+    t = lambda hour, minute=0: datetime.datetime(2024, 1, 1, hour, minute)
+    starts = [t(10, 5), t(13), t(10, 30), t(16)]  # the third comes after 13:00 closed the 10:00 window
+    for i, start in enumerate(starts):
+        _arrive(folder, i, [("S", start, None, 2.0**i)], LOG_COLUMNS)
+    expected = [("S", t(10), t(11), 1, 1.0), ("S", t(13), t(14), 1, 2.0)]
+    got = streams.stream_watermarked_hourly_energy(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == expected
+    # The same files, one in each micro-batch.
+    late_windows.run_windows(streams.read_stream(spark, str(tmp_path), "charge_logs", 1), str(tmp_path / "single"))
+    assert sorted(map(tuple, late_windows.published(spark, str(tmp_path / "single")).collect())) == expected
