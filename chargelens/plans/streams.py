@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargelens import schemas, session
 from chargelens.operators import warehouse as wh_ops
 from chargelens.plans.raw_zone import state_path
+from chargelens.sources.parquet_tables import read_published, replace_table
 from chargelens.sources.tables import read_table
 from chargelens.streaming import aggregates, extracts, late_windows, settlement
 
@@ -62,8 +63,11 @@ def stream_daily_district_energy(spark: SparkSession, data_dir: str) -> DataFram
     """Daily energy per district from the daily-summary stream and the static station dimension."""
     base = state_path(spark, data_dir, "streams", "daily_district_energy")
     dim = wh_ops.dim_stations(read_table(spark, data_dir, "charge_stations"))
-    agg = aggregates.daily_district_energy(read_stream(spark, data_dir, "daily_charges"), dim)
+    stored = session.run_path(spark, "station_districts")  # built once, not in every micro-batch
+    replace_table(aggregates.station_districts(dim), stored)
+    agg = aggregates.daily_district_energy(read_stream(spark, data_dir, "daily_charges"), read_published(spark, stored))
     aggregates.run_upserts(agg, f"{base}/changes", f"{base}/checkpoint")
+    session.remove_run_path(spark, stored)
     return aggregates.latest_versions(spark, f"{base}/changes", ["gu", "charge_date"], DISTRICT_COLUMNS)
 
 

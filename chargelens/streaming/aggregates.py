@@ -39,10 +39,18 @@ def hourly_station_energy(logs: DataFrame) -> DataFrame:
     )
 
 
-def daily_district_energy(daily: DataFrame, dim_stations: DataFrame) -> DataFrame:
-    """Rows and energy per (district, date): a stream joined to the static station dimension."""
-    gu = dim_stations.where(F.col("station_name").isNotNull() & F.col("gu").isNotNull()).select("station_name", "gu")
-    counted = daily.where(F.col("charge_date").isNotNull()).join(gu, "station_name")
+def station_districts(dim_stations: DataFrame) -> DataFrame:
+    """The district of every named station that has one."""
+    return dim_stations.where(F.col("station_name").isNotNull() & F.col("gu").isNotNull()).select("station_name", "gu")
+
+
+def daily_district_energy(daily: DataFrame, districts: DataFrame) -> DataFrame:
+    """Rows and energy per (district, date): a stream joined to the static ``station_districts``.
+
+    Each micro-batch joins them anew, so they are shuffled rather than sent
+    through the driver every time.
+    """
+    counted = daily.where(F.col("charge_date").isNotNull()).join(districts.hint("merge"), "station_name")
     return counted.groupBy("gu", "charge_date").agg(
         F.count(F.lit(1)).alias("row_count"),
         units_to_kwh(F.coalesce(sum_kwh("energy_kwh"), zero_units())).alias("energy_kwh"),

@@ -151,3 +151,9 @@ def test_rows_are_late_after_the_file_that_closed_their_window(spark, tmp_path):
     # The same files, one in each micro-batch.
     late_windows.run_windows(streams.read_stream(spark, str(tmp_path), "charge_logs", 1), str(tmp_path / "single"))
     assert sorted(map(tuple, late_windows.published(spark, str(tmp_path / "single")).collect())) == expected
+
+
+def test_district_stream_sends_no_stations_through_the_driver(spark, odd_dir):
+    districts = aggregates.station_districts(wh_ops.dim_stations(read_table(spark, odd_dir, "charge_stations")))
+    daily = aggregates.daily_district_energy(read_table(spark, odd_dir, "daily_charges"), districts)
+    assert "Broadcast" not in daily._jdf.queryExecution().executedPlan().toString()
