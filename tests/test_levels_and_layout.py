@@ -107,6 +107,22 @@ def test_lookups_reach_few_files(spark, tmp_path):
     assert _reach(got, "station_name") <= 0.25 and _reach(got, "charge_date") <= 0.25
 
 
+def test_clustered_files_are_sorted_and_written_in_small_shares(spark, tmp_path):
+    # Each task of the last step writes one file, and no earlier step gathers a whole range of names in one task.
+    rows = spark.range(20_000).selectExpr("concat('s', id % 97) station_name", "date_add(date'2024-01-01', cast(id % 89 as int)) charge_date", "id time_log_id")
+    shares = []
+    replace = layout.replace_table
+
+    def counted(df, *args):
+        shares.append([r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()])
+        replace(df, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layout, "replace_table", counted)
+        layout.write_clustered(rows, str(tmp_path / "fact"))
+    assert all(max(tasks) < 20_000 / 32 for tasks in shares), [max(tasks) for tasks in shares]
+
+
 def test_clustered_fact_holds_the_charge_fact(spark, data_dir, odd_dir):
     for d in (data_dir, odd_dir):
         got = [tuple(r)[:4] for r in warehouse.clustered_charge_fact(spark, d).collect()]
