@@ -45,8 +45,28 @@ def export_csv(df: DataFrame, path: str, headers: list[str] | None = None, bom:
     )
 
 
+def files_with_broken_rows(spark: SparkSession, path: str) -> list[str]:
+    """The text files in which a quoted field runs over a line's end, so that a line holds an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    lines = spark.read.text(path).where(F.contains("value", F.lit('"')) & (quotes % 2 == 1))
+    return [r[0] for r in lines.select("_metadata.file_path").distinct().collect()]
+
+
 def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType, null_value: str = NULL_TEXT) -> DataFrame:
-    """Load quoted CSV with a header line into a fixed schema, mapping fields by position."""
+    """Load quoted CSV with a header line into a fixed schema, mapping fields by position.
+
+    Several tasks share a large file whose rows are one line each.  A file with
+    a line break inside a field can't be divided at lines: one task reads it.
+    """
+    broken = files_with_broken_rows(spark, path)
+    by_line = _typed_csv(spark, path, schema, null_value, multi_line=False)
+    if not broken:
+        return by_line
+    whole = F.col("_metadata.file_path").isin(broken)
+    return by_line.where(~whole).unionByName(_typed_csv(spark, path, schema, null_value, multi_line=True).where(whole))
+
+
+def _typed_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str, multi_line: bool) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("enforceSchema", True)
@@ -54,7 +74,7 @@ def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType, null_va
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", null_value)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .schema(schema)

@@ -132,3 +132,20 @@ def test_import_jdbc_tables_continues_past_failures(spark, tmp_path):
     out = files.import_jdbc_tables(spark, "jdbc:nosuchdriver://nowhere/db", ["ev_charging_stations", "missing"],
                                    str(tmp_path / "raw"))
     assert sorted(map(tuple, out.collect())) == [("ev_charging_stations", False), ("missing", False)]
+
+
+def test_typed_csv_divides_files_and_keeps_line_breaks(spark, tmp_path):
+    plain = "".join(f'"S ""{i}"", x",2024-01-01 10:00:00,\\N,{i}.5\n' for i in range(2000))
+    (tmp_path / "a b.csv").write_text("a,b,c,d\n" + plain)
+    load = lambda: files.load_csv_typed(spark, str(tmp_path), schemas.LOGS)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        assert load().rdd.getNumPartitions() > 2
+        assert {(r.station_name, r.energy_kwh) for r in load().collect()} == {(f'S "{i}", x', i + 0.5) for i in range(2000)}
+        (tmp_path / "c d.csv").write_text('a,b,c,d\n"two\nlines",\\N,\\N,1.0\nlast,\\N,\\N,\\N\n')
+        got = [r.station_name for r in load().collect()]
+        assert len(got) == 2002 and {"two\nlines", "last"} < set(got)
+    finally:
+        spark.conf.set(size, before)
