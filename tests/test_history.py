@@ -97,3 +97,14 @@ def test_fine_readings_keep_their_value_until_rounding(spark):
     daily = spark.createDataFrame([], "charge_date date, station_name string, charger_type string, energy_kwh double")
     assert {r.station_name: r.times_kwh for r in quality.reconcile_daily_energy(daily, logs).collect()} == {"a": 0.004, "b": 1.2346, "c": 1.0002}
     assert {r.station_name: (r.as_power_kwh, r.as_energy_kwh) for r in quality.energy_unit_check(daily, logs).collect()} == {"a": (0.004, 0.004), "b": (1.235, 1.235), "c": (1.0, 1.0)}
+
+
+def test_a_backlog_of_extracts_is_settled_in_one_batch(spark, data_dir, tmp_path):
+    lines = read_raw_lines(spark, data_dir).toPandas().sort_values(["source_file", "line_no"])
+    os.makedirs(folder := tmp_path / "raw_lines.parquet")
+    for i in range(5):
+        lines[i::5].to_parquet(folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    rows = [tuple(r) for r in streams.stream_reconcile_daily_energy(spark, str(tmp_path)).collect()]
+    assert_same_bag(rows, [tuple(r) for r in expected_settlement(spark, read_raw_lines(spark, data_dir)).collect()])
+    assert len({r[:2] for r in rows}) == len(rows)  # with a file a batch, days close before all their lines have come
