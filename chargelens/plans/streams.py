@@ -17,18 +17,24 @@ from chargelens.streaming import aggregates, extracts, late_windows, settlement
 BATCH_BYTES = 256 << 20
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, whole_backlog: bool = False
+) -> DataFrame:
     """A staged table's files as a stream, oldest file first.
 
     A micro-batch takes files of up to ``BATCH_BYTES`` together, or
-    ``files_per_batch`` files.  Each has fixed costs, so a backlog of many small
-    files should not take one per file.  The table is ``NAME.parquet`` under
-    ``data_dir`` (a file, or a folder of part files that grows as data arrives).
+    ``files_per_batch`` files, or with ``whole_backlog`` all that have arrived.
+    Each has fixed costs, so a backlog of many small files should not take one
+    per file.  The table is ``NAME.parquet`` under ``data_dir`` (a file, or a
+    folder of part files that grows as data arrives).
     """
     schema = schemas.TABLE_SCHEMAS.get(name) or schemas.RAW_LINES
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
-    reader = spark.readStream.schema(schema).option(*limit)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if session.is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
@@ -88,7 +94,11 @@ def stream_late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reconcile_daily_energy(spark: SparkSession, data_dir: str, grace_days: int = settlement.GRACE_DAYS) -> DataFrame:
-    """Summary energy against logged energy of each station and day, published once when no more lines are due."""
+    """Summary energy against logged energy of each station and day, published once when no more lines are due.
+
+    The part files of a backlog need not follow the extract dates.  Taken together, they close no day before all
+    its lines are read.
+    """
     base = state_path(spark, data_dir, "streams", f"settled_energy_{grace_days}")
-    settlement.run_settlement(read_stream(spark, data_dir, "raw_lines"), base, grace_days)
+    settlement.run_settlement(read_stream(spark, data_dir, "raw_lines", whole_backlog=True), base, grace_days)
     return settlement.published(spark, base, "settled", settlement.SETTLED)

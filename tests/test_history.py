@@ -108,3 +108,16 @@ def test_a_backlog_of_extracts_is_settled_in_one_batch(spark, data_dir, tmp_path
     rows = [tuple(r) for r in streams.stream_reconcile_daily_energy(spark, str(tmp_path)).collect()]
     assert_same_bag(rows, [tuple(r) for r in expected_settlement(spark, read_raw_lines(spark, data_dir)).collect()])
     assert len({r[:2] for r in rows}) == len(rows)  # with a file a batch, days close before all their lines have come
+
+
+def test_a_large_backlog_in_any_file_order_settles_each_day_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)  # as if each file filled a micro-batch
+    os.makedirs(folder := tmp_path / "raw_lines.parquet")
+    for i, (extract, kwh) in enumerate([("2024-07-09", 1), ("2024-07-02", 5), ("2024-07-03", 7)]):
+        day = "2024-07-08" if i == 0 else "2024-07-01"
+        values = [("sessions", f"{day},s,급속,{kwh}"), ("times", f"s,{day} 01:00:00.0,{day} 02:00:00.0,2")]
+        rows = [(f"raw/ev_charging_{kind}/extract_date={extract}/a", 1, value) for kind, value in values]
+        spark.createDataFrame(rows, "source_file string, line_no long, value string").toPandas().to_parquet(folder / f"part-{i}.parquet")
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    rows = [tuple(r) for r in streams.stream_reconcile_daily_energy(spark, str(tmp_path)).collect()]
+    assert rows == [("s", D(2024, 7, 1), 12.0, 4.0, 8.0)]
