@@ -49,6 +49,15 @@ def test_cuts_equal_a_search_of_all_divisions():
     assert several > 5
 
 
+def test_series_cut_together_equal_a_search_of_each():
+    rng = np.random.default_rng(5)
+    level = np.repeat(rng.integers(0, 3, (12, 6)) * 10.0, 3, axis=1)
+    series = np.vstack([level, level + rng.normal(0, 1, level.shape), np.zeros((1, 18))])
+    expected = [_cheapest(x, 3) if np.ptp(x) else (0,) for x in series]
+    assert [tuple(x) for x in levels.cut_all(series, 3)] == expected
+    assert len({len(x) for x in expected}) > 2
+
+
 def test_equal_costs_take_the_earliest_cut():
     # The value in the middle lies as far from both levels, so it may belong to either.
     values = np.array([0.0] * 7 + [5.0] + [10.0] * 7)
@@ -79,6 +88,21 @@ def test_segments_cover_every_station_and_day(spark, data_dir, odd_dir):
                 assert r.mean_kwh == pytest.approx(sum(energy[name, day] for day in span) / len(span))
 
 
+def test_levels_of_odd_rows(spark):
+    first, at = D(2024, 1, 1), datetime.datetime(2024, 1, 1, 9)
+    moment = lambda day: at + datetime.timedelta(days=day)
+    logs = [("a", moment(i), 10.0 if i < 10 else 50.0) for i in range(20)]
+    logs += [("a", moment(0), None), ("a", None, 99.0), (None, moment(3), 99.0), ("unknown", moment(4), 99.0), ("b", moment(5), None)]
+    logs += [("b", moment(19), 5.0)] * 2
+    logs = spark.createDataFrame(logs, "station_name string, start_time timestamp_ntz, energy_kwh double")
+    stations = spark.createDataFrame([("a",), ("a",), ("b",), ("idle",), (None,)], "station_name string")
+    rows = levels.energy_change_points(logs, stations).collect()
+    last = first + datetime.timedelta(days=19)
+    assert sorted(map(tuple, rows)) == [
+        ("a", first, D(2024, 1, 10), 10.0), ("a", D(2024, 1, 11), last, 50.0), ("b", first, last, 0.5), ("idle", first, last, 0.0)
+    ]
+
+
 def test_no_segments_without_charges(spark, data_dir):
     inp = load_inputs(spark, data_dir)
     assert levels.energy_change_points(inp.logs.limit(0), inp.stations).count() == 0
