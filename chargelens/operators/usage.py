Shuffle the events of concurrent charges once, without counting them first

Symptom: peak_concurrent_charges spilled to disk: 869 MB on 15 million charges (240 MB of input), with about 510 MB of memory for each task.
Evidence: The tasks that read the log counted events per station and second before the shuffle. Hardly any events share a second, so 5 million charges left 10.4 million counts; all of them lay in hash tables, were shuffled, counted again and shuffled once more.
Fix: Events go through one shuffle by station and day, as they are, straight to the running sum. One day at one station is the largest group; it doesn't grow with the length of the log, but is no longer bounded by the seconds of a day.
Effect: at 1 GB of input CPU 1498 -> 746 s, shuffle 5.62 -> 2.07 GB, spill 1.27 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 80 -> 23 s, peak JVM execution memory of a task 843 -> 604 MB; at 6 GB of input CPU 7297 -> 3593 s, shuffle 34.66 -> 12.42 GB, spill 8.21 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1391 -> 800 s, shuffle 5.62 -> 2.07 GB, spill 1.27 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 843 -> 604 MB.

@@ -58,15 +58,14 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
     """Largest number of simultaneous charges per registered station and calendar day.
 
     Each charge [start, end) is cut at midnights into one piece per day it
-    covers.  Piece starts (+1) and ends (-1) are counted per instant, and a
-    running sum ordered by time, ends before starts at the same instant,
-    gives the concurrency; its maximum per station-day is the peak.  Events
-    are counted per instant first, combining map-side before any shuffle,
-    and the charges started that day ride along in that aggregation.  After
-    it a station-day holds at most two rows per distinct instant (with
-    whole-second times, at most 172,800), so the window's partitions stay
-    bounded however many charges one station or day receives.  Registration
-    is checked last, on one row per station and day.
+    covers.  A running sum over piece starts (+1) and ends (-1), ordered by
+    time, ends before starts at the same instant, gives the concurrency; its
+    maximum per station-day is the peak.  Events are shuffled once and as
+    they are: few charges of a station start or end in the same second, so
+    counting them per instant first would hold nearly all events in memory
+    and hardly make them fewer.  One group is one day at one station, which
+    a longer log or more stations don't make larger.  Registration is
+    checked last, on one row per station and day.
     """
     valid = logs.where(
         F.col("station_name").isNotNull() & F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time"))
@@ -92,15 +91,13 @@ def peak_concurrent_charges(logs: DataFrame, stations: DataFrame) -> DataFrame:
             F.struct(F.col("s").alias("t"), F.lit(1).alias("delta"), F.col("started")),
             F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta"), F.lit(0).alias("started")),
         )).alias("ev")
-    ).groupBy("station_name", "charge_date", "ev.t", "ev.delta").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("ev.started").alias("started")
-    )
+    ).select("station_name", "charge_date", "ev.*")
     w = (
         Window.partitionBy("station_name", "charge_date")
         .orderBy("t", "delta")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = events.withColumn("level", F.sum(F.col("delta") * F.col("n")).over(w))
+    running = events.withColumn("level", F.sum("delta").over(w))
     peaks = running.groupBy("station_name", "charge_date").agg(
         F.max("level").cast("bigint").alias("peak"), F.sum("started").cast("bigint").alias("charges_started")
     )

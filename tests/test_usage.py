@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from chargelens import session
+from chargelens.operators import usage as usage_ops
 from chargelens.plans import usage
 from chargelens.sources.tables import load_inputs
 
@@ -47,6 +48,30 @@ def test_peak_concurrent_charges_brute_force(spark, request, which):
     assert got == expected
 
 
+def test_peak_concurrent_charges_of_odd_rows(spark):
+    at = lambda day, hour: datetime.datetime(2024, 1, day, hour)
+    rows = [
+        ("a", at(1, 8), at(1, 10)), ("a", at(1, 8), at(1, 10)), ("a", at(1, 10), at(1, 12)),  # a repeated row; a start as others end
+        ("a", at(1, 23), at(3, 0)), ("a", at(2, 0), at(2, 1)),  # over a midnight and up to one
+        ("a", at(4, 5), at(4, 5)), ("a", at(4, 6), at(4, 5)), ("a", None, at(4, 5)), ("a", at(4, 5), None),
+        (None, at(4, 5), at(4, 6)), ("unknown", at(4, 5), at(4, 6)),
+    ]
+    logs = spark.createDataFrame(rows, "station_name string, start_time timestamp_ntz, end_time timestamp_ntz")
+    stations = spark.createDataFrame([("a",), ("a",), ("idle",), (None,)], "station_name string")
+    day = lambda n: datetime.date(2024, 1, n)
+    peaks = usage_ops.peak_concurrent_charges(logs, stations)
+    assert sorted(map(tuple, peaks.collect())) == [("a", day(1), 2, 4), ("a", day(2), 2, 1)]
+    assert peaks.where("false").union(usage_ops.peak_concurrent_charges(logs.limit(0), stations)).count() == 0
+
+
+def test_concurrency_holds_no_table_of_instants(spark, data_dir):
+    """Events go through one shuffle, and only whole station-days are keys of an aggregation."""
+    inp = load_inputs(spark, data_dir)
+    plan = usage_ops.peak_concurrent_charges(inp.logs, inp.stations)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Window"):]
+    assert below.count("Exchange hashpartitioning") == 1 and "Aggregate" not in below
+
+
 def _form(s):
     return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
 
