Give charges their district before spreading them over hours

Symptom: district_load_curve spilled to disk: 561 MB on 15 million charges (240 MB of input), with about 510 MB of memory for each task.
Evidence: It summed energy per station and hour first. 5 million charges make 11 million such pairs, so this hardly combined anything, but filled the memory of the tasks that read the log, and all pairs were shuffled twice.
Fix: Each charge is joined to its station's district first, then spread over hours and summed per district and hour, of which there are few. The join holds only a share of the stations in memory and sorts no charges. A station's charges are divided into eight parts for it, so a busy station doesn't go to one task.
Effect: at 1 GB of input CPU 1323 -> 737 s, shuffle 3.18 -> 1.97 GB, spill 1.81 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 98 -> 26 s, peak JVM execution memory of a task 885 -> 38 MB; at 6 GB of input CPU 7704 -> 3271 s, shuffle 41.69 -> 11.87 GB, spill 10.99 -> 0.00 GB, read 5.02 -> 5.02 GB, longest task 89 -> 40 s, peak JVM execution memory of a task 885 -> 38 MB; with hot keys, at 1 GB of input CPU 1293 -> 728 s, shuffle 3.18 -> 1.97 GB, spill 1.81 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 94 -> 25 s, peak JVM execution memory of a task 885 -> 38 MB.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chargelens.operators.registry import keep_registered, registered_names
 
+SLOTS = 8  # parts into which each station's charges are divided for a join
+
 
 def _clock_hour(moment: Column) -> Column:
     """The start of the hour, as local time without a zone."""
@@ -16,18 +18,23 @@ def _clock_hour(moment: Column) -> Column:
 def district_load_curve(logs: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Energy per district and clock hour, each charge spread evenly over its duration.
 
-    Charges need a registered station with a district, both times in order, and a reading.  Pieces are summed per
-    station and hour before the district is joined, so a busy station costs one row per hour and partition.
+    Charges need a registered station with a district, both times in order, and a reading.  A charge gets its district
+    before it is spread: there are more pairs of station and hour than charges, but few of district and hour, which
+    every task adds up for itself.  The join keeps only its share of the stations in memory, and the charges of a busy
+    station go to ``SLOTS`` places.
     """
     valid = logs.where("station_name is not null and energy_kwh is not null and end_time > start_time")
+    districts = dim_stations.where("gu is not null and station_name is not null").select(
+        "station_name", "gu", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot")
+    )
+    dealt = valid.withColumn("slot", F.pmod(F.hash("start_time", "end_time"), F.lit(SLOTS)))
+    charges = dealt.join(districts.hint("shuffle_hash"), ["station_name", "slot"]).select("gu", "start_time", "end_time", "energy_kwh")
     hour = F.expr("INTERVAL 1 HOUR")
     last = F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND")
-    pieces = valid.select("*", F.explode(F.sequence(_clock_hour(F.col("start_time")), _clock_hour(last), hour)).alias("hour_start"))
+    pieces = charges.select("*", F.explode(F.sequence(_clock_hour(F.col("start_time")), _clock_hour(last), hour)).alias("hour_start"))
     inside = F.timestamp_diff("MICROSECOND", F.greatest("start_time", "hour_start"), F.least(F.col("end_time"), F.col("hour_start") + hour))
     share = inside / F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))
-    per_station = pieces.groupBy("station_name", "hour_start").agg(F.count("*").alias("charges"), F.sum(F.col("energy_kwh") * share).alias("energy_kwh"))
-    districts = dim_stations.where("gu is not null and station_name is not null").select("station_name", "gu")
-    return per_station.join(districts, "station_name").groupBy("gu", "hour_start").agg(F.sum("charges").alias("charges"), F.sum("energy_kwh").alias("energy_kwh"))
+    return pieces.groupBy("gu", "hour_start").agg(F.count("*").alias("charges"), F.sum(F.col("energy_kwh") * share).alias("energy_kwh"))
 
 
 def district_type_hour_share(metered: DataFrame, dim_stations: DataFrame) -> DataFrame:

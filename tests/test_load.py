@@ -2,10 +2,12 @@
 
 import collections
 import datetime
+import re
 
 import pandas as pd
 import pytest
 
+from chargelens.operators import load
 from chargelens.operators import warehouse as wh_ops
 from chargelens.plans import usage
 from chargelens.sources.tables import load_inputs
@@ -31,6 +33,27 @@ def test_load_curve(spark, odd_dir):
         assert got[key][0] == n and got[key][1] == pytest.approx(kwh, abs=1e-6)
 
 
+def test_load_curve_of_odd_rows(spark):
+    at = lambda hour, minute=0: datetime.datetime(2024, 1, 1, hour, minute)
+    rows = [
+        ("a", at(8, 30), at(10), 3.0), ("a", at(8, 30), at(10), 3.0), ("b", at(9), at(9, 30), 1.0), ("blank", at(9), at(10), 5.0),
+        ("a", at(8), at(9), None), ("a", None, at(9), 7.0), ("a", at(8), None, 7.0), ("a", at(8), at(8), 7.0), ("a", at(9), at(8), 7.0),
+        (None, at(8), at(9), 7.0), ("unknown", at(8), at(9), 7.0), ("nowhere", at(8), at(9), 7.0),
+    ]
+    logs = spark.createDataFrame(rows, "station_name string, start_time timestamp_ntz, end_time timestamp_ntz, energy_kwh double")
+    stations = spark.createDataFrame([("a", "x"), ("b", "x"), ("blank", ""), ("nowhere", None), (None, "x"), ("idle", "y")], "station_name string, gu string")
+    curve = load.district_load_curve(logs, stations).collect()
+    assert sorted((r.gu, r.hour_start, r.charges, round(r.energy_kwh, 9)) for r in curve) == [("", at(9), 1, 5.0), ("x", at(8), 2, 2.0), ("x", at(9), 3, 5.0)]
+    assert load.district_load_curve(logs.limit(0), stations).count() == 0
+
+
+def test_load_curve_holds_no_table_of_station_hours(spark, data_dir):
+    inp = load_inputs(spark, data_dir)
+    plan = load.district_load_curve(inp.logs, wh_ops.dim_stations(inp.stations))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[gu#\d+, hour_start#", plan) and not re.search(r"keys=\[station_name#\d+, hour_start#", plan)
+    assert "ShuffledHashJoin" in plan
+
+
 def test_type_hour_share(spark, odd_dir):
     gu, expected = _districts(spark, odd_dir), collections.defaultdict(float)
     metered = pd.read_parquet(f"{odd_dir}/metered_charges.parquet").drop_duplicates("charge_id")
